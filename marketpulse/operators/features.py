@@ -23,8 +23,11 @@ HEALTH_DEFAULT_VOLUME = 0
 HEALTH_DEFAULT_VOLATILITY = 0.0
 HEALTH_DEFAULT_FEAR_GREED = 50
 
-_BY_SYMBOL = Window.partitionBy("symbol").orderBy("date")
-_UP_TO_ROW = _BY_SYMBOL.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _by_symbol() -> Window:
+    """Each symbol's rows in date order."""
+    return Window.partitionBy("symbol").orderBy("date")
 
 
 def dedup_bars(bars: DataFrame, order_by: str = "ingest_seq") -> DataFrame:
@@ -40,7 +43,7 @@ def dedup_bars(bars: DataFrame, order_by: str = "ingest_seq") -> DataFrame:
 
 def _filled(c: str) -> Column:
     """The last non-NULL value of ``c`` up to the row, per symbol in date order."""
-    return F.last(c, ignorenulls=True).over(_UP_TO_ROW)
+    return F.last(c, ignorenulls=True).over(_by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 def daily_returns(bars: DataFrame, fill: bool = True) -> DataFrame:
@@ -51,14 +54,14 @@ def daily_returns(bars: DataFrame, fill: bool = True) -> DataFrame:
     """
     c = _filled("close") if fill else F.col("close")
     df = bars.withColumn("_c", c)
-    return df.withColumn("returns", change_ratio(F.col("_c"), F.lag("_c").over(_BY_SYMBOL))).drop("_c")
+    return df.withColumn("returns", change_ratio(F.col("_c"), F.lag("_c").over(_by_symbol()))).drop("_c")
 
 
 def volume_change(bars: DataFrame, fill: bool = True) -> DataFrame:
     """volume_change = volume / previous volume - 1 per symbol, as ``daily_returns``."""
     v = _filled("volume") if fill else F.col("volume")
     df = bars.withColumn("_v", v)
-    return df.withColumn("volume_change", change_ratio(F.col("_v"), F.lag("_v").over(_BY_SYMBOL))).drop(
+    return df.withColumn("volume_change", change_ratio(F.col("_v"), F.lag("_v").over(_by_symbol()))).drop(
         "_v"
     )
 
@@ -68,7 +71,7 @@ def rolling_volatility(df: DataFrame, rows: int = VOLATILITY_ROWS) -> DataFrame:
 
     The window counts rows, not days, so calendar gaps are ignored.
     """
-    frame = _BY_SYMBOL.rowsBetween(-(rows - 1), Window.currentRow)
+    frame = _by_symbol().rowsBetween(-(rows - 1), Window.currentRow)
     vol = F.when(F.count("returns").over(frame) == rows, F.stddev_samp("returns").over(frame))
     return df.withColumn("volatility", vol)
 
