@@ -14,9 +14,8 @@ from marketpulse.plans.refresh import (
     COMBINED_METRICS,
     PRICE_DATA,
     SENTIMENT_INDEX,
-    landing_tables,
     load_audit_trail,
-    refresh_from_landing,
+    refreshed_tables,
 )
 from marketpulse.session import new_run_dir
 
@@ -25,15 +24,13 @@ AUDIT_AS_OF = "2027-01-03 12:00:00"
 
 
 def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    t = landing_tables(spark, root)
+    t = refreshed_tables(spark, root)
     return t[PRICE_DATA], t[SENTIMENT_INDEX], t[COMBINED_METRICS]
 
 
 def run_audit(spark: SparkSession, root: str, as_of: str = AUDIT_AS_OF) -> DataFrame:
-    """Refresh the tables, evaluate the seven rules and append them to a new audit log."""
-    run = new_run_dir(spark, "audit")
-    refreshed = refresh_from_landing(spark, root, f"{run}/tables")
-    return audit_and_append(spark, refreshed.root, f"{run}/log", as_of)
+    """Evaluate the seven rules on the refreshed tables and append them to a new audit log."""
+    return audit_and_append(spark, refreshed_tables(spark, root), new_run_dir(spark, "audit"), as_of)
 
 
 def audit_missing_dates(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketpulse.operators.features import combined_metrics, dedup_bars, price_features
 from marketpulse.operators.quality import negative_counts, table_null_profiles
-from marketpulse.session import shared_dir
+from marketpulse.session import new_run_dir, shared_dir
 from marketpulse.sources.landing import (
     DEFAULT_START_DATE,
     read_audit_log,
@@ -100,10 +100,10 @@ def refresh_tables(spark: SparkSession, bars: DataFrame, sentiment: DataFrame, o
     """
     shared_dir(spark)
     sentiment = sentiment.checkpoint()
-    if bars.isEmpty():
-        raise EmptyRefreshError("no price bar remains after filtering; nothing written")
     if sentiment.isEmpty():
         raise EmptyRefreshError("the sentiment feed has no rows; nothing written")
+    if bars.isEmpty():
+        raise EmptyRefreshError("no price bar remains after filtering; nothing written")
     prices = price_features(dedup_bars(bars))
     write_tables({PRICE_DATA: prices, SENTIMENT_INDEX: sentiment}, out_root)
     stored_prices = read_table(spark, out_root, PRICE_DATA)
@@ -134,4 +134,57 @@ def _report(result: RefreshResult) -> None:
 def refresh_from_landing(spark: SparkSession, root: str, out_root: str) -> RefreshResult:
     """Run the full refresh of the landed tables under ``root`` into ``out_root``."""
     landing = load_landing(spark, root)
-    return refresh_tables(spark, landing.bars, landing.sentiment, out_root)
+    result = refresh_tables(spark, landing.bars, landing.sentiment, out_root)
+    signature = landing_signature(spark, root)
+    if signature is not None:
+        _REFRESHED[signature] = out_root
+    return result
+
+
+LANDED_INPUTS = ("price_bars", "watchlist", "sentiment_pages")
+
+# Folders of completed refreshes in this process, by the signature of their landed inputs.
+_REFRESHED: dict[tuple, str] = {}
+
+
+def landing_signature(spark: SparkSession, root: str) -> tuple | None:
+    """Identity of the landed inputs: path, total size, file count and modification time of each.
+
+    One file-system summary call per input; None when the file system cannot say.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        parts = [spark.sparkContext.applicationId]
+        for name in LANDED_INPUTS:
+            path = jvm.org.apache.hadoop.fs.Path(landing_path(root, name))
+            fs = path.getFileSystem(conf)
+            summary = fs.getContentSummary(path)
+            status = fs.getFileStatus(path)
+            parts.append((str(path), summary.getLength(), summary.getFileCount(), status.getModificationTime()))
+        return tuple(parts)
+    except Exception:
+        return None
+
+
+def _complete(spark: SparkSession, out_root: str) -> bool:
+    try:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{out_root.rstrip('/')}/{COMBINED_METRICS}/_SUCCESS")
+        return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+    except Exception:
+        return False
+
+
+def refreshed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The stored tables of the refresh of the landed inputs under ``root``.
+
+    Reports and audits read what the refresh stored, as they do after the
+    nightly run: a refresh of the same landed files already completed in this
+    application is reused; otherwise the refresh runs first.
+    """
+    signature = landing_signature(spark, root)
+    out_root = _REFRESHED.get(signature) if signature is not None else None
+    if out_root is None or not _complete(spark, out_root):
+        out_root = refresh_from_landing(spark, root, new_run_dir(spark, "refresh")).root
+    return {name: read_table(spark, out_root, name) for name in (PRICE_DATA, SENTIMENT_INDEX, COMBINED_METRICS)}

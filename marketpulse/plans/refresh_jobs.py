@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.operators.features import dedup_bars as dedup
 from marketpulse.operators.features import price_features as features
-from marketpulse.plans.refresh import COMBINED_METRICS, landing_tables, load_landing, refresh_from_landing
+from marketpulse.plans.refresh import COMBINED_METRICS, landing_path, load_landing, refresh_from_landing, refreshed_tables
 from marketpulse.session import broadcast_if_small, new_run_dir
 from marketpulse.sources.landing import DEFAULT_START_DATE, read_landed
 from marketpulse import schemas
@@ -50,7 +50,7 @@ def missing_symbols(spark: SparkSession, root: str) -> DataFrame:
     shuffle, so a symbol with a tenth of all bars costs one row per task.
     """
     landing = load_landing(spark, root)
-    raw = read_landed(spark, f"{root.rstrip('/')}/price_bars.parquet", schemas.LANDED_BARS, "price_bars")
+    raw = read_landed(spark, landing_path(root, "price_bars"), schemas.LANDED_BARS, "price_bars")
     delivered = (
         raw.where(F.col("date") >= F.lit(DEFAULT_START_DATE).cast("date")).select("symbol").distinct()
     )
@@ -60,5 +60,5 @@ def missing_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 def last_update_date(spark: SparkSession, root: str) -> DataFrame:
     """Latest day in combined_metrics, NULL when it is empty: the resume point of a load."""
-    combined = landing_tables(spark, root)[COMBINED_METRICS]
+    combined = refreshed_tables(spark, root)[COMBINED_METRICS]
     return combined.agg(F.max("date").alias("last_date"))

@@ -39,11 +39,22 @@ def report_artifacts(
     scoped = scoped_metrics(combined, selection.symbols, selection.lookback_days)
     sent = scoped_sentiment(sentiment, selection.lookback_days)
     selected = filter_symbols(available_symbols(combined), selection.symbols)
+    return artifacts_of_scope(scoped, sent, selected, audit_log, selection.performance_days)
+
+
+def artifacts_of_scope(
+    scoped: DataFrame,
+    sent: DataFrame,
+    selected: DataFrame,
+    audit_log: DataFrame | None,
+    performance_days: int = analytics.DEFAULT_PERFORMANCE_DAYS,
+) -> dict[str, DataFrame]:
+    """Report outputs derived from the scope, the scoped sentiment and the selected symbols."""
     health = analytics.daily_health(scoped)
     volume = analytics.daily_volume(scoped)
-    kpis = analytics.portfolio_kpis(scoped, sent, selection.performance_days)
+    kpis = analytics.portfolio_kpis(scoped, sent, performance_days)
     snapshot = analytics.latest_snapshot(scoped)
-    scorecard = analytics.asset_scorecard(scoped, selection.performance_days)
+    scorecard = analytics.asset_scorecard(scoped, performance_days)
     overlay = analytics.sentiment_overlay(scoped, sent)
     out = {
         # Executive briefing
@@ -82,12 +93,27 @@ def refresh_report(
     selection: Selection,
     out_root: str,
 ) -> DataFrame:
-    """Write every artifact of the report under ``out_root``; returns (artifact, rows)."""
-    base = f"{out_root.rstrip('/')}/inputs"
-    write_tables({"combined_metrics": combined, "sentiment_index": sentiment}, base)
-    stored_combined = read_table(spark, base, "combined_metrics")
-    stored_sentiment = read_table(spark, base, "sentiment_index")
-    artifacts = report_artifacts(stored_combined, stored_sentiment, audit_log, selection)
+    """Write every artifact of the report under ``out_root``; returns (artifact, rows).
+
+    The scope, the scoped sentiment and the selected symbols are written once
+    and read back, so each artifact scans them instead of recomputing the scope.
+    """
+    base = f"{out_root.rstrip('/')}/scope"
+    write_tables(
+        {
+            "scoped_metrics": scoped_metrics(combined, selection.symbols, selection.lookback_days),
+            "scoped_sentiment": scoped_sentiment(sentiment, selection.lookback_days),
+            "selected_symbols": filter_symbols(available_symbols(combined), selection.symbols),
+        },
+        base,
+    )
+    artifacts = artifacts_of_scope(
+        read_table(spark, base, "scoped_metrics"),
+        read_table(spark, base, "scoped_sentiment"),
+        read_table(spark, base, "selected_symbols"),
+        audit_log,
+        selection.performance_days,
+    )
     rows = []
     for name, df in artifacts.items():
         write_tables({name: df}, out_root)

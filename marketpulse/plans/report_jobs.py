@@ -18,13 +18,13 @@ from marketpulse.operators.scope import (
     scoped_sentiment,
     symbol_universe as universe,
 )
-from marketpulse.plans.refresh import COMBINED_METRICS, SENTIMENT_INDEX, landing_tables, load_audit_trail, load_landing
+from marketpulse.plans.refresh import COMBINED_METRICS, SENTIMENT_INDEX, load_audit_trail, load_landing, refreshed_tables
 from marketpulse.plans.report import Selection, refresh_report
 from marketpulse.session import new_run_dir
 
 
 def _combined(spark: SparkSession, root: str) -> DataFrame:
-    return landing_tables(spark, root)[COMBINED_METRICS]
+    return refreshed_tables(spark, root)[COMBINED_METRICS]
 
 
 def _scoped(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +32,7 @@ def _scoped(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scoped_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    return scoped_sentiment(landing_tables(spark, root)[SENTIMENT_INDEX])
+    return scoped_sentiment(refreshed_tables(spark, root)[SENTIMENT_INDEX])
 
 
 def scoped_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +49,7 @@ def scope_counts(spark: SparkSession, root: str) -> DataFrame:
 def symbol_universe(spark: SparkSession, root: str) -> DataFrame:
     """Sorted symbols with the report's default selection flagged."""
     landing = load_landing(spark, root)
-    return universe(landing_tables(spark, root)[COMBINED_METRICS], landing.watchlist).orderBy("symbol")
+    return universe(refreshed_tables(spark, root)[COMBINED_METRICS], landing.watchlist).orderBy("symbol")
 
 
 def window_returns(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +115,7 @@ def kpi_tiles(spark: SparkSession, root: str) -> DataFrame:
 def default_briefing_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The four headline KPIs for the default symbol selection."""
     landing = load_landing(spark, root)
-    combined = landing_tables(spark, root)[COMBINED_METRICS]
+    combined = refreshed_tables(spark, root)[COMBINED_METRICS]
     chosen = default_symbols(universe(combined, landing.watchlist))
     return analytics.portfolio_kpis(scope(combined, chosen), _scoped_sentiment(spark, root))
 
@@ -162,7 +162,7 @@ def regime_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def reporting_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Recompute and store every report artifact for the default controls; (artifact, rows)."""
-    tables = landing_tables(spark, root)
+    tables = refreshed_tables(spark, root)
     return refresh_report(
         spark,
         tables[COMBINED_METRICS],
