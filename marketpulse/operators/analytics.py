@@ -229,16 +229,25 @@ def symbol_sentiment_corr(combined: DataFrame) -> DataFrame:
 
 
 def regime_stats(combined: DataFrame) -> DataFrame:
-    """Per sentiment regime, pooled over symbols and history: rows, symbols and feature means."""
+    """Per sentiment regime, pooled over symbols and history: rows, symbols and feature means.
+
+    Two aggregates: per (regime, symbol) first, which spreads the shuffle over
+    symbols, then per regime over those partial sums, so no task ever holds
+    one of only five regimes' rows.
+    """
     tagged = combined.where(F.col("fear_greed").isNotNull()).withColumn(
         "regime", sentiment_regime(F.col("fear_greed"))
     )
-    return tagged.groupBy("regime").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("symbol").alias("symbols"),
-        F.avg("returns").alias("mean_returns"),
-        F.avg("volatility").alias("mean_volatility"),
-        F.avg("volume_change").alias("mean_volume_change"),
+    features = ["returns", "volatility", "volume_change"]
+    per_symbol = tagged.groupBy("regime", "symbol").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(c).alias(f"_sum_{c}") for c in features],
+        *[F.count(c).alias(f"_n_{c}") for c in features],
+    )
+    return per_symbol.groupBy("regime").agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).cast("bigint").alias("symbols"),
+        *[F.try_divide(F.sum(f"_sum_{c}"), F.sum(f"_n_{c}")).alias(f"mean_{c}") for c in features],
     )
 
 

@@ -54,6 +54,60 @@ def read_audit_log(spark: SparkSession, path: str, format: str = "parquet") -> D
     return read_landed(spark, path, schemas.AUDIT_LOG, "audit_log", format)
 
 
+# Fields of a downloaded bar frame, as the feed names them, and the names the tables use.
+FEED_FIELDS = {"Date": "date", "Open": "open", "High": "high", "Low": "low", "Close": "close", "Volume": "volume"}
+
+
+def normalize_bars(raw: DataFrame, symbol: str | None = None, separator: str = "|") -> DataFrame:
+    """Bars of a downloaded frame as (date, symbol, open, high, low, close, volume) rows.
+
+    A single-symbol frame (columns Date, Open, ..., Volume) is tagged with
+    ``symbol``. A frame whose price columns carry a ticker level, named
+    ``field<separator>ticker`` (such as ``Close|BTC-USD``), becomes one row per
+    (date, ticker) through ``inline``; ``symbol`` then keeps only that ticker.
+    Other columns pass through on single-symbol frames.
+    """
+    qualified = [c for c in raw.columns if separator in c]
+    if not qualified:
+        if symbol is None:
+            raise ValueError("a single-symbol frame needs its symbol")
+        renamed = [F.col(f"`{c}`").alias(FEED_FIELDS.get(c, c)) for c in raw.columns]
+        df = raw.select(*renamed).withColumn("symbol", F.lit(symbol))
+        head = ["date", "symbol", "open", "high", "low", "close", "volume"]
+        return df.select(*head, *[c for c in df.columns if c not in head])
+    tickers = sorted({c.split(separator, 1)[1] for c in qualified})
+    if symbol is not None:
+        tickers = [t for t in tickers if t == symbol]
+    fields = [f for f in FEED_FIELDS if f != "Date"]
+
+    def value(field: str, ticker: str):
+        name = f"{field}{separator}{ticker}"
+        return (F.col(f"`{name}`") if name in raw.columns else F.lit(None)).alias(FEED_FIELDS[field])
+
+    rows = F.array(*[F.struct(F.lit(t).alias("symbol"), *[value(f, t) for f in fields]) for t in tickers])
+    out = raw.select(F.col("`Date`").alias("date"), F.inline(rows))
+    return out.select(
+        F.col("date").cast("date"),
+        "symbol",
+        *[F.col(c).cast("double") for c in ("open", "high", "low", "close")],
+        F.col("volume").cast("bigint"),
+    )
+
+
+def union_feeds(*frames: DataFrame) -> DataFrame:
+    """Union-all of per-symbol or per-source frames, aligned by column name.
+
+    A column missing from a frame is NULL there. For files that share a schema,
+    a single multi-file scan of their folder is the cheaper equivalent.
+    """
+    if not frames:
+        raise ValueError("union_feeds needs at least one frame")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def clean_prices(bars: DataFrame) -> DataFrame:
     """NaN and +/-Infinity in open, high, low and close become NULL; all else is kept."""
     return bars.withColumns({c: finite_or_null(F.col(c)) for c in PRICE_COLUMNS if c in bars.columns})
