@@ -38,3 +38,8 @@ def pearson(x: Column, y: Column) -> Column:
     syy = F.regr_syy(y, x)
     sxy = F.regr_sxy(y, x)
     return F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+
+
+def self_correlation(x: Column) -> Column:
+    """Correlation of a column with itself: exactly 1 with two or more values that are not all equal."""
+    return F.when((F.count(x) >= 2) & (F.var_pop(x) > 0), F.lit(1.0))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketpulse.functions.numeric import pct_change, pearson
+from marketpulse.functions.numeric import pct_change, pearson, self_correlation
 from marketpulse.functions.regime import sentiment_regime
 from marketpulse.functions.text import compact_number, fixed, grouped, signed_fixed
 from marketpulse.session import broadcast_if_small
@@ -195,14 +195,16 @@ def correlation_matrix(scoped: DataFrame, metrics: Sequence[str] = CORRELATION_M
     """Pooled pairwise-complete Pearson correlations as a long len(metrics)^2 matrix.
 
     One aggregate computes every unordered pair once; the matrix is expanded
-    symmetrically. Constant or too-short pairs give NULL, never an error.
+    symmetrically and its diagonal is exactly 1 where defined. Constant or
+    too-short pairs give NULL, never an error.
     """
     metrics = list(metrics)
     cols = {m: F.col(m).cast("double") for m in metrics}
     aggs = []
     for i, a in enumerate(metrics):
         for b in metrics[i:]:
-            aggs.append(pearson(cols[a], cols[b]).alias(f"{a}__{b}"))
+            corr = self_correlation(cols[a]) if a == b else pearson(cols[a], cols[b])
+            aggs.append(corr.alias(f"{a}__{b}"))
     one = scoped.agg(*aggs)
     index = {m: i for i, m in enumerate(metrics)}
 

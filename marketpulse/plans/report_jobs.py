@@ -20,7 +20,7 @@ from marketpulse.operators.scope import (
 )
 from marketpulse.plans.refresh import COMBINED_METRICS, SENTIMENT_INDEX, load_audit_trail, load_landing, refreshed_tables
 from marketpulse.plans.report import Selection, refresh_report
-from marketpulse.session import new_run_dir
+from marketpulse.session import new_run_dir, shared_dir
 
 
 def _combined(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +116,9 @@ def default_briefing_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The four headline KPIs for the default symbol selection."""
     landing = load_landing(spark, root)
     combined = refreshed_tables(spark, root)[COMBINED_METRICS]
-    chosen = default_symbols(universe(combined, landing.watchlist))
+    shared_dir(spark)
+    # At most five symbols: materialised once so the scope does not re-plan the selection.
+    chosen = default_symbols(universe(combined, landing.watchlist)).checkpoint()
     return analytics.portfolio_kpis(scope(combined, chosen), _scoped_sentiment(spark, root))
 
 
