@@ -7,6 +7,7 @@ back, which cuts their lineage; every artifact is then derived from them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,10 @@ from marketpulse.operators.scope import (
 from marketpulse.sources.tables import read_table, write_tables
 
 
+# Report artifacts written at the same time.
+ARTIFACT_WRITERS = 4
+
+
 @dataclass
 class Selection:
     """The report controls: symbols (None for all), lookback days (None for all) and momentum window."""
@@ -114,8 +119,13 @@ def refresh_report(
         audit_log,
         selection.performance_days,
     )
-    rows = []
-    for name, df in artifacts.items():
+
+    def store(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         write_tables({name: df}, out_root)
-        rows.append((name, read_table(spark, out_root, name).count()))
+        return name, read_table(spark, out_root, name).count()
+
+    # The artifacts are independent jobs; Spark runs jobs submitted from several threads side by side.
+    with ThreadPoolExecutor(max_workers=ARTIFACT_WRITERS) as pool:
+        rows = list(pool.map(store, artifacts.items()))
     return spark.createDataFrame(rows, "artifact STRING, rows BIGINT")
