@@ -273,3 +273,59 @@ def sentiment_repeated_dates(sentiment: DataFrame) -> DataFrame:
     )
 
 
+
+
+# Bars that land more than this many days after their date count as late.
+LATE_AFTER_DAYS = 2
+
+
+def source_disagreement(bars: DataFrame) -> DataFrame:
+    """Per (symbol, date) quoted by two or more sources: source count and the spread of their closes.
+
+    ``spread_pct`` = 100 * (greatest / least close - 1) over the non-NULL closes, NULL when the
+    least close is not positive. The aggregate is keyed by (symbol, date), so a symbol quoted by
+    dozens of sources still spreads over all its days.
+    """
+    g = bars.groupBy("symbol", "date").agg(
+        F.count_distinct("source").alias("sources"),
+        F.min("close").alias("min_close"),
+        F.max("close").alias("max_close"),
+    )
+    spread = F.when(F.col("min_close") > 0, F.lit(100.0) * (F.col("max_close") / F.col("min_close") - F.lit(1.0)))
+    return g.where(F.col("sources") > 1).select(
+        "symbol", "date", F.col("sources").cast("bigint"), "min_close", "max_close", spread.alias("spread_pct")
+    )
+
+
+def landed_day(c: Column) -> Column:
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(86400)).cast("int"))
+
+
+def late_bars(kept: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per symbol, over its kept bars: how many landed more than ``late_after_days`` after their date.
+
+    ``max_delay_days`` is the greatest delay of any kept bar; late bars are the ones an
+    incremental refresh has to merge behind rows it already stored.
+    """
+    delay = F.datediff(landed_day(F.col("landed_at")), F.col("date"))
+    return kept.groupBy("symbol").agg(
+        F.count(F.lit(1)).cast("bigint").alias("bars"),
+        F.count_if(delay > late_after_days).cast("bigint").alias("late_bars"),
+        F.max(delay).cast("int").alias("max_delay_days"),
+    )
+
+
+def rule_history(log: DataFrame) -> DataFrame:
+    """Per audit rule over the log: runs, runs that found issues, total issues and the newest run's issues.
+
+    A run is a timestamp; a run appended twice counts once, with its largest figure.
+    """
+    per_run = log.groupBy("rule_name", "timestamp").agg(F.max("issues_found").alias("issues"))
+    return per_run.groupBy("rule_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("runs"),
+        F.count_if(F.col("issues") > 0).cast("bigint").alias("runs_with_issues"),
+        F.sum("issues").cast("bigint").alias("total_issues"),
+        F.max("timestamp").alias("latest_run"),
+        F.max_by("issues", "timestamp").cast("bigint").alias("latest_issues"),
+    )

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketpulse.operators import quality
+from marketpulse.operators.features import dedup_bars
 from marketpulse.plans.audit import audit_and_append
 from marketpulse.plans.refresh import (
     COMBINED_METRICS,
     PRICE_DATA,
     SENTIMENT_INDEX,
     load_audit_trail,
+    load_landing,
     refreshed_tables,
 )
 from marketpulse.session import new_run_dir
@@ -132,3 +134,18 @@ def audit_alerts(spark: SparkSession, root: str) -> DataFrame:
 def audit_run_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per audit run: rule rows written, total issues and whether it was clean."""
     return quality.audit_run_totals(load_audit_trail(spark, root))
+
+
+def source_disagreement(spark: SparkSession, root: str) -> DataFrame:
+    """Symbol-days quoted by several sources, with the spread of their closes."""
+    return quality.source_disagreement(load_landing(spark, root).bars)
+
+
+def late_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol: kept bars, how many landed more than two days late, and the longest delay."""
+    return quality.late_bars(dedup_bars(load_landing(spark, root).bars))
+
+
+def rule_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per audit rule: runs, runs with issues, total issues and the newest run's issues."""
+    return quality.rule_history(load_audit_trail(spark, root))

@@ -156,3 +156,24 @@ SELECT timestamp, count(*)::BIGINT AS rules, coalesce(sum(issues_found), 0)::BIG
        coalesce(sum(issues_found), 0) = 0 AS clean
 FROM audit_trail GROUP BY timestamp
 """
+
+SOURCE_DISAGREEMENT = REFRESHED_TABLES + """
+SELECT symbol, date, count(DISTINCT source)::BIGINT AS sources, min(close) AS min_close, max(close) AS max_close,
+       CASE WHEN min(close) > 0 THEN 100 * (max(close) / min(close) - 1) END AS spread_pct
+FROM bars GROUP BY symbol, date HAVING count(DISTINCT source) > 1
+"""
+
+LATE_BARS = REFRESHED_TABLES + """
+SELECT symbol, count(*)::BIGINT AS bars,
+       count(*) FILTER (WHERE date_diff('day', date, CAST(timezone('UTC', landed_at) AS DATE)) > 2)::BIGINT AS late_bars,
+       max(date_diff('day', date, CAST(timezone('UTC', landed_at) AS DATE)))::INTEGER AS max_delay_days
+FROM dedup GROUP BY symbol
+"""
+
+RULE_HISTORY = """
+WITH per_run AS (SELECT rule_name, timestamp, max(issues_found) AS issues FROM audit_trail GROUP BY rule_name, timestamp)
+SELECT rule_name, count(*)::BIGINT AS runs, count(*) FILTER (WHERE issues > 0)::BIGINT AS runs_with_issues,
+       sum(issues)::BIGINT AS total_issues, max(timestamp) AS latest_run,
+       arg_max(issues, timestamp)::BIGINT AS latest_issues
+FROM per_run GROUP BY rule_name
+"""

@@ -42,6 +42,9 @@ CASES = {
     "outstanding_issues": (audit_jobs.outstanding_issues, audit_sql.OUTSTANDING_ISSUES),
     "audit_alerts": (audit_jobs.audit_alerts, audit_sql.AUDIT_ALERTS),
     "audit_run_totals": (audit_jobs.audit_run_totals, audit_sql.AUDIT_RUN_TOTALS),
+    "source_disagreement": (audit_jobs.source_disagreement, audit_sql.SOURCE_DISAGREEMENT),
+    "late_bars": (audit_jobs.late_bars, audit_sql.LATE_BARS),
+    "rule_history": (audit_jobs.rule_history, audit_sql.RULE_HISTORY),
     "scoped_metrics": (report_jobs.scoped_metrics, report_sql.SCOPED_METRICS),
     "scope_counts": (report_jobs.scope_counts, report_sql.SCOPE_COUNTS),
     "symbol_universe": (report_jobs.symbol_universe, report_sql.SYMBOL_UNIVERSE),
