@@ -124,6 +124,11 @@ def window_returns(scoped: DataFrame, days: Sequence[int] = MOMENTUM_DAYS) -> Da
     return g.select("symbol", F.inline(rows))
 
 
+def window_return(scoped: DataFrame, days: int = DEFAULT_PERFORMANCE_DAYS) -> DataFrame:
+    """Per symbol return over one momentum window, as (symbol, window_return)."""
+    return window_returns(scoped, (days,)).select("symbol", "window_return")
+
+
 def trailing_volatility(scoped: DataFrame, rows: int = TRAILING_ROWS) -> DataFrame:
     """Mean of the non-NULL volatility among each symbol's newest ``rows`` rows."""
     w = Window.partitionBy("symbol").orderBy(*_newest_first("fear_greed"))
@@ -416,8 +421,12 @@ def snapshot_view(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_table(snapshot: DataFrame) -> DataFrame:
-    """The latest position snapshot with the report's display formatting; NULL stays NULL."""
+def format_metrics(snapshot: DataFrame) -> DataFrame:
+    """Display text of a snapshot: dollars with commas, signed percent returns, percent volatility.
+
+    Close with 2 decimals, returns and volatility (in percent) with 2, the score
+    with 0 and market health as dollars with 0; NULL stays NULL.
+    """
     v = snapshot_view(snapshot)
     return v.select(
         "symbol",
@@ -430,6 +439,11 @@ def snapshot_table(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_table(snapshot: DataFrame) -> DataFrame:
+    """The latest position snapshot with the report's display formatting."""
+    return format_metrics(snapshot)
+
+
 def compact_numbers(volume: DataFrame) -> DataFrame:
     """Daily traded notional with its compact dollar label."""
     return volume.select("date", "daily_volume", compact_number(F.col("daily_volume"), "$").alias("label"))

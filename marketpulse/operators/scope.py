@@ -111,3 +111,20 @@ def scope_counts(scoped: DataFrame, selected: DataFrame) -> DataFrame:
 def order_by_date(df: DataFrame) -> DataFrame:
     """Chronological order, for final output only."""
     return df.orderBy("date", *[c for c in ("symbol",) if c in df.columns])
+
+
+def last_update_date(combined: DataFrame) -> DataFrame:
+    """Latest loaded date as one row (NULL when the table is empty): the resume point of a load."""
+    return combined.agg(F.max("date").alias("last_date"))
+
+
+def missing_symbols(expected: DataFrame, bars: DataFrame) -> DataFrame:
+    """Expected symbols that delivered no bar; a run goes on without them.
+
+    Delivered symbols are reduced to distinct values map-side before any
+    shuffle, so a symbol with a tenth of all bars costs one row per task; the
+    anti join broadcasts them after a size check.
+    """
+    delivered = bars.select("symbol").distinct()
+    wanted = expected.select("symbol").where(F.col("symbol").isNotNull())
+    return wanted.join(broadcast_if_small(delivered), "symbol", "left_anti")

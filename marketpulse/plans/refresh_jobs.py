@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketpulse import schemas
+from marketpulse.operators import scope
 from marketpulse.operators.features import dedup_bars as dedup
 from marketpulse.operators.features import price_features as features
 from marketpulse.plans.refresh import COMBINED_METRICS, landing_path, load_landing, refresh_from_landing, refreshed_tables
-from marketpulse.session import broadcast_if_small, new_run_dir
+from marketpulse.session import new_run_dir
 from marketpulse.sources.landing import DEFAULT_START_DATE, read_landed
-from marketpulse import schemas
 
 
 def refresh_market_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -44,21 +45,13 @@ def price_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_symbols(spark: SparkSession, root: str) -> DataFrame:
-    """Configured symbols that delivered no bar dated on or after the start date.
-
-    Delivered symbols are reduced to distinct values map-side before any
-    shuffle, so a symbol with a tenth of all bars costs one row per task.
-    """
+    """Configured symbols that delivered no bar dated on or after the start date (any prices)."""
     landing = load_landing(spark, root)
     raw = read_landed(spark, landing_path(root, "price_bars"), schemas.LANDED_BARS, "price_bars")
-    delivered = (
-        raw.where(F.col("date") >= F.lit(DEFAULT_START_DATE).cast("date")).select("symbol").distinct()
-    )
-    configured = landing.watchlist.select("symbol").where(F.col("symbol").isNotNull())
-    return configured.join(broadcast_if_small(delivered), "symbol", "left_anti")
+    delivered = raw.where(F.col("date") >= F.lit(DEFAULT_START_DATE).cast("date"))
+    return scope.missing_symbols(landing.watchlist, delivered)
 
 
 def last_update_date(spark: SparkSession, root: str) -> DataFrame:
     """Latest day in combined_metrics, NULL when it is empty: the resume point of a load."""
-    combined = refreshed_tables(spark, root)[COMBINED_METRICS]
-    return combined.agg(F.max("date").alias("last_date"))
+    return scope.last_update_date(refreshed_tables(spark, root)[COMBINED_METRICS])
