@@ -24,7 +24,7 @@ def day(n: int) -> dt.date:
     return D(2024, 1, n)
 
 
-X1 = [
+CLEAN_SERIES = [
     # day, close, volume, fear_greed (no score on the 5th)
     (1, 100.0, 1000, 20),
     (2, 110.0, 2000, 25),
@@ -37,7 +37,7 @@ X1 = [
     (9, 107.811, 1500, 76),
     (10, 97.0299, 3000, 80),
 ]
-X1_EXPECTED = {
+CLEAN_SERIES_EXPECTED = {
     # day: returns, volatility, volume_change, market_health, regime
     1: (None, None, None, 200.0, "Extreme fear"),
     2: (0.1, None, 1.0, 500.0, "Risk-off"),
@@ -57,25 +57,25 @@ def approx(x, tol=1e-6):
 
 
 @pytest.fixture(scope="module")
-def x1(spark):
+def clean_series(spark):
     bars = spark.createDataFrame(
-        [(day(d), "AAA", c, c, c, c, v) for d, c, v, _ in X1],
+        [(day(d), "AAA", c, c, c, c, v) for d, c, v, _ in CLEAN_SERIES],
         "date DATE, symbol STRING, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume BIGINT",
     )
-    sentiment = spark.createDataFrame([(day(d), g) for d, _, _, g in X1 if g is not None], "date DATE, fear_greed INT")
+    sentiment = spark.createDataFrame([(day(d), g) for d, _, _, g in CLEAN_SERIES if g is not None], "date DATE, fear_greed INT")
     prices = features.price_features(bars)
     combined = features.combined_metrics(prices, sentiment)
     return prices, sentiment, combined
 
 
-def test_x1_features(x1):
-    _, _, combined = x1
+def test_clean_series_features(clean_series):
+    _, _, combined = clean_series
     rows = {r.date.day: r for r in combined.withColumn("regime", F.col("fear_greed")).collect()}
     from marketpulse.functions.regime import sentiment_regime
 
     regimes = {r.date.day: r.regime for r in combined.select("date", sentiment_regime(F.col("fear_greed")).alias("regime")).collect()}
     assert sorted(rows) == list(range(1, 11))
-    for d, (ret, vol, vch, health, regime) in X1_EXPECTED.items():
+    for d, (ret, vol, vch, health, regime) in CLEAN_SERIES_EXPECTED.items():
         r = rows[d]
         assert r.returns == approx(ret), d
         assert r.volatility == approx(vol), d
@@ -84,22 +84,22 @@ def test_x1_features(x1):
         assert regimes[d] == regime, d
 
 
-def test_x1_stored_values_keep_nulls(x1):
-    prices, _, _ = x1
+def test_clean_series_stored_values_keep_nulls(clean_series):
+    prices, _, _ = clean_series
     r = prices.where(F.col("date") == day(8)).first()
     assert r.volume is None
 
 
-def test_x1_scope_and_lookback(x1):
-    _, _, combined = x1
+def test_clean_series_scope_and_lookback(clean_series):
+    _, _, combined = clean_series
     assert scope.filter_symbols(combined, []).count() == 0
     recent = scope.lookback_filter(combined, 7)
     assert recent.count() == 8
     assert recent.agg(F.min("date")).first()[0] == day(3)
 
 
-def test_x1_window_returns_and_trailing_volatility(x1):
-    _, _, combined = x1
+def test_clean_series_window_returns_and_trailing_volatility(clean_series):
+    _, _, combined = clean_series
     wr = {r.days: r.window_return for r in analytics.window_returns(combined, (7, 30)).collect()}
     assert wr[7] == approx(-1.99)
     assert wr[30] == approx(-2.9701)
@@ -107,8 +107,8 @@ def test_x1_window_returns_and_trailing_volatility(x1):
     assert tv == approx(0.084425, 1e-6)
 
 
-def test_x1_daily_series_and_deltas(x1):
-    _, sentiment, combined = x1
+def test_clean_series_daily_series_and_deltas(clean_series):
+    _, sentiment, combined = clean_series
     vol = analytics.daily_volume(combined)
     assert vol.where(F.col("date") == day(8)).first().daily_volume == 0
     assert analytics.daily_volatility(combined).count() == 3
@@ -125,8 +125,8 @@ def test_x1_daily_series_and_deltas(x1):
     assert s.regime == "Extreme greed"
 
 
-def test_x1_null_profile(x1):
-    _, _, combined = x1
+def test_clean_series_null_profile(clean_series):
+    _, _, combined = clean_series
     nulls = {r.column_name: r.nulls for r in quality.null_profile(combined, "combined_metrics").collect()}
     expected = {"volume": 1, "returns": 1, "volatility": 7, "volume_change": 3, "fear_greed": 1}
     for c in schemas.COMBINED_COLUMNS:
@@ -134,7 +134,7 @@ def test_x1_null_profile(x1):
 
 
 @pytest.fixture(scope="module")
-def x2(spark):
+def dirty_tables(spark):
     combined = spark.createDataFrame(
         [("AAA", day(1), 0.01), ("AAA", day(2), 0.01), ("AAA", day(2), 0.01), ("AAA", day(2), 0.01),
          ("AAA", day(5), 0.06), ("BBB", day(1), None), ("BBB", day(2), -0.01)],
@@ -155,8 +155,8 @@ def _pair(df):
     return (r.record_count, r.issues_found)
 
 
-def test_x2_rules(x2):
-    prices, sentiment, combined = x2
+def test_dirty_tables_rules(dirty_tables):
+    prices, sentiment, combined = dirty_tables
     assert _pair(quality.audit_missing_dates(combined)) == (5, 2)
     assert sorted(r.missing_date for r in quality.missing_dates(combined).collect()) == [day(3), day(4)]
     assert _pair(quality.audit_duplicates(combined)) == (1, 1)
@@ -174,8 +174,8 @@ def test_x2_rules(x2):
     assert _pair(quality.audit_value_ranges(sentiment, combined)) == (2, 3)
 
 
-def test_x2_rules_on_empty_tables(x2):
-    prices, sentiment, combined = (df.limit(0) for df in x2)
+def test_dirty_tables_rules_on_empty_tables(dirty_tables):
+    prices, sentiment, combined = (df.limit(0) for df in dirty_tables)
     run = {r.rule_name: (r.record_count, r.issues_found) for r in quality.run_audit(prices, sentiment, combined, AS_OF).collect()}
     assert run == {
         "Missing Dates": (0, 0),
@@ -188,8 +188,8 @@ def test_x2_rules_on_empty_tables(x2):
     }
 
 
-def test_x2_audit_log_runs(spark, x2):
-    prices, sentiment, combined = x2
+def test_dirty_tables_audit_log_runs(spark, dirty_tables):
+    prices, sentiment, combined = dirty_tables
     log_root = tempfile.mkdtemp(prefix="audit-log-")
     for n in range(3):
         results = quality.run_audit(prices, sentiment, combined, f"2024-01-{8 + n:02d} 00:00:00")
@@ -208,7 +208,7 @@ def test_x2_audit_log_runs(spark, x2):
     assert totals == {8: (7, 14, False), 9: (7, 14, False), 10: (7, 14, False)}
 
 
-def test_x3_dedup_join_and_missing_symbols(spark):
+def test_duplicates_dedup_join_and_missing_symbols(spark):
     bars = spark.createDataFrame(
         [("AAA", day(1), 10.0, 1), ("AAA", day(1), 99.0, 2), ("AAA", day(2), 11.0, 3), ("AAA", day(2), 11.0, 3)],
         "symbol STRING, date DATE, close DOUBLE, ingest_seq BIGINT",
@@ -226,7 +226,7 @@ def test_x3_dedup_join_and_missing_symbols(spark):
     assert [r.symbol for r in expected.join(delivered, "symbol", "left_anti").collect()] == ["ZZZ"]
 
 
-def test_x3_empty_inputs_write_nothing(spark):
+def test_duplicates_empty_inputs_write_nothing(spark):
     landed = spark.createDataFrame([], schemas.LANDED_BARS)
     sentiment = spark.createDataFrame([(day(1), 30)], "date DATE, fear_greed INT")
     out = os.path.join(tempfile.mkdtemp(prefix="refresh-"), "tables")
@@ -241,29 +241,29 @@ def test_x3_empty_inputs_write_nothing(spark):
     assert not os.path.exists(out)
 
 
-def test_x3_symbol_match_is_exact(spark):
+def test_duplicates_symbol_match_is_exact(spark):
     bars = spark.createDataFrame([("AAA-USD", 1), ("aaa-usd", 2), ("AAA-USD ", 3)], "symbol STRING, n INT")
     configured = spark.createDataFrame([("AAA-USD",)], "symbol STRING")
     assert [r.n for r in keep_configured(bars, configured).collect()] == [1]
 
 
 # Made-up feed pages for the parser tests.
-X4 = '{"data": [{"value": "40", "timestamp": "1704153600", "extra": "x"}, {"value": 25, "timestamp": 1704067200}]}'
+FEED_PAGE = '{"data": [{"value": "40", "timestamp": "1704153600", "extra": "x"}, {"value": 25, "timestamp": 1704067200}]}'
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Tokyo"])
-def test_x4_sentiment_payload(spark, zone):
+def test_feed_sentiment_payload(spark, zone):
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
-        pages = spark.createDataFrame([(X4,)], "body STRING")
+        pages = spark.createDataFrame([(FEED_PAGE,)], "body STRING")
         got = sorted((r.date, r.fear_greed) for r in parse_sentiment_feed(pages).collect())
         assert got == [(day(1), 25), (day(2), 40)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
 
 
-def test_x4_padded_values_and_repeats(spark):
+def test_feed_padded_values_and_repeats(spark):
     pages = spark.createDataFrame(
         [('{"data": [{"value": " 42 ", "timestamp": "1704067200"}, {"value": "42", "timestamp": "1704067200"}]}',)],
         "body STRING",
@@ -271,6 +271,7 @@ def test_x4_padded_values_and_repeats(spark):
     assert sorted(r.fear_greed for r in parse_sentiment_feed(pages).collect()) == [42, 42]
 
 
+# Deliberately broken pages, made up for the test.
 @pytest.mark.parametrize(
     "body",
     [
@@ -282,13 +283,13 @@ def test_x4_padded_values_and_repeats(spark):
         '{"meta": {}}',
     ],
 )
-def test_x4_unreadable_feed_fails(spark, body):
-    pages = spark.createDataFrame([(X4,), (body,)], "body STRING")
+def test_feed_unreadable_feed_fails(spark, body):
+    pages = spark.createDataFrame([(FEED_PAGE,), (body,)], "body STRING")
     with pytest.raises(Exception):
         parse_sentiment_feed(pages).select("date").collect()
 
 
-def test_x5_correlation(spark):
+def test_correlation(spark):
     df = spark.createDataFrame(
         [(1.0, 2.0, 7.0), (2.0, 4.0, 7.0), (3.0, 6.0, 7.0), (4.0, None, 7.0), (None, 9.0, 7.0)],
         "a DOUBLE, b DOUBLE, c DOUBLE",
@@ -301,7 +302,7 @@ def test_x5_correlation(spark):
         assert m[pair] is None, pair
 
 
-def test_x6_compact_numbers(spark):
+def test_compact_numbers(spark):
     values = [None, 2.5, 999.6, 1000.0, 1250.0, 999999.0, -1.5e6, 2.5e9, 1e12]
     expected = ["—", "$2", "$1000", "$1.0K", "$1.2K", "$1000.0K", "$-1.5M", "$2.5B", "$1.0T"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i INT, v DOUBLE")
