@@ -227,9 +227,15 @@ def merge_bars(
         prices_path = _write(_full_features(spark.read.parquet(bars_path)), store.new_folder(version, "prices"))
     else:
         stored_bars = spark.read.parquet(base.bars)
-        keys = stored_bars.select("symbol", "date", F.col("ingest_seq").alias("_stored_seq"))
+        # The new keys are broadcast (after a size check) and the stored keys streamed past
+        # them, so the stored history is scanned but never shuffled.
+        candidates = candidates.checkpoint()
+        new_keys = broadcast_if_small(candidates.select("symbol", "date"))
+        stored_seq = stored_bars.select("symbol", "date", F.col("ingest_seq").alias("_stored_seq")).join(
+            new_keys, ["symbol", "date"]
+        )
         changed = (
-            candidates.join(keys, ["symbol", "date"], "left")
+            candidates.join(stored_seq, ["symbol", "date"], "left")
             .where(F.col("_stored_seq").isNull() | (F.col("ingest_seq") < F.col("_stored_seq")))
             .drop("_stored_seq")
             .checkpoint()
@@ -238,7 +244,7 @@ def merge_bars(
             bars_path, prices_path = base.bars, base.prices
         else:
             affected = broadcast_if_small(changed.groupBy("symbol").agg(F.min("date").alias("_from")).checkpoint())
-            kept = stored_bars.join(changed.select("symbol", "date"), ["symbol", "date"], "left_anti")
+            kept = stored_bars.join(broadcast_if_small(changed.select("symbol", "date")), ["symbol", "date"], "left_anti")
             bars_path = _write(kept.unionByName(changed), store.new_folder(version, "bars"))
             new_state = spark.read.parquet(bars_path)
             suffix = new_state.join(affected, "symbol").where(F.col("date") >= F.col("_from"))
