@@ -199,29 +199,33 @@ def driver_series(scoped: DataFrame, metrics: Sequence[str] = DRIVER_METRICS) ->
 def correlation_matrix(scoped: DataFrame, metrics: Sequence[str] = CORRELATION_METRICS) -> DataFrame:
     """Pooled pairwise-complete Pearson correlations as a long len(metrics)^2 matrix.
 
-    One aggregate computes every unordered pair once; the matrix is expanded
-    symmetrically and its diagonal is exactly 1 where defined. Constant or
-    too-short pairs give NULL, never an error.
+    Each row becomes one (pair, x, y) row per unordered pair of metrics, and one
+    aggregate grouped by pair computes every correlation; partial aggregation
+    leaves at most one row per pair in each task before the shuffle. The matrix
+    is expanded symmetrically and its diagonal is exactly 1 where defined.
+    Constant or too-short pairs give NULL, never an error.
     """
     metrics = list(metrics)
-    cols = {m: F.col(m).cast("double") for m in metrics}
-    aggs = []
-    for i, a in enumerate(metrics):
-        for b in metrics[i:]:
-            corr = self_correlation(cols[a]) if a == b else pearson(cols[a], cols[b])
-            aggs.append(corr.alias(f"{a}__{b}"))
-    one = scoped.agg(*aggs)
-    index = {m: i for i, m in enumerate(metrics)}
-
-    def key(a: str, b: str) -> str:
-        return f"{a}__{b}" if index[a] <= index[b] else f"{b}__{a}"
-
-    cells = [
-        F.struct(F.lit(a).alias("metric_x"), F.lit(b).alias("metric_y"), F.col(key(a, b)).alias("corr"))
-        for a in metrics
-        for b in metrics
-    ]
-    return one.select(F.inline(F.array(*cells)))
+    pairs = [(a, b) for i, a in enumerate(metrics) for b in metrics[i:]]
+    cells = F.array(
+        *[
+            F.struct(F.lit(k).alias("pair"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+            for k, (a, b) in enumerate(pairs)
+        ]
+    )
+    stats = scoped.select(F.inline(cells)).groupBy("pair").agg(
+        pearson(F.col("x"), F.col("y")).alias("_cross"), self_correlation(F.col("x")).alias("_self")
+    )
+    # Every pair keeps its cells on an empty scope: the pair index has one row per pair.
+    index = scoped.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("pair"))
+    by_pair = F.broadcast(index).join(stats, "pair", "left")
+    placed = None
+    for k, (a, b) in enumerate(pairs):
+        orders = [(a, b)] if a == b else [(a, b), (b, a)]
+        value = F.col("_self") if a == b else F.col("_cross")
+        cell = F.array(*[F.struct(F.lit(x).alias("metric_x"), F.lit(y).alias("metric_y"), value.alias("corr")) for x, y in orders])
+        placed = F.when(F.col("pair") == k, cell) if placed is None else placed.when(F.col("pair") == k, cell)
+    return by_pair.select(F.inline(placed))
 
 
 def symbol_sentiment_corr(combined: DataFrame) -> DataFrame:

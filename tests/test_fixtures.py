@@ -300,6 +300,8 @@ def test_correlation(spark):
     assert m[("a", "a")] == 1.0
     for pair in [("a", "c"), ("c", "a"), ("b", "c"), ("c", "b"), ("c", "c")]:
         assert m[pair] is None, pair
+    empty = analytics.correlation_matrix(df.limit(0), ["a", "b", "c"]).collect()
+    assert len(empty) == 9 and all(r.corr is None for r in empty)
 
 
 def test_compact_numbers(spark):
