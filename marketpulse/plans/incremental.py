@@ -2,25 +2,31 @@
 
 The store keeps, per committed version, the deduplicated bars (with their
 ingest_seq), the price rows with their forward-filled close and volume, the
-sentiment index and the combined table. A commit log (one JSON record per
-version) names the folder of each table, so a table that did not change is
-referenced, not copied, and the three public tables always come from one commit.
-
-A merge dedups only the new bars, keeps those whose key is new or has a
-lower ingest_seq than the stored bar, and recomputes features only from each
-affected symbol's earliest changed date onward. Its warm-up is the symbol's 7
-stored rows before that date, which carry everything the features look back
-on: the forward-filled close and volume and the last returns. Every version
-is written to a fresh folder and becomes visible only when its commit record
-is written, so a run stopped part-way leaves the previous version current and
-a restart recomputes the same result.
+sentiment index and the combined table. The bar, price and combined tables
+are split by calendar month of their date, and a version rewrites only the
+months it changes: a nightly run that adds one day of bars rewrites one month,
+not the history. A commit log (one JSON record per version) names the folder
+of every month of every table, so unchanged months are referenced, not copied,
+and the three public tables always come from one commit.
+
+A merge dedups only the new bars, looks them up in the stored months they
+fall in, keeps those whose key is new or has a lower ingest_seq than the
+stored bar, and recomputes features only from each affected symbol's earliest
+changed date onward. Its warm-up is the symbol's 7 stored rows before that
+date, which carry everything the features look back on: the forward-filled
+close and volume and the last returns. Every version is written to fresh
+folders and becomes visible only when its commit record is written, so a run
+stopped part-way leaves the previous version current and a restart recomputes
+the same result.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from dataclasses import dataclass
+from typing import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,13 +39,27 @@ from marketpulse.operators.features import VOLATILITY_ROWS, combined_metrics, de
 from marketpulse.session import broadcast_if_small, shared_dir
 from marketpulse.sources.landing import DEFAULT_START_DATE, landed_bars
 
+# The folder key of a stored month: yyyymm of the row's date.
+MONTH = "_month"
+
+# Symbols whose warm-up rows lie before the months a merge reads are looked up by
+# a pushed-down IN filter up to this many symbols, else by a semi join.
+PUSHED_SYMBOLS_MAX = 1000
+
+# A stored table: (yyyymm, folder) for each month that holds rows, in month order.
+Parts = tuple[tuple[int, str], ...]
+
+PARTS_TYPE = T.ArrayType(
+    T.StructType([T.StructField("month", T.IntegerType()), T.StructField("path", T.StringType())])
+)
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
-        T.StructField("bars", T.StringType()),
-        T.StructField("prices", T.StringType()),
+        T.StructField("bars", PARTS_TYPE),
+        T.StructField("prices", PARTS_TYPE),
         T.StructField("sentiment", T.StringType()),
-        T.StructField("combined", T.StringType()),
+        T.StructField("combined", PARTS_TYPE),
         T.StructField("watermark_micros", T.LongType()),
         T.StructField("committed_at_micros", T.LongType()),
     ]
@@ -53,13 +73,71 @@ BAR_STATE_COLUMNS = ["ingest_seq", "symbol", "source", "date", "open", "high", "
 @dataclass(frozen=True)
 class Commit:
     version: int
-    bars: str
-    prices: str
+    bars: Parts
+    prices: Parts
     sentiment: str
-    combined: str
+    combined: Parts
     watermark_micros: int | None
 
 
+def month_of(date: Column) -> Column:
+    """yyyymm of a date; 0 for a NULL date."""
+    return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0)).cast("int")
+
+
+def _parts(rows) -> Parts:
+    return tuple((r.month, r.path) for r in rows or [])
+
+
+def read_parts(
+    spark: SparkSession, parts: Parts, keep: Callable[[int], bool] = lambda m: True
+) -> DataFrame | None:
+    """The rows of the stored months that ``keep`` selects; None when it selects none.
+
+    Months are chosen by folder, so unselected months are never listed or read.
+    """
+    paths = [path for month, path in parts if keep(month)]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def write_months(df: DataFrame, folder: str) -> Parts:
+    """Writes ``df`` split by month of its date under ``folder``; returns the written months.
+
+    The rebalance hint lets adaptive execution merge small months into one
+    file and split a large month into advisory-size files, so the file count
+    follows the data, not the number of upstream tasks. Rows are sorted by
+    symbol and date inside each file, so the Parquet row group statistics let
+    lookups by symbol skip most of a month.
+    """
+    (
+        df.withColumn(MONTH, month_of(F.col("date")))
+        .hint("rebalance", MONTH)
+        .sortWithinPartitions(MONTH, "symbol", "date")
+        .write.mode("errorifexists")
+        .partitionBy(MONTH)
+        .parquet(folder)
+    )
+    try:
+        files = df.sparkSession.read.parquet(folder).inputFiles()
+    except AnalysisException:
+        return ()
+    months = sorted({int(m.group(1)) for f in files if (m := re.search(rf"/{MONTH}=(\d+)/", f))})
+    base = folder.rstrip("/")
+    return tuple((m, f"{base}/{MONTH}={m}") for m in months)
+
+
+def replace_months(parts: Parts, written: Parts) -> Parts:
+    """``parts`` with the written months replacing (or adding to) the stored ones."""
+    merged = dict(parts)
+    merged.update(dict(written))
+    return tuple(sorted(merged.items()))
+
+
+def months_in(df: DataFrame) -> set[int]:
+    """The distinct months of a frame's dates: a few hundred values at most."""
+    return {r[0] for r in df.select(month_of(F.col("date")).alias("m")).distinct().collect()}
+
+
 class TableStore:
     """A versioned store of the refreshed tables under one shared folder."""
 
@@ -82,7 +160,9 @@ class TableStore:
         row = log.orderBy(F.col("version").desc(), F.col("committed_at_micros").desc()).first()
         if row is None:
             return None
-        return Commit(row.version, row.bars, row.prices, row.sentiment, row.combined, row.watermark_micros)
+        return Commit(
+            row.version, _parts(row.bars), _parts(row.prices), row.sentiment, _parts(row.combined), row.watermark_micros
+        )
 
     def new_folder(self, version: int, table: str) -> str:
         return f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:10]}/{table}"
@@ -92,10 +172,10 @@ class TableStore:
         record = [
             (
                 commit.version,
-                commit.bars,
-                commit.prices,
+                list(commit.bars),
+                list(commit.prices),
                 commit.sentiment,
-                commit.combined,
+                list(commit.combined),
                 commit.watermark_micros,
                 now,
             )
@@ -103,13 +183,13 @@ class TableStore:
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
 
     def price_data(self, commit: Commit) -> DataFrame:
-        return self.spark.read.parquet(commit.prices).select(*schemas.PRICE_DATA_COLUMNS)
+        return read_parts(self.spark, commit.prices).select(*schemas.PRICE_DATA_COLUMNS)
 
     def sentiment_index(self, commit: Commit) -> DataFrame:
         return self.spark.read.parquet(commit.sentiment)
 
     def combined_metrics(self, commit: Commit) -> DataFrame:
-        return self.spark.read.parquet(commit.combined)
+        return read_parts(self.spark, commit.combined).select(*schemas.COMBINED_COLUMNS)
 
     def tables(self, commit: Commit | None = None) -> dict[str, DataFrame]:
         """The three public tables of a commit (the current one by default)."""
@@ -168,16 +248,50 @@ def _full_features(bars: DataFrame) -> DataFrame:
     return _features(rows, F.lit(False)).select(*PRICE_STATE_COLUMNS)
 
 
-def _suffix_features(stored_prices: DataFrame, suffix_bars: DataFrame, affected: DataFrame) -> DataFrame:
-    """Recomputed rows from each affected symbol's first changed date, warmed up by 7 stored rows."""
-    before = stored_prices.join(affected, "symbol").where(F.col("date") < F.col("_from"))
+def _last_rows(prices: DataFrame, affected: DataFrame) -> DataFrame:
+    """Each affected symbol's (at most) 7 stored rows before its first changed date.
+
+    The row_number limit is applied per task before the shuffle, so at most 7
+    rows per symbol and task are exchanged however long the history is.
+    """
+    before = prices.join(affected, "symbol").where(F.col("date") < F.col("_from"))
     newest = Window.partitionBy("symbol").orderBy(F.col("date").desc())
-    warmup = (
+    return (
         before.withColumn("_rn", F.row_number().over(newest))
         .where(F.col("_rn") <= VOLATILITY_ROWS)
         .select(*PRICE_STATE_COLUMNS)
-        .withColumn("_context", F.lit(True))
     )
+
+
+def _warmup(spark: SparkSession, prices: Parts, affected: DataFrame, first_month: int) -> DataFrame:
+    """The warm-up rows of every affected symbol, reading old months only for symbols that need them.
+
+    The stored months from the one before the earliest change onward give a
+    symbol its 7 rows unless it has fewer there; only such symbols (new or
+    sparsely traded ones) are looked up in the older months.
+    """
+    start = first_month - 1 if first_month % 100 != 1 else first_month - 89
+    near_rows = read_parts(spark, prices, lambda m: m >= start)
+    near = _last_rows(near_rows, affected).checkpoint()
+    older = read_parts(spark, prices, lambda m: m < start)
+    if older is None:
+        return near
+    full = near.groupBy("symbol").count().where(F.col("count") == VOLATILITY_ROWS).select("symbol")
+    short = affected.join(F.broadcast(full), "symbol", "left_anti").checkpoint()
+    n_short = short.count()
+    if n_short == 0:
+        return near
+    if n_short <= PUSHED_SYMBOLS_MAX:
+        symbols = [r.symbol for r in short.select("symbol").collect()]
+        history = older.where(F.col("symbol").isin(symbols)).unionByName(near_rows.where(F.col("symbol").isin(symbols)))
+    else:
+        history = older.unionByName(near_rows)
+    far = _last_rows(history, broadcast_if_small(short))
+    return near.join(F.broadcast(short.select("symbol")), "symbol", "left_anti").unionByName(far)
+
+
+def _suffix_features(warmup: DataFrame, suffix_bars: DataFrame) -> DataFrame:
+    """Recomputed rows from each affected symbol's first changed date, after its warm-up rows."""
     todo = suffix_bars.select(*schemas.BAR_COLUMNS).withColumns(
         {
             "returns": F.lit(None).cast("double"),
@@ -188,7 +302,7 @@ def _suffix_features(stored_prices: DataFrame, suffix_bars: DataFrame, affected:
             "_context": F.lit(False),
         }
     )
-    rows = warmup.unionByName(todo)
+    rows = warmup.withColumn("_context", F.lit(True)).unionByName(todo)
     return _features(rows, F.col("_context")).where(~F.col("_context")).select(*PRICE_STATE_COLUMNS)
 
 
@@ -202,6 +316,11 @@ def _same_rows(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
+def _changed_dates(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Dates whose sentiment rows differ between two (small) sentiment indexes."""
+    return new.exceptAll(old).unionByName(old.exceptAll(new)).select("date").distinct()
+
+
 def merge_bars(
     store: TableStore,
     new_bars: DataFrame,
@@ -223,13 +342,27 @@ def merge_bars(
     if base is None:
         if candidates.isEmpty():
             return None
-        bars_path = _write(candidates, store.new_folder(version, "bars"))
-        prices_path = _write(_full_features(spark.read.parquet(bars_path)), store.new_folder(version, "prices"))
+        bars = write_months(candidates, store.new_folder(version, "bars"))
+        prices = write_months(_full_features(read_parts(spark, bars)), store.new_folder(version, "prices"))
+        sentiment_path = _write(sentiment, store.new_folder(version, "sentiment_index"))
+        all_prices = read_parts(spark, prices).select(*schemas.PRICE_DATA_COLUMNS)
+        combined = write_months(
+            combined_metrics(all_prices, spark.read.parquet(sentiment_path)), store.new_folder(version, "combined_metrics")
+        )
+        commit = Commit(version, bars, prices, sentiment_path, combined, watermark_micros)
+        store.commit(commit)
+        return commit
+
+    bars, prices = base.bars, base.prices
+    price_months: set[int] = set()
+    candidates = candidates.checkpoint()
+    # The new keys are broadcast (after a size check) and the stored keys of the months
+    # they fall in are streamed past them: no other month is read, nothing is shuffled.
+    candidate_months = months_in(candidates)
+    stored_bars = read_parts(spark, base.bars, lambda m: m in candidate_months)
+    if stored_bars is None:
+        changed = candidates
     else:
-        stored_bars = spark.read.parquet(base.bars)
-        # The new keys are broadcast (after a size check) and the stored keys streamed past
-        # them, so the stored history is scanned but never shuffled.
-        candidates = candidates.checkpoint()
         new_keys = broadcast_if_small(candidates.select("symbol", "date"))
         stored_seq = stored_bars.select("symbol", "date", F.col("ingest_seq").alias("_stored_seq")).join(
             new_keys, ["symbol", "date"]
@@ -240,36 +373,51 @@ def merge_bars(
             .drop("_stored_seq")
             .checkpoint()
         )
-        if changed.isEmpty():
-            bars_path, prices_path = base.bars, base.prices
-        else:
-            affected = broadcast_if_small(changed.groupBy("symbol").agg(F.min("date").alias("_from")).checkpoint())
-            kept = stored_bars.join(broadcast_if_small(changed.select("symbol", "date")), ["symbol", "date"], "left_anti")
-            bars_path = _write(kept.unionByName(changed), store.new_folder(version, "bars"))
-            new_state = spark.read.parquet(bars_path)
-            suffix = new_state.join(affected, "symbol").where(F.col("date") >= F.col("_from"))
-            stored_prices = spark.read.parquet(base.prices)
+    if not changed.isEmpty():
+        changed_months = months_in(changed)
+        affected = broadcast_if_small(changed.groupBy("symbol").agg(F.min("date").alias("_from")).checkpoint())
+        old_bars = read_parts(spark, base.bars, lambda m: m in changed_months)
+        rows = changed
+        if old_bars is not None:
+            kept = old_bars.join(broadcast_if_small(changed.select("symbol", "date")), ["symbol", "date"], "left_anti")
+            rows = kept.unionByName(changed)
+        bars = replace_months(base.bars, write_months(rows, store.new_folder(version, "bars")))
+
+        first_month = min(changed_months)
+        later = read_parts(spark, bars, lambda m: m >= first_month)
+        suffix = later.join(affected, "symbol").where(F.col("date") >= F.col("_from")).select(*schemas.BAR_COLUMNS)
+        price_months = months_in(suffix)
+        recomputed = _suffix_features(_warmup(spark, base.prices, affected, first_month), suffix)
+        old_prices = read_parts(spark, base.prices, lambda m: m in price_months)
+        rows = recomputed
+        if old_prices is not None:
             unchanged = (
-                stored_prices.join(affected, "symbol", "left")
+                old_prices.join(affected, "symbol", "left")
                 .where(F.col("_from").isNull() | (F.col("date") < F.col("_from")))
                 .select(*PRICE_STATE_COLUMNS)
             )
-            recomputed = _suffix_features(stored_prices, suffix, affected)
-            prices_path = _write(unchanged.unionByName(recomputed), store.new_folder(version, "prices"))
+            rows = unchanged.unionByName(recomputed)
+        prices = replace_months(base.prices, write_months(rows, store.new_folder(version, "prices")))
 
-    if base is not None and prices_path == base.prices and _same_rows(sentiment, store.sentiment_index(base)):
+    stored_sentiment = store.sentiment_index(base)
+    same_sentiment = _same_rows(sentiment, stored_sentiment)
+    if not price_months and same_sentiment:
         return None
-    if base is not None and _same_rows(sentiment, store.sentiment_index(base)):
-        sentiment_path = base.sentiment
-    else:
-        sentiment_path = _write(sentiment, store.new_folder(version, "sentiment_index"))
-    prices = spark.read.parquet(prices_path).select(*schemas.PRICE_DATA_COLUMNS)
-    combined_path = _write(
-        combined_metrics(prices, spark.read.parquet(sentiment_path)), store.new_folder(version, "combined_metrics")
-    )
-    if watermark_micros is None and base is not None:
+    sentiment_path = base.sentiment if same_sentiment else _write(sentiment, store.new_folder(version, "sentiment_index"))
+    combined_months = set(price_months)
+    if not same_sentiment:
+        combined_months |= months_in(_changed_dates(sentiment, stored_sentiment).where(F.col("date").isNotNull()))
+    month_prices = read_parts(spark, prices, lambda m: m in combined_months)
+    combined = base.combined
+    if month_prices is not None:
+        written = write_months(
+            combined_metrics(month_prices.select(*schemas.PRICE_DATA_COLUMNS), spark.read.parquet(sentiment_path)),
+            store.new_folder(version, "combined_metrics"),
+        )
+        combined = replace_months(base.combined, written)
+    if watermark_micros is None:
         watermark_micros = base.watermark_micros
-    commit = Commit(version, bars_path, prices_path, sentiment_path, combined_path, watermark_micros)
+    commit = Commit(version, bars, prices, sentiment_path, combined, watermark_micros)
     store.commit(commit)
     return commit
 
