@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketpulse.functions.numeric import pct_change, pearson, self_correlation
 from marketpulse.functions.regime import sentiment_regime
 from marketpulse.functions.text import compact_number, fixed, grouped, signed_fixed
+from marketpulse.operators.scope import LOOKBACK_PRESETS
 from marketpulse.session import broadcast_if_small
 
 # Momentum windows of the report, in calendar days, and the default one.
@@ -165,6 +166,71 @@ def asset_scorecard(
     return scored.where(F.col("window_return").isNotNull())
 
 
+def scorecard_presets(
+    combined: DataFrame,
+    lookbacks: dict[str, int | None] | None = None,
+    days: Sequence[int] = MOMENTUM_DAYS,
+    rows: int = TRAILING_ROWS,
+) -> DataFrame:
+    """The asset scorecard of every symbol for each lookback preset and momentum window.
+
+    Equal to ``asset_scorecard(scoped_metrics(combined, None, lookback), d)`` for
+    each pair, computed in one window pass and one aggregate instead of one
+    scan per pair. A lookback keeps a suffix of each symbol's dates, so its
+    newest ``rows`` rows in scope are the newest rows overall that fall in
+    scope, and its window start is the first row in both the window and the
+    scope. Symbols with no row in a scope, or no window return, are left out.
+    """
+    lookbacks = dict(LOOKBACK_PRESETS if lookbacks is None else lookbacks)
+    latest = combined.select(F.max("date")).scalar()
+    flags = {
+        f"_in{i}": F.lit(True) if lb is None else F.col("date") >= F.date_sub(latest, int(lb))
+        for i, lb in enumerate(lookbacks.values())
+    }
+    x = _with_symbol_context(combined.withColumns(flags))
+    newest = F.col("_rn") == 1
+    aggs = [
+        F.max_by("close", "date").alias("_end"),
+        F.max(F.when(newest, F.col("close"))).alias("latest_close"),
+        F.max(F.when(newest, F.col("market_health"))).alias("market_health"),
+        F.max(F.when(newest, F.col("volume"))).alias("volume"),
+    ]
+    cells = []
+    for i, (label, lb) in enumerate(lookbacks.items()):
+        flag = F.col(f"_in{i}")
+        aggs.append(F.max(newest & flag).alias(f"_any{i}"))
+        aggs.append(F.avg(F.when(flag & (F.col("_rn") <= rows), F.col("volatility"))).alias(f"_vol{i}"))
+        for d in days:
+            start = F.when(flag & (F.col("date") >= F.date_sub(F.col("_last_date"), int(d))), F.col("date"))
+            aggs.append(F.min_by(F.col("close"), start).alias(f"_start{i}_{d}"))
+            cells.append(
+                F.struct(
+                    F.lit(label).alias("lookback"),
+                    F.lit(lb).cast("int").alias("lookback_days"),
+                    F.lit(int(d)).alias("momentum_days"),
+                    F.col(f"_any{i}").alias("_in_scope"),
+                    pct_change(F.col("_end"), F.col(f"_start{i}_{d}")).alias("window_return"),
+                    F.col(f"_vol{i}").alias("avg_volatility"),
+                )
+            )
+    g = x.groupBy("symbol").agg(*aggs)
+    return (
+        g.select("symbol", "latest_close", "market_health", "volume", F.inline(F.array(*cells)))
+        .where(F.col("_in_scope") & F.col("window_return").isNotNull())
+        .select(
+            "lookback",
+            "lookback_days",
+            "momentum_days",
+            "symbol",
+            "window_return",
+            "latest_close",
+            "avg_volatility",
+            "market_health",
+            F.col("volume").cast("bigint"),
+        )
+    )
+
+
 def ordered_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Adds a 1-based position in a total order, computed without a single-task window.
 

@@ -67,6 +67,11 @@ def asset_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return analytics.asset_scorecard(_scoped(spark, root))
 
 
+def asset_scorecard_presets(spark: SparkSession, root: str) -> DataFrame:
+    """The scorecard of all symbols for every lookback preset and momentum window."""
+    return analytics.scorecard_presets(_combined(spark, root))
+
+
 def top_movers(spark: SparkSession, root: str) -> DataFrame:
     """All scorecard symbols ranked by 30-day return, best first."""
     return analytics.top_movers(analytics.asset_scorecard(_scoped(spark, root)))

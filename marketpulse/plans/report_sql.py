@@ -143,6 +143,56 @@ _SCORECARD = _RETURNS + _LATEST + _TRAILING + """
 
 ASSET_SCORECARD = SCOPE + _SCORECARD + "SELECT * FROM scorecard"
 
+# The scorecard for each lookback preset and each momentum window, every scope cut from the whole table.
+ASSET_SCORECARD_PRESETS = REFRESHED_TABLES + """
+, presets(lookback, lookback_days) AS (
+    VALUES ('Last 90 days', 90), ('Last 180 days', 180), ('Year to date', 365), ('Full history', NULL)
+)
+, xp AS (
+    SELECT p.lookback, p.lookback_days::INTEGER AS lookback_days, c.*
+    FROM combined_metrics c, presets p
+    WHERE p.lookback_days IS NULL OR c.date >= (SELECT max(date) FROM combined_metrics) - p.lookback_days
+)
+, p_last AS (SELECT lookback, symbol, max(date) AS last_date FROM xp GROUP BY lookback, symbol)
+, p_end AS (
+    SELECT DISTINCT x.lookback, x.symbol, x.close AS end_close
+    FROM xp x JOIN p_last l ON x.lookback = l.lookback AND x.symbol = l.symbol AND x.date = l.last_date
+)
+, p_first AS (
+    SELECT x.lookback, x.symbol, d.days, min(x.date) AS first_date
+    FROM xp x JOIN p_last l ON x.lookback = l.lookback AND x.symbol = l.symbol, (VALUES (7), (30), (90)) d(days)
+    WHERE x.date >= l.last_date - d.days GROUP BY x.lookback, x.symbol, d.days
+)
+, p_start AS (
+    SELECT DISTINCT f.lookback, f.symbol, f.days, x.close AS start_close
+    FROM p_first f JOIN xp x ON x.lookback = f.lookback AND x.symbol = f.symbol AND x.date = f.first_date
+)
+, p_returns AS (
+    SELECT s.lookback, s.symbol, s.days::INTEGER AS days,
+           CASE WHEN s.start_close <> 0 THEN 100 * (e.end_close / s.start_close - 1) END AS window_return
+    FROM p_start s JOIN p_end e ON s.lookback = e.lookback AND s.symbol = e.symbol
+)
+, p_latest AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY lookback, symbol ORDER BY date DESC, fear_greed DESC NULLS LAST) AS rn
+        FROM xp
+    ) WHERE rn = 1
+)
+, p_trail AS (
+    SELECT lookback, symbol, avg(volatility) AS avg_volatility FROM (
+        SELECT lookback, symbol, volatility,
+               row_number() OVER (PARTITION BY lookback, symbol ORDER BY date DESC, fear_greed DESC NULLS LAST) AS rn
+        FROM xp
+    ) WHERE rn <= 7 GROUP BY lookback, symbol
+)
+SELECT r.lookback, l.lookback_days, r.days AS momentum_days, r.symbol, r.window_return,
+       l.close AS latest_close, t.avg_volatility, l.market_health, l.volume
+FROM p_returns r
+JOIN p_latest l ON r.lookback = l.lookback AND r.symbol = l.symbol
+LEFT JOIN p_trail t ON r.lookback = t.lookback AND r.symbol = t.symbol
+WHERE r.window_return IS NOT NULL
+"""
+
 TOP_MOVERS = SCOPE + _SCORECARD + """
 SELECT symbol, window_return, row_number() OVER (ORDER BY window_return DESC, symbol ASC)::INTEGER AS position
 FROM scorecard

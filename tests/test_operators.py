@@ -99,3 +99,37 @@ def test_kpis_omitted_for_empty_scope(spark):
     assert set(kpis) == {"health", "volume", "sentiment"}
     assert kpis["volume"].value == 0.0 and kpis["volume"].delta_pct is None
     assert analytics.daily_volume(one).select(F.col("daily_volume")).first()[0] == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_scorecard_presets_equal_one_scorecard_per_preset(spark, folder):
+    import os
+
+    from marketpulse.plans.refresh import landing_tables
+    from tests.conftest import data_dir
+
+    root = os.path.join(data_dir(), folder)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} tables")
+    combined = landing_tables(spark, root)["combined_metrics"].cache()
+    got = analytics.scorecard_presets(combined)
+
+    def key(r):
+        return tuple("" if v is None else (round(v, 9) if isinstance(v, float) else str(v)) for v in r)
+
+    expected = []
+    for label, lookback in scope.LOOKBACK_PRESETS.items():
+        scoped = scope.scoped_metrics(combined, None, lookback)
+        for days in analytics.MOMENTUM_DAYS:
+            card = analytics.asset_scorecard(scoped, days)
+            tagged = card.select(
+                F.lit(label).alias("lookback"),
+                F.lit(lookback).cast("int").alias("lookback_days"),
+                F.lit(days).alias("momentum_days"),
+                *card.columns,
+            )
+            expected += [key(r) for r in tagged.collect()]
+    assert got.columns == ["lookback", "lookback_days", "momentum_days"] + card.columns
+    assert sorted(key(r) for r in got.collect()) == sorted(expected)
+    assert len(expected) > 0
+    combined.unpersist()

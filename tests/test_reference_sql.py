@@ -51,6 +51,7 @@ CASES = {
     "window_returns": (report_jobs.window_returns, report_sql.WINDOW_RETURNS),
     "trailing_volatility": (report_jobs.trailing_volatility, report_sql.TRAILING_VOLATILITY),
     "asset_scorecard": (report_jobs.asset_scorecard, report_sql.ASSET_SCORECARD),
+    "asset_scorecard_presets": (report_jobs.asset_scorecard_presets, report_sql.ASSET_SCORECARD_PRESETS),
     "top_movers": (report_jobs.top_movers, report_sql.TOP_MOVERS),
     "driver_series": (report_jobs.driver_series, report_sql.DRIVER_SERIES),
     "correlation_matrix": (report_jobs.correlation_matrix, report_sql.CORRELATION_MATRIX),
