@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpulse import schemas
+from marketpulse.operators.features import dedup_bars, price_features
+from marketpulse.session import broadcast_if_small
 
 # Rule names, in the order a run writes them.
 MISSING_DATES = "Missing Dates"
@@ -316,6 +318,48 @@ def late_bars(kept: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFr
     )
 
 
+# A bar landed within this many microseconds of the newest landing belongs to the latest run.
+LATEST_RUN_MICROS = 24 * 3600 * 1_000_000
+
+# Columns compared between two refreshes, in output order.
+IMPACT_COLUMNS = ["close", "volume", "returns", "volatility", "volume_change"]
+
+
+def late_bar_impact(bars: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Price rows that the bars landed after ``as_of`` add or change, with values before and after.
+
+    Compares a refresh of the bars landed by ``as_of`` (by default 24 hours
+    before the newest landing) with a refresh of all bars. Only symbols with a
+    later bar are recomputed, and only their rows from that bar's date onward
+    are compared, since a row depends on bars of its own and earlier dates
+    alone. A later bar that dedup drops (a higher ingest_seq) changes nothing.
+    """
+    if as_of is None:
+        newest = bars.select(F.max(F.unix_micros(F.col("landed_at")))).scalar()
+        as_of = F.timestamp_micros(newest - F.lit(LATEST_RUN_MICROS))
+    later = F.col("landed_at") > as_of
+    affected = broadcast_if_small(bars.where(later).groupBy("symbol").agg(F.min("date").alias("_from")))
+    mine = bars.join(affected.select("symbol"), "symbol", "left_semi")
+
+    def side(rows: DataFrame, tag: str) -> DataFrame:
+        prices = price_features(dedup_bars(rows)).join(affected, "symbol").where(F.col("date") >= F.col("_from"))
+        return prices.select("symbol", "date", F.lit(True).alias(f"_{tag}"), *[F.col(c).alias(f"{c}_{tag}") for c in IMPACT_COLUMNS])
+
+    joined = side(mine.where(~later), "before").join(side(mine, "after"), ["symbol", "date"], "full")
+    differs = F.lit(False)
+    for c in IMPACT_COLUMNS:
+        differs = differs | ~F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after"))
+    change = (
+        F.when(F.col("_before").isNull(), F.lit("added"))
+        .when(F.col("_after").isNull(), F.lit("removed"))
+        .otherwise(F.lit("changed"))
+    )
+    pairs = [F.col(f"{c}_{t}") for c in IMPACT_COLUMNS for t in ("before", "after")]
+    return joined.where(F.col("_before").isNull() | F.col("_after").isNull() | differs).select(
+        "symbol", "date", change.alias("change"), *pairs
+    )
+
+
 def rule_history(log: DataFrame) -> DataFrame:
     """Per audit rule over the log: runs, runs that found issues, total issues and the newest run's issues.
 

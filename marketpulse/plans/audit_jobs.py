@@ -146,6 +146,11 @@ def late_bars(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_bars(dedup_bars(load_landing(spark, root).bars))
 
 
+def late_bar_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Price rows added or changed by the bars of the latest landing day (24 hours), before and after."""
+    return quality.late_bar_impact(load_landing(spark, root).bars)
+
+
 def rule_history(spark: SparkSession, root: str) -> DataFrame:
     """Per audit rule: runs, runs with issues, total issues and the newest run's issues."""
     return quality.rule_history(load_audit_trail(spark, root))

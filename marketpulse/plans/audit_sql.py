@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) of the audit results, used to test the Spark jobs."""
 
-from marketpulse.plans.refresh_sql import REFRESHED_TABLES
+from marketpulse.plans.refresh_sql import REFRESHED_TABLES, price_chain
 
 _AS_OF = "TIMESTAMP '2027-01-03 12:00:00'"
 
@@ -170,6 +170,28 @@ SELECT symbol, count(*)::BIGINT AS bars,
 FROM dedup GROUP BY symbol
 """
 
+# Rows that the bars landed in the last 24 hours before the newest landing add or change.
+_IMPACT_COLUMNS = ["close", "volume", "returns", "volatility", "volume_change"]
+LATE_BAR_IMPACT = (
+    REFRESHED_TABLES
+    + """
+, cut AS (SELECT max(landed_at) - INTERVAL 1 DAY AS as_of FROM bars)
+, late AS (SELECT symbol, min(date) AS from_date FROM bars WHERE landed_at > (SELECT as_of FROM cut) GROUP BY symbol)
+, bars_before AS (SELECT * FROM bars WHERE landed_at <= (SELECT as_of FROM cut)),"""
+    + price_chain("bars_before", "_before").rstrip().rstrip(",")
+    + """
+, a AS (SELECT p.* FROM price_data p JOIN late l ON p.symbol = l.symbol AND p.date >= l.from_date)
+, b AS (SELECT p.* FROM price_data_before p JOIN late l ON p.symbol = l.symbol AND p.date >= l.from_date)
+SELECT coalesce(a.symbol, b.symbol) AS symbol, coalesce(a.date, b.date) AS date,
+       CASE WHEN b.symbol IS NULL THEN 'added' WHEN a.symbol IS NULL THEN 'removed' ELSE 'changed' END AS change, """
+    + ", ".join(f"b.{c} AS {c}_before, a.{c} AS {c}_after" for c in _IMPACT_COLUMNS)
+    + """
+FROM a FULL JOIN b ON a.symbol = b.symbol AND a.date = b.date
+WHERE b.symbol IS NULL OR a.symbol IS NULL OR """
+    + " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _IMPACT_COLUMNS)
+    + "\n"
+)
+
 RULE_HISTORY = """
 WITH per_run AS (SELECT rule_name, timestamp, max(issues_found) AS issues FROM audit_trail GROUP BY rule_name, timestamp)
 SELECT rule_name, count(*)::BIGINT AS runs, count(*) FILTER (WHERE issues > 0)::BIGINT AS runs_with_issues,

@@ -6,46 +6,54 @@ views under their names: price_bars, watchlist, sentiment_pages, audit_trail.
 sentiment_index and combined_metrics from them.
 """
 
-REFRESHED_TABLES = """
-WITH
-bars AS (
-    SELECT ingest_seq, symbol, source, date,
-           CASE WHEN isfinite(open) THEN open END AS open,
-           CASE WHEN isfinite(high) THEN high END AS high,
-           CASE WHEN isfinite(low) THEN low END AS low,
-           CASE WHEN isfinite(close) THEN close END AS close,
-           volume, landed_at
-    FROM price_bars
-    WHERE date >= DATE '2020-01-01'
-      AND symbol IN (SELECT symbol FROM watchlist WHERE symbol IS NOT NULL)
-),
-dedup AS (
+def price_chain(source: str, suffix: str = "") -> str:
+    """The dedup, fill, change and volatility steps over a bar relation, as WITH entries.
+
+    The entries are named dedup, filled, changes and price_data followed by ``suffix``.
+    """
+    return f"""
+dedup{suffix} AS (
     SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY ingest_seq) AS rn FROM bars
+        SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY ingest_seq) AS rn FROM {source}
     ) WHERE rn = 1
 ),
-filled AS (
+filled{suffix} AS (
     SELECT *,
            last_value(close IGNORE NULLS) OVER w AS c,
            last_value(volume IGNORE NULLS) OVER w AS v
-    FROM dedup
+    FROM dedup{suffix}
     WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ),
-changes AS (
+changes{suffix} AS (
     SELECT *,
            CASE WHEN lag(c) OVER w <> 0 THEN c / lag(c) OVER w - 1 END AS returns,
            CASE WHEN lag(v) OVER w <> 0 THEN v::DOUBLE / lag(v) OVER w - 1 END AS volume_change
-    FROM filled
+    FROM filled{suffix}
     WINDOW w AS (PARTITION BY symbol ORDER BY date)
 ),
-price_data AS (
+price_data{suffix} AS (
     SELECT date, symbol, open, high, low, close, volume, returns,
            CASE WHEN count(returns) OVER w = 7 THEN stddev_samp(returns) OVER w END AS volatility,
            volume_change
-    FROM changes
+    FROM changes{suffix}
     WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 ),
-entries AS (
+"""
+
+
+REFRESHED_TABLES = """
+WITH
+bars AS (
+    SELECT ingest_seq, symbol, source, date,
+           CASE WHEN isfinite(open) THEN open END AS open,
+           CASE WHEN isfinite(high) THEN high END AS high,
+           CASE WHEN isfinite(low) THEN low END AS low,
+           CASE WHEN isfinite(close) THEN close END AS close,
+           volume, landed_at
+    FROM price_bars
+    WHERE date >= DATE '2020-01-01'
+      AND symbol IN (SELECT symbol FROM watchlist WHERE symbol IS NOT NULL)
+),""" + price_chain("bars") + """entries AS (
     SELECT unnest(json_extract(body::JSON, '$.data[*]')) AS e FROM sentiment_pages
 ),
 sentiment_index AS (

@@ -133,3 +133,29 @@ def test_scorecard_presets_equal_one_scorecard_per_preset(spark, folder):
     assert sorted(key(r) for r in got.collect()) == sorted(expected)
     assert len(expected) > 0
     combined.unpersist()
+
+
+def test_late_bar_impact_reports_only_changed_rows(spark):
+    from marketpulse.operators import quality
+
+    landed = dt.datetime(2024, 3, 1, 12, 0)
+    late = dt.datetime(2024, 3, 10, 12, 0)
+
+    def bar(seq, symbol, day, close, at=landed):
+        return (seq, symbol, "s1", dt.date(2024, 2, day), close, close, close, close, 100, at)
+
+    rows = [bar(i, "AAA", d, 10.0 + d) for i, d in enumerate([1, 2, 3, 5, 6])]
+    rows += [bar(10 + i, "BBB", d, 20.0 + d) for i, d in enumerate([1, 2, 3])]
+    rows += [
+        bar(100, "AAA", 4, 14.5, late),  # fills a gap: changes 4 and the returns of 5
+        bar(101, "BBB", 2, 99.0, late),  # a later copy with a higher ingest_seq: dropped by dedup
+        bar(-1, "BBB", 3, 23.5, late),  # a lower ingest_seq replaces the stored bar of the 3rd
+    ]
+    bars = spark.createDataFrame(rows, schemas.LANDED_BARS)
+    got = {(r.symbol, r.date.day): r for r in quality.late_bar_impact(bars).collect()}
+    assert sorted(got) == [("AAA", 4), ("AAA", 5), ("BBB", 3)]
+    assert got[("AAA", 4)].change == "added" and got[("AAA", 4)].close_after == 14.5
+    assert got[("AAA", 5)].change == "changed"
+    assert got[("AAA", 5)].returns_before == pytest.approx(15.0 / 13.0 - 1)
+    assert got[("AAA", 5)].returns_after == pytest.approx(15.0 / 14.5 - 1)
+    assert got[("BBB", 3)].close_before == 23.0 and got[("BBB", 3)].close_after == 23.5

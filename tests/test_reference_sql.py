@@ -45,6 +45,7 @@ CASES = {
     "source_disagreement": (audit_jobs.source_disagreement, audit_sql.SOURCE_DISAGREEMENT),
     "late_bars": (audit_jobs.late_bars, audit_sql.LATE_BARS),
     "rule_history": (audit_jobs.rule_history, audit_sql.RULE_HISTORY),
+    "late_bar_impact": (audit_jobs.late_bar_impact, audit_sql.LATE_BAR_IMPACT),
     "scoped_metrics": (report_jobs.scoped_metrics, report_sql.SCOPED_METRICS),
     "scope_counts": (report_jobs.scope_counts, report_sql.SCOPE_COUNTS),
     "symbol_universe": (report_jobs.symbol_universe, report_sql.SYMBOL_UNIVERSE),
