@@ -272,8 +272,11 @@ def _warmup(spark: SparkSession, prices: Parts, affected: DataFrame, first_month
     """
     start = first_month - 1 if first_month % 100 != 1 else first_month - 89
     near_rows = read_parts(spark, prices, lambda m: m >= start)
-    near = _last_rows(near_rows, affected).checkpoint()
     older = read_parts(spark, prices, lambda m: m < start)
+    if near_rows is None:
+        # Nothing is stored near the change (a gap across all symbols): every warm-up lies before it.
+        return _last_rows(older, affected)
+    near = _last_rows(near_rows, affected).checkpoint()
     if older is None:
         return near
     full = near.groupBy("symbol").count().where(F.col("count") == VOLATILITY_ROWS).select("symbol")

@@ -102,3 +102,11 @@ def test_warmup_reaches_back_past_a_gap(spark):
     assert _rows(store.tables()["price_data"]) == _rows(full["price_data"])
     newest = [r for r in store.tables()["price_data"].collect() if r.date == dt.date(2024, 3, 4)][0]
     assert newest.volatility is not None
+
+    # With nothing stored in the months before the new bar, the warm-up comes from the old months alone.
+    old_only = spark.createDataFrame(rows[:-1], schemas.LANDED_BARS)
+    store = incremental.TableStore(spark, new_run_dir(spark, "month-store-far"))
+    incremental.merge_bars(store, old_only, _sentiment(spark), 1, None)
+    incremental.merge_bars(store, late, _sentiment(spark), 2, None)
+    full = build_tables(old_only.unionByName(late), _sentiment(spark))
+    assert _rows(store.tables()["price_data"]) == _rows(full["price_data"])
