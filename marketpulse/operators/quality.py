@@ -338,7 +338,8 @@ def late_bar_impact(bars: DataFrame, as_of: Column | None = None) -> DataFrame:
         newest = bars.select(F.max(F.unix_micros(F.col("landed_at")))).scalar()
         as_of = F.timestamp_micros(newest - F.lit(LATEST_RUN_MICROS))
     later = F.col("landed_at") > as_of
-    affected = broadcast_if_small(bars.where(later).groupBy("symbol").agg(F.min("date").alias("_from")))
+    # One row per symbol with a later bar, materialised once: it is joined three times.
+    affected = broadcast_if_small(bars.where(later).groupBy("symbol").agg(F.min("date").alias("_from")).checkpoint())
     mine = bars.join(affected.select("symbol"), "symbol", "left_semi")
 
     def side(rows: DataFrame, tag: str) -> DataFrame:

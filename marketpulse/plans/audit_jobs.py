@@ -19,7 +19,7 @@ from marketpulse.plans.refresh import (
     load_landing,
     refreshed_tables,
 )
-from marketpulse.session import new_run_dir
+from marketpulse.session import new_run_dir, shared_dir
 
 # Run time of the nightly audit that these jobs evaluate (wall clock, no zone).
 AUDIT_AS_OF = "2027-01-03 12:00:00"
@@ -148,6 +148,7 @@ def late_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def late_bar_impact(spark: SparkSession, root: str) -> DataFrame:
     """Price rows added or changed by the bars of the latest landing day (24 hours), before and after."""
+    shared_dir(spark)
     return quality.late_bar_impact(load_landing(spark, root).bars)
 
 
