@@ -314,13 +314,8 @@ def _write(df: DataFrame, path: str) -> str:
     return path
 
 
-def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when two small tables hold the same multiset of rows."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-
-
 def _changed_dates(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Dates whose sentiment rows differ between two (small) sentiment indexes."""
+    """Dates whose sentiment rows differ between two (small) sentiment indexes; empty when they hold the same rows."""
     return new.exceptAll(old).unionByName(old.exceptAll(new)).select("date").distinct()
 
 
@@ -403,13 +398,14 @@ def merge_bars(
         prices = replace_months(base.prices, write_months(rows, store.new_folder(version, "prices")))
 
     stored_sentiment = store.sentiment_index(base)
-    same_sentiment = _same_rows(sentiment, stored_sentiment)
+    changed_dates = _changed_dates(sentiment, stored_sentiment).checkpoint()
+    same_sentiment = changed_dates.isEmpty()
     if not price_months and same_sentiment:
         return None
     sentiment_path = base.sentiment if same_sentiment else _write(sentiment, store.new_folder(version, "sentiment_index"))
     combined_months = set(price_months)
     if not same_sentiment:
-        combined_months |= months_in(_changed_dates(sentiment, stored_sentiment).where(F.col("date").isNotNull()))
+        combined_months |= months_in(changed_dates.where(F.col("date").isNotNull()))
     month_prices = read_parts(spark, prices, lambda m: m in combined_months)
     combined = base.combined
     if month_prices is not None:
