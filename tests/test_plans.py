@@ -7,7 +7,7 @@ import os
 import pytest
 
 from marketpulse.operators import analytics, features
-from marketpulse.plans import refresh_jobs, report_jobs
+from marketpulse.plans import audit_jobs, incremental, refresh_jobs, report_jobs
 from marketpulse.plans.refresh import load_landing
 from tests.conftest import data_dir
 
@@ -57,6 +57,8 @@ def test_sentiment_join_is_broadcast(spark, root):
         report_jobs.correlation_matrix,
         report_jobs.sentiment_summary,
         report_jobs.default_briefing_kpis,
+        report_jobs.asset_scorecard_presets,
+        audit_jobs.late_bar_impact,
     ],
 )
 def test_no_python_udfs_or_cross_joins(spark, root, job):
@@ -69,3 +71,24 @@ def test_per_symbol_windows_are_partitioned(spark, root):
     scoped = report_jobs.scoped_metrics(spark, root)
     plan = plan_of(analytics.asset_scorecard(scoped))
     assert "Exchange hashpartitioning(symbol" in plan
+
+
+def test_preset_scorecards_shuffle_once(spark, root):
+    plan = plan_of(report_jobs.asset_scorecard_presets(spark, root))
+    assert plan.count("Exchange hashpartitioning(symbol") == 1
+
+
+def test_warmup_lookup_limits_rows_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    values = {c: F.lit(1.0) for c in incremental.PRICE_STATE_COLUMNS if c not in ("date", "symbol")}
+    day = F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 100).cast("int"))
+    prices = spark.range(1000).select(
+        day.alias("date"), (F.col("id") % 7).cast("string").alias("symbol"), *[v.alias(k) for k, v in values.items()]
+    )
+    affected = spark.range(3).select(F.col("id").cast("string").alias("symbol"), F.lit("2024-03-01").cast("date").alias("_from"))
+    lines = plan_of(incremental._last_rows(prices, F.broadcast(affected))).splitlines()
+    limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
+    exchange = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(symbol" in line]
+    # The plan prints top-down, so the partial limit below the exchange comes after it.
+    assert limits and exchange and min(exchange) < min(limits)
