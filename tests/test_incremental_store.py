@@ -110,3 +110,19 @@ def test_warmup_reaches_back_past_a_gap(spark):
     incremental.merge_bars(store, late, _sentiment(spark), 2, None)
     full = build_tables(old_only.unionByName(late), _sentiment(spark))
     assert _rows(store.tables()["price_data"]) == _rows(full["price_data"])
+
+
+def test_warmup_across_a_year_boundary(spark):
+    # New bars in January take their warm-up from the December before.
+    rows = [_bar(i + 1, "DDD", d, 40.0 + (i % 3)) for i, d in enumerate(_days(dt.date(2023, 11, 20), 42))]
+    store = incremental.TableStore(spark, new_run_dir(spark, "month-store-year"))
+    first = spark.createDataFrame(rows, schemas.LANDED_BARS)
+    v1 = incremental.merge_bars(store, first, _sentiment(spark), 1, None)
+    assert [m for m, _ in v1.prices] == [202311, 202312]
+    new = [_bar(500, "DDD", dt.date(2024, 1, 2), 41.5), _bar(501, "DDD", dt.date(2024, 1, 3), 42.5)]
+    second = spark.createDataFrame(new, schemas.LANDED_BARS)
+    v2 = incremental.merge_bars(store, second, _sentiment(spark), 2, None)
+    assert dict(v2.prices)[202312] == dict(v1.prices)[202312]
+    full = build_tables(first.unionByName(second), _sentiment(spark))
+    assert _rows(store.tables()["price_data"]) == _rows(full["price_data"])
+    assert _rows(store.tables()["combined_metrics"]) == _rows(full["combined_metrics"])
