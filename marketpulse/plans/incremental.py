@@ -135,7 +135,12 @@ def replace_months(parts: Parts, written: Parts) -> Parts:
 
 def months_in(df: DataFrame) -> set[int]:
     """The distinct months of a frame's dates: a few hundred values at most."""
-    return {r[0] for r in df.select(month_of(F.col("date")).alias("m")).distinct().collect()}
+    return set(month_counts(df))
+
+
+def month_counts(df: DataFrame) -> dict[int, int]:
+    """Rows per month of a frame's dates: a few hundred entries at most."""
+    return {r[0]: r[1] for r in df.groupBy(month_of(F.col("date")).alias("m")).count().collect()}
 
 
 class TableStore:
@@ -356,12 +361,12 @@ def merge_bars(
     candidates = candidates.checkpoint()
     # The new keys are broadcast (after a size check) and the stored keys of the months
     # they fall in are streamed past them: no other month is read, nothing is shuffled.
-    candidate_months = months_in(candidates)
-    stored_bars = read_parts(spark, base.bars, lambda m: m in candidate_months)
+    candidate_counts = month_counts(candidates)
+    stored_bars = read_parts(spark, base.bars, lambda m: m in candidate_counts)
     if stored_bars is None:
-        changed = candidates
+        changed, changed_counts = candidates, candidate_counts
     else:
-        new_keys = broadcast_if_small(candidates.select("symbol", "date"))
+        new_keys = broadcast_if_small(candidates.select("symbol", "date"), rows=sum(candidate_counts.values()))
         stored_seq = stored_bars.select("symbol", "date", F.col("ingest_seq").alias("_stored_seq")).join(
             new_keys, ["symbol", "date"]
         )
@@ -371,13 +376,19 @@ def merge_bars(
             .drop("_stored_seq")
             .checkpoint()
         )
-    if not changed.isEmpty():
-        changed_months = months_in(changed)
-        affected = broadcast_if_small(changed.groupBy("symbol").agg(F.min("date").alias("_from")).checkpoint())
+        changed_counts = month_counts(changed)
+    if changed_counts:
+        changed_months = set(changed_counts)
+        # Both sides below have at most one row per changed bar.
+        n_changed = sum(changed_counts.values())
+        affected = broadcast_if_small(
+            changed.groupBy("symbol").agg(F.min("date").alias("_from")).checkpoint(), rows=n_changed
+        )
         old_bars = read_parts(spark, base.bars, lambda m: m in changed_months)
         rows = changed
         if old_bars is not None:
-            kept = old_bars.join(broadcast_if_small(changed.select("symbol", "date")), ["symbol", "date"], "left_anti")
+            changed_keys = broadcast_if_small(changed.select("symbol", "date"), rows=n_changed)
+            kept = old_bars.join(changed_keys, ["symbol", "date"], "left_anti")
             rows = kept.unionByName(changed)
         bars = replace_months(base.bars, write_months(rows, store.new_folder(version, "bars")))
 
@@ -398,14 +409,13 @@ def merge_bars(
         prices = replace_months(base.prices, write_months(rows, store.new_folder(version, "prices")))
 
     stored_sentiment = store.sentiment_index(base)
-    changed_dates = _changed_dates(sentiment, stored_sentiment).checkpoint()
-    same_sentiment = changed_dates.isEmpty()
+    # Months of the dates whose scores changed (0 stands for a NULL date, which no price row has).
+    sentiment_months = months_in(_changed_dates(sentiment, stored_sentiment))
+    same_sentiment = not sentiment_months
     if not price_months and same_sentiment:
         return None
     sentiment_path = base.sentiment if same_sentiment else _write(sentiment, store.new_folder(version, "sentiment_index"))
-    combined_months = set(price_months)
-    if not same_sentiment:
-        combined_months |= months_in(changed_dates.where(F.col("date").isNotNull()))
+    combined_months = set(price_months) | sentiment_months
     month_prices = read_parts(spark, prices, lambda m: m in combined_months)
     combined = base.combined
     if month_prices is not None:

@@ -38,11 +38,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
     """Hint a broadcast only when the side is proven small by counting it.
 
-    Larger sides are returned as they are, so the join falls back to a
-    shuffled join (which adaptive execution may still convert at runtime).
+    ``rows`` passes an upper bound on the side's rows already known, so no
+    count is run. Larger sides are returned as they are, so the join falls back
+    to a shuffled join (which adaptive execution may still convert at runtime).
     """
-    n = df.count()
+    n = df.count() if rows is None else rows
     return F.broadcast(df) if n <= max_rows else df
