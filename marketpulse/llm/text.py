@@ -12,8 +12,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, *range(9, 14)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[32, *range(9, 14)]] = True
+SIGNS = SPACE.copy()
+SIGNS[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
 _SYMBOL = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _SYMBOL[ord("A") : ord("Z") + 1] = _SYMBOL[ord("a") : ord("z") + 1]
 _BASE = 0x9E3779B97F4A7C15
@@ -66,21 +68,34 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words(column: pa.Array) -> Words:
-    """Hash every word of every text, in pieces of a few megabytes that end between words."""
+def slices(batch: pa.RecordBatch, text: int, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose texts take about ``most_bytes``, one row at least."""
+    _, offsets = utf8(batch.column(text))
+    at = 0
+    while at < len(batch):
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most_bytes, "right")) - 1)
+        yield batch.slice(at, to - at)
+        at = to
+
+
+def words(column: pa.Array, apart: np.ndarray = SPACE) -> Words:
+    """Hash every word of every text, in pieces of a few megabytes that end between words.
+
+    ``apart`` marks the bytes that separate words.
+    """
     raw, offsets = utf8(column)
     found, at = [], 0
     while at < len(raw):
         to, reach = len(raw), _PIECE_BYTES
         while at + reach < len(raw):
-            spaces = np.flatnonzero(_SPACE[raw[at : at + reach]])
+            spaces = np.flatnonzero(apart[raw[at : at + reach]])
             text = offsets[np.searchsorted(offsets, at + reach, "right") - 1]
             to = max(at + spaces[-1] + 1 if len(spaces) else at, text)
             if to > at:
                 break
             to, reach = len(raw), 2 * reach
         piece = raw[at:to]
-        blank = _SPACE[piece]
+        blank = apart[piece]
         cut = np.zeros(len(piece) + 1, bool)
         cut[offsets[np.searchsorted(offsets, at) : np.searchsorted(offsets, to, "right")] - at] = True
         cut[[0, -1]] = True
