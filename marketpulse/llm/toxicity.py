@@ -22,6 +22,7 @@ SAMPLE_DOCUMENTS = 8_000
 GRAM = 5  # letters, a word's ends included
 TABLE = 1 << 20
 CHAIN = 64  # tokens in a sequence
+OTHER_CHAINS = 8  # of the training sequences without toxic tokens, one in so many is used
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _LOWER[SIGNS] = 32
@@ -97,16 +98,31 @@ def marginals(emission: np.ndarray, taken: np.ndarray, moves: np.ndarray) -> tup
     return np.where(taken, odds / (1 + odds), 0), expected
 
 
-def _token_labels(found: Tokens, toxic: np.ndarray) -> np.ndarray:
-    pairs = np.unique(found.text[found.owner] * TABLE + found.feature)
-    rows, features = np.divmod(pairs, TABLE)
-    hit = np.bincount(features, toxic[rows], TABLE)
-    miss = np.bincount(features, ~toxic[rows], TABLE)
-    share = toxic.mean()
-    telling = (hit >= 5) & (hit / max(share, 1e-9) > 50 * (miss + 0.02) / max(1 - share, 1e-9))
+def _telling_features(parts: list[tuple[pa.Array, np.ndarray]]) -> np.ndarray:
+    """Which features are found in toxic documents almost alone."""
+    hit, miss = np.zeros(TABLE), np.zeros(TABLE)
+    for column, toxic in parts:
+        found = tokens(column)
+        rows, features = np.divmod(np.unique(found.text[found.owner] * TABLE + found.feature), TABLE)
+        hit += np.bincount(features, toxic[rows], TABLE)
+        miss += np.bincount(features, ~toxic[rows], TABLE)
+    n_toxic, n = sum(t.sum() for _, t in parts), sum(len(t) for _, t in parts)
+    return (hit >= 5) & (hit / max(n_toxic, 1) > 50 * (miss + 0.02) / max(n - n_toxic, 1))
+
+
+def _training_chains(column: pa.Array, toxic: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All sequences with toxic tokens and a share of the others: tags, taken places, and features by place."""
+    found = tokens(column)
     label = np.zeros(len(found.begin), bool)
     label[found.owner[telling[found.feature]]] = True
-    return label & toxic[found.text]
+    label &= toxic[found.text]
+    grid, taken = _chains(found.text)
+    used = (label[grid] & taken).any(1) | (np.arange(len(grid)) % OTHER_CHAINS == 0)
+    grid, taken = grid[used], taken[used]
+    place = np.full(len(label), -1)
+    place[grid[taken]] = np.flatnonzero(taken)
+    keep = place[found.owner] >= 0
+    return label[grid] & taken, taken, place[found.owner[keep]], found.feature[keep]
 
 
 def _document_features(chance: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
@@ -117,32 +133,26 @@ def _document_features(chance: np.ndarray, text: np.ndarray, n: int) -> np.ndarr
 
 def fit(column: pa.Array, toxic: np.ndarray, steps: int = 40) -> Model:
     """Train on labelled texts by gradient ascent on the likelihood of the token tags."""
-    found = tokens(column)
-    label = _token_labels(found, toxic)
-    grid, taken = _chains(found.text)
-    told = np.flatnonzero((label[grid] & taken).any(1))
-    other = np.setdiff1d(np.arange(len(grid)), told)
-    used = np.concatenate([told, other[:: max(1, len(other) // (2 * len(told) + 1000))]])
-    grid_used, taken_used = grid[used], taken[used]
-    chosen = np.zeros(len(found.begin), bool)
-    chosen[grid_used[taken_used]] = True
-    keep = chosen[found.owner]
-    owner, feature = found.owner[keep], found.feature[keep]
-    tags = label[grid_used] & taken_used
-    inner = taken_used[:, 1:]
-    seen = np.array([[((tags[:, :-1] == a) & (tags[:, 1:] == b) & inner).sum() for b in (0, 1)] for a in (0, 1)])
+    table = pa.RecordBatch.from_arrays([column, pa.array(toxic)], ["text", "toxic"])
+    parts = [(p.column(0), p.column(1).to_numpy(zero_copy_only=False)) for p in slices(table, 0, 1_000_000)]
+    telling = _telling_features(parts)
+    chains = [_training_chains(*part, telling) for part in parts]
+    before = np.cumsum([0, *(c[1].size for c in chains)])
+    tags, taken = (np.concatenate([c[i] for c in chains]) for i in (0, 1))
+    place = np.concatenate([c[2] + n for c, n in zip(chains, before)])
+    feature = np.concatenate([c[3] for c in chains])
+    seen = np.array([[((tags[:, :-1] == a) & (tags[:, 1:] == b) & taken[:, 1:]).sum() for b in (0, 1)] for a in (0, 1)])
     weights, bias, moves = np.zeros(TABLE), -2.0, np.zeros((2, 2))
     scale = [np.full(TABLE, 1e-6), 1e-6, np.full((2, 2), 1e-6)]
     for _ in range(steps):
-        emission = np.bincount(owner, weights[feature], len(found.begin)) + bias
-        chance, expected = marginals(emission[grid_used], taken_used, moves)
-        wrong = np.zeros(len(found.begin))
-        wrong[grid_used[taken_used]] = (tags - chance)[taken_used]
-        slopes = [np.bincount(feature, wrong[owner], TABLE) - 0.01 * weights, wrong.sum(), seen - expected - 0.1 * moves]
+        emission = np.bincount(place, weights[feature], taken.size).reshape(taken.shape) + bias
+        chance, expected = marginals(emission, taken, moves)
+        wrong = np.where(taken, tags - chance, 0)
+        slopes = [np.bincount(feature, wrong.ravel()[place], TABLE) - 0.01 * weights, wrong.sum(), seen - expected - 0.1 * moves]
         scale = [s + g**2 for s, g in zip(scale, slopes)]
         weights, bias, moves = (x + 0.5 * g / np.sqrt(s) for x, g, s in zip((weights, bias, moves), slopes, scale))
     model = Model(weights.astype(np.float32), float(bias), moves, np.zeros(3))
-    x = _document_features(_chances(found, model), found.text, len(column))
+    x = np.concatenate([_document_features(_chances(found, model), found.text, len(t)) for c, t in parts for found in [tokens(c)]])
     score = np.zeros(3)
     for _ in range(25):  # Newton steps
         p = 1 / (1 + np.exp(-x @ score))
