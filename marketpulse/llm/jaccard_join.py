@@ -8,13 +8,15 @@ Distribution. Boxes over such points prune little between unrelated documents of
 length, so they cannot divide the work among machines by themselves. A second, finer
 grouping does: two documents that link differ in at most d shingles, so with more than
 d groups some group holds the very same shingles in both. Documents that agree on a
-group form blocks, and each block is searched with a tree of boxes over its points.
+group and whose points allow a link form blocks, and each block is searched with a tree
+of boxes over its points.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +24,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketpulse.llm.graph import connected_components
-from marketpulse.llm.text import mix, shingle_sets, sums_before
+from marketpulse.llm.text import mix, shingle_sets, slices, sums_before
 from marketpulse.llm.work import stored
 from marketpulse.session import broadcast_if_small
 
 GROUPS = 64
 LEAF = 32
 CELL_SHINGLES = 4_000_000
+MOST_AGREEING = 20_000  # documents on one key whose points are compared before they form blocks
+_BOUNDS = np.array([i * 2**64 // GROUPS for i in range(GROUPS)], np.uint64)
 
 
 def class_of(shingles: np.ndarray) -> int:
@@ -79,16 +83,21 @@ def agreement_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
+def point_of(shingles: np.ndarray) -> np.ndarray:
+    """The number of shingles in each of ``GROUPS`` ranges of the hash space."""
+    return np.diff(np.append(np.searchsorted(shingles, _BOUNDS), len(shingles))).astype(np.int32)
+
+
 def _class_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [(class_of(s) if len(s) else None, len(s)) for s in shingle_sets(batch.column(1), width)]
-        classes, sizes = zip(*sets) if sets else ((), ())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(classes, pa.int64()), pa.array(sizes, pa.int64())], ["id", "class", "n_shingles"])
+    for batch in (part for b in batches for part in slices(b, 1)):
+        sets = [(class_of(s) if len(s) else None, len(s), point_of(s).tobytes()) for s in shingle_sets(batch.column(1), width)]
+        columns = [pa.array(c, t) for c, t in zip(zip(*sets), (pa.int64(), pa.int64(), pa.binary()))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "class", "n_shingles", "point"])
 
 
 def _key_rows(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
-    for batch in batches:
+    for batch in (part for b in batches for part in slices(b, 0)):
         classes, keys, size = [], [], 0
         for shingles in shingle_sets(batch.column(0), width):
             name = class_of(shingles)
@@ -105,8 +114,40 @@ def _key_rows(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> It
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(classes))], ["key", "class"])
 
 
+def _possible_links(names: np.ndarray, points: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs that connect all sets whose points allow a link, directly or by way of others."""
+    size, root = points.sum(1), np.arange(len(names))
+    for i in range(len(names) - 1):
+        j = i + 1 + np.flatnonzero(root[i + 1 :] != root[i])
+        j = j[(100 + percent) * np.minimum(points[j], points[i]).sum(1) >= percent * (size[i] + size[j])]
+        for k in j:
+            if root[k] != root[i]:
+                root[root == root[k]] = root[i]
+                yield names[i], names[k]
+
+
+def _agreeing_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Possible links among the rows (key, class, point) of each key; the rows come in the order of keys."""
+    held = None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            own = batch.column(0).to_numpy(), batch.column(1).to_numpy(), np.frombuffer(b"".join(batch.column(2).to_pylist()), np.int32).reshape(-1, GROUPS)
+            held = own if held is None else tuple(np.concatenate(x) for x in zip(held, own))
+        if held is None or not len(held[0]):
+            continue
+        cuts = np.flatnonzero(np.diff(held[0])) + 1
+        ends = cuts if batch is not None else np.append(cuts, len(held[0]))
+        links, begin = [], 0
+        for end in ends:
+            links.extend(_possible_links(held[1][begin:end], held[2][begin:end], percent))
+            begin = end
+        held = tuple(x[begin:] for x in held)
+        if links:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["a", "b"])
+
+
 def _set_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for b in batches for part in slices(b, 2)):
         found = list(shingle_sets(batch.column(2), width))
         own = np.array([class_of(s) for s in found], np.int64) == batch.column(0).to_numpy()  # an id may repeat
         sets = [s.view(np.int64) for s, keep in zip(found, own) if keep]
@@ -127,8 +168,7 @@ def spanning_links(names: np.ndarray, sets: list[np.ndarray], percent: int, side
     names, sets = names[order], [sets[i] for i in order]
     sides = sides[order] if sides is not None else None
     n = np.array([len(s) for s in sets])
-    groups = (np.arange(GROUPS + 1, dtype=object) * 2**64 // GROUPS)[:-1].astype(np.uint64)
-    points = np.array([np.diff(np.append(np.searchsorted(s, groups), len(s))) for s in sets], np.int32)
+    points = np.array([point_of(s) for s in sets])
     leaf = np.arange(0, len(sets), LEAF)
     boxes = np.maximum.reduceat(points, leaf)
     ends = np.cumsum(n)
@@ -181,12 +221,17 @@ def near_duplicates(
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     classes = stored(
-        rows.mapInArrow(lambda it: _class_rows(it, width), f"id {kind}, class long, n_shingles long"), "classes"
+        rows.mapInArrow(lambda it: _class_rows(it, width), f"id {kind}, class long, n_shingles long, point binary"), "classes"
     )
     keys = rows.select("text").mapInArrow(lambda it: _key_rows(it, width, percent), "key long, class long")
-    least = F.min("class").over(Window.partitionBy("key"))
-    agreeing = keys.select(F.col("class").alias("a"), least.alias("b")).where("a <> b")
-    blocks = stored(connected_components(agreeing), "blocks")
+    on_key = Window.partitionBy("key")
+    spans = F.struct(F.min("class").over(on_key).alias("low"), F.max("class").over(on_key).alias("high"), F.count("*").over(on_key).alias("n"))
+    agreeing = stored(keys.withColumn("on_key", spans).where("on_key.low < on_key.high"), "agreeing")
+    many = agreeing.where(F.col("on_key.n") > MOST_AGREEING).select(F.col("class").alias("a"), F.col("on_key.low").alias("b"))
+    points = classes.groupBy("class").agg(F.first("point").alias("point"))
+    few = agreeing.where(F.col("on_key.n") <= MOST_AGREEING).join(points, "class").select("key", "class", "point")
+    few = few.repartition("key").sortWithinPartitions("key").mapInArrow(lambda it: _agreeing_rows(it, percent), "a long, b long")
+    blocks = stored(connected_components(few.union(many)), "blocks")
 
     chosen = classes.join(blocks, F.col("class") == F.col("node")).groupBy("class").agg(
         F.min("id").alias("id"), F.first("root").alias("block"), F.first("n_shingles").alias("n")

@@ -50,6 +50,7 @@ def test_components_equal_brute_force(spark, width, percent):
 
 def test_large_blocks_are_split(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "CELL_SHINGLES", 3000)
+    monkeypatch.setattr(jaccard_join, "MOST_AGREEING", 20)
     rng = random.Random(5)
     base = [f"w{i}" for i in range(100)]
     rows = [(i, " ".join(edited(rng, base, 0.015))) for i in range(120)]
