@@ -155,7 +155,7 @@ def _set_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         ends = np.cumsum([0, *map(len, sets)])
         values = pa.array(np.concatenate(sets) if sets else np.zeros(0, np.int64))
         lists = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), values).cast(pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["class", "block", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists, batch.column(3), batch.column(4)], ["class", "block", "shingles", "parts", "part"])
 
 
 def spanning_links(names: np.ndarray, sets: list[np.ndarray], percent: int, sides: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -238,14 +238,17 @@ def near_duplicates(
     )
     chosen = stored(chosen.where("id is not null"), "chosen")
     parts = chosen.groupBy("block").agg(F.ceil(2 * F.sum("n") / CELL_SHINGLES).cast("int").alias("parts"))
-    sets = rows.join(broadcast_if_small(chosen), "id").select("class", "block", "text").mapInArrow(
-        lambda it: _set_rows(it, width), "class long, block long, shingles array<long>"
-    )
     part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
+    placed = stored(chosen.join(parts, "block").select("id", "class", "block", "parts", part.alias("part")), "placed")
+    sets = rows.join(broadcast_if_small(placed), "id").select("class", "block", "text", "parts", "part").mapInArrow(
+        lambda it: _set_rows(it, width), "class long, block long, shingles array<long>, parts int, part int"
+    )
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    cells = sets.join(parts, "block").select("*", part.alias("part")).select("*", other).select(
+    cells = sets.select("*", other).select(
         "block", "class", "shingles", "part", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")
     )
+    # The cells of a block must not stay in one task, where a join on the block would leave them.
+    cells = cells.repartition("block", "one", "two")
     links = cells.groupBy("block", "one", "two").applyInArrow(lambda cell: _cell_links(cell, percent), "a long, b long")
 
     roots = stored(connected_components(links), "roots")
