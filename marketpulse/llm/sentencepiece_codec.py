@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,8 @@ def chunks(text: str | None) -> list[str]:
     return _CHUNK.findall(" " + text.replace("▁", " ")) if text else []
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], model: str, at: int) -> Iterator[pa.RecordBatch]:
+@lru_cache(maxsize=1)  # the tasks of a worker process share its table
+def _table(model: str) -> ChunkTable:
     processor = _load(model)
     lead = len(processor.encode("a"))
 
@@ -48,7 +50,11 @@ def _encoded(batches: Iterator[pa.RecordBatch], model: str, at: int) -> Iterator
         for ids in processor.encode(["a" + chunk for chunk in new], num_threads=1):
             yield np.array(ids[lead:], np.int32).tobytes()
 
-    table = ChunkTable(encode)
+    return ChunkTable(encode)
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], model: str, at: int) -> Iterator[pa.RecordBatch]:
+    table = _table(model)
     for batch in batches:
         for part in slices(batch, at):
             ids = table.join([chunks(t) for t in part.column(at).to_pylist()])

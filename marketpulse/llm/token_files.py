@@ -13,6 +13,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,7 @@ def _word_encoder(spec: dict) -> Callable[[list[str]], Iterator[bytes]]:
     return encode
 
 
+@lru_cache(maxsize=1)  # the tasks of a worker process share its table
 def text_encoder(path: str) -> Callable[[list[str | None]], list[bytes]]:
     """A function from texts to packed 32-bit ids, as the tokenizer file gives them without special tokens."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
