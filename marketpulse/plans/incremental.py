@@ -36,16 +36,13 @@ from pyspark.sql import types as T
 from marketpulse import schemas
 from marketpulse.functions.numeric import change_ratio
 from marketpulse.operators.features import VOLATILITY_ROWS, combined_metrics, dedup_bars
+from marketpulse.plans.refresh import EmptyRefreshError
 from marketpulse.session import broadcast_if_small, shared_dir
 from marketpulse.sources.landing import DEFAULT_START_DATE, landed_bars
 
 # The folder key of a stored month: yyyymm of the row's date.
 MONTH = "_month"
 
-# Symbols whose warm-up rows lie before the months a merge reads are looked up by
-# a pushed-down IN filter up to this many symbols, else by a semi join.
-PUSHED_SYMBOLS_MAX = 1000
-
 # A stored table: (yyyymm, folder) for each month that holds rows, in month order.
 Parts = tuple[tuple[int, str], ...]
 
@@ -286,16 +283,11 @@ def _warmup(spark: SparkSession, prices: Parts, affected: DataFrame, first_month
         return near
     full = near.groupBy("symbol").count().where(F.col("count") == VOLATILITY_ROWS).select("symbol")
     short = affected.join(F.broadcast(full), "symbol", "left_anti").checkpoint()
-    n_short = short.count()
-    if n_short == 0:
+    if short.isEmpty():
         return near
-    if n_short <= PUSHED_SYMBOLS_MAX:
-        symbols = [r.symbol for r in short.select("symbol").collect()]
-        history = older.where(F.col("symbol").isin(symbols)).unionByName(near_rows.where(F.col("symbol").isin(symbols)))
-    else:
-        history = older.unionByName(near_rows)
-    far = _last_rows(history, broadcast_if_small(short))
-    return near.join(F.broadcast(short.select("symbol")), "symbol", "left_anti").unionByName(far)
+    short = broadcast_if_small(short)
+    far = _last_rows(older.unionByName(near_rows), short)
+    return near.join(short.select("symbol"), "symbol", "left_anti").unionByName(far)
 
 
 def _suffix_features(warmup: DataFrame, suffix_bars: DataFrame) -> DataFrame:
@@ -341,6 +333,8 @@ def merge_bars(
     base = store.current(before=version)
     candidates = dedup_bars(new_bars).select(*BAR_STATE_COLUMNS)
     sentiment = sentiment.checkpoint()
+    if sentiment.isEmpty():
+        raise EmptyRefreshError("the sentiment feed has no rows; the stored tables stay as they are")
 
     if base is None:
         if candidates.isEmpty():
@@ -441,20 +435,25 @@ def incremental_refresh(
 ) -> dict[str, DataFrame]:
     """One incremental run: merge the bars landed since the last run and return the current tables.
 
-    ``bars`` is every landed bar visible now (declared schema applied); only
-    those landed after the stored watermark are read. A run with nothing new
-    leaves the store unchanged.
+    ``bars`` is every landed bar visible now (declared schema applied); read are those
+    landed after the stored watermark and the whole history of configured symbols that
+    the store does not hold yet. A run with nothing new leaves the store unchanged, and
+    an empty sentiment feed stops the run before it writes.
     """
     store = TableStore(spark, store_root)
     base = store.current()
-    fresh = bars if base is None or base.watermark_micros is None else bars.where(
-        F.unix_micros(F.col("landed_at")) > F.lit(base.watermark_micros)
-    )
+    fresh = bars
+    if base is not None and base.watermark_micros is not None:
+        seen = F.timestamp_micros(F.lit(base.watermark_micros))
+        fresh = bars.where(F.col("landed_at") > seen)
+        held = store.tables()["price_data"].select("symbol").distinct()
+        added = watchlist.select("symbol").distinct().join(held, "symbol", "left_anti")
+        history = bars.where(F.col("landed_at") <= seen).join(broadcast_if_small(added), "symbol", "left_semi")
+        late = fresh.unionByName(history.select(*fresh.columns))
+    else:
+        late = fresh
     latest = fresh.agg(F.max(F.unix_micros(F.col("landed_at")))).first()[0]
-    if latest is not None:
-        merge_bars(store, landed_bars(fresh, watchlist, start_date), sentiment, (base.version + 1) if base else 1, latest)
-    elif base is None:
+    if latest is None and base is None:
         raise LookupError("no bar has landed yet; nothing to refresh")
-    else:
-        merge_bars(store, fresh.limit(0), sentiment, base.version + 1, None)
+    merge_bars(store, landed_bars(late, watchlist, start_date), sentiment, (base.version + 1) if base else 1, latest)
     return store.tables()

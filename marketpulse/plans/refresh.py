@@ -134,23 +134,19 @@ def _report(result: RefreshResult) -> None:
 def refresh_from_landing(spark: SparkSession, root: str, out_root: str) -> RefreshResult:
     """Run the full refresh of the landed tables under ``root`` into ``out_root``."""
     landing = load_landing(spark, root)
-    result = refresh_tables(spark, landing.bars, landing.sentiment, out_root)
-    signature = landing_signature(spark, root)
-    if signature is not None:
-        _REFRESHED[signature] = out_root
-    return result
+    return refresh_tables(spark, landing.bars, landing.sentiment, out_root)
 
 
 LANDED_INPUTS = ("price_bars", "watchlist", "sentiment_pages")
 
-# Folders of completed refreshes in this process, by the signature of their landed inputs.
+# Folders that refreshed_tables made and filled in this process, by the signature of their landed inputs.
 _REFRESHED: dict[tuple, str] = {}
 
 
 def landing_signature(spark: SparkSession, root: str) -> tuple | None:
-    """Identity of the landed inputs: path, total size, file count and modification time of each.
+    """Identity of the landed inputs: path, size and modification time of every file.
 
-    One file-system summary call per input; None when the file system cannot say.
+    None when the file system cannot say.
     """
     try:
         jvm = spark.sparkContext._jvm
@@ -159,9 +155,10 @@ def landing_signature(spark: SparkSession, root: str) -> tuple | None:
         for name in LANDED_INPUTS:
             path = jvm.org.apache.hadoop.fs.Path(landing_path(root, name))
             fs = path.getFileSystem(conf)
-            summary = fs.getContentSummary(path)
-            status = fs.getFileStatus(path)
-            parts.append((str(path), summary.getLength(), summary.getFileCount(), status.getModificationTime()))
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                status = files.next()
+                parts.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
         return tuple(parts)
     except Exception:
         return None
@@ -180,11 +177,17 @@ def refreshed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The stored tables of the refresh of the landed inputs under ``root``.
 
     Reports and audits read what the refresh stored, as they do after the
-    nightly run: a refresh of the same landed files already completed in this
-    application is reused; otherwise the refresh runs first.
+    nightly run: a refresh of the same landed files that this function ran before
+    in this application is reused; otherwise the refresh runs first, into a folder
+    of its own. Landed inputs without any bar or score give empty tables.
     """
     signature = landing_signature(spark, root)
     out_root = _REFRESHED.get(signature) if signature is not None else None
     if out_root is None or not _complete(spark, out_root):
-        out_root = refresh_from_landing(spark, root, new_run_dir(spark, "refresh")).root
+        try:
+            out_root = refresh_from_landing(spark, root, new_run_dir(spark, "refresh")).root
+        except EmptyRefreshError:
+            return {name: spark.createDataFrame([], df.schema) for name, df in landing_tables(spark, root).items()}
+        if signature is not None:
+            _REFRESHED[signature] = out_root
     return {name: read_table(spark, out_root, name) for name in (PRICE_DATA, SENTIMENT_INDEX, COMBINED_METRICS)}

@@ -18,8 +18,8 @@ class SentimentFeedError(RuntimeError):
 
 
 def _integer_text(c):
-    """Trimmed text of a JSON string or number, checked to be a plain integer."""
-    text = F.trim(c)
+    """Text of a JSON string or number without white space around it, checked to be a plain integer."""
+    text = F.regexp_replace(c, r"^\s+|\s+$", "")
     return text, text.rlike(_INTEGER)
 
 
@@ -28,17 +28,20 @@ def parse_sentiment_feed(pages: DataFrame, column: str = "body") -> DataFrame:
 
     ``date`` is the UTC calendar day of the entry's epoch-seconds timestamp,
     ``fear_greed`` its value as an integer; both may arrive as JSON strings
-    (padded with spaces or not) or numbers. Repeated entries and days with two
+    (padded with white space or not) or numbers. Repeated entries and days with two
     scores are all kept. A page that is not valid JSON or lacks the data array,
-    or an entry whose value or timestamp is not an integer, fails the whole job:
+    or has text behind it, or an entry whose value or timestamp is not an integer, fails the whole job:
     the check is a filter, so column pruning can never skip it.
     """
-    parsed = pages.select(F.from_json(F.col(column), PAGE_SCHEMA, {"mode": "FAILFAST"}).alias("page"))
+    # Read as the only element of an array, since text behind a single document would go unnoticed.
+    framed = F.concat(F.lit("["), F.col(column), F.lit("]"))
+    parsed = pages.select(F.from_json(framed, f"ARRAY<{PAGE_SCHEMA}>", {"mode": "FAILFAST"}).alias("pages"))
+    one = F.when(F.size("pages") == 1, F.col("pages")[0]["data"])
     checked = parsed.where(
-        F.when(F.col("page.data").isNotNull(), F.lit(True)).otherwise(
-            F.raise_error(F.lit("sentiment page has no data array"))
+        F.when(one.isNotNull(), F.lit(True)).otherwise(
+            F.raise_error(F.lit("sentiment page is not one document with a data array"))
         )
-    )
+    ).select(F.col("pages")[0].alias("page"))
     entries = checked.select(F.explode("page.data").alias("e"))
     value, value_ok = _integer_text(F.col("e.value"))
     stamp, stamp_ok = _integer_text(F.col("e.timestamp"))

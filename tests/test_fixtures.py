@@ -265,7 +265,7 @@ def test_feed_sentiment_payload(spark, zone):
 
 def test_feed_padded_values_and_repeats(spark):
     pages = spark.createDataFrame(
-        [('{"data": [{"value": " 42 ", "timestamp": "1704067200"}, {"value": "42", "timestamp": "1704067200"}]}',)],
+        [('{"data": [{"value": " 42 \\n", "timestamp": "\\t1704067200"}, {"value": "42", "timestamp": "1704067200"}]}\n',)],
         "body STRING",
     )
     assert sorted(r.fear_greed for r in parse_sentiment_feed(pages).collect()) == [42, 42]
@@ -281,6 +281,10 @@ def test_feed_padded_values_and_repeats(spark):
         '{"data": [{"value": null, "timestamp": "1704067200"}]}',
         '{"data": [{"value": "40", "timestamp": "1704067200"}',
         '{"meta": {}}',
+        FEED_PAGE + " oops",
+        FEED_PAGE + FEED_PAGE,
+        FEED_PAGE + "," + FEED_PAGE,
+        "",
     ],
 )
 def test_feed_unreadable_feed_fails(spark, body):

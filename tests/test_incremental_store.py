@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from marketpulse import schemas
-from marketpulse.plans import incremental
+from marketpulse.plans import incremental, refresh
 from marketpulse.plans.refresh import build_tables
 from marketpulse.session import new_run_dir
 
@@ -126,3 +128,46 @@ def test_warmup_across_a_year_boundary(spark):
     full = build_tables(first.unionByName(second), _sentiment(spark))
     assert _rows(store.tables()["price_data"]) == _rows(full["price_data"])
     assert _rows(store.tables()["combined_metrics"]) == _rows(full["combined_metrics"])
+
+
+def test_added_symbol_brings_its_history_and_an_empty_feed_changes_nothing(spark):
+    root = new_run_dir(spark, "watchlist-store")
+    bars = spark.createDataFrame(_first_batch(), schemas.LANDED_BARS)
+    configured = lambda *names: spark.createDataFrame([(n, None, None) for n in names], schemas.WATCHLIST)
+    feed = _sentiment(spark)
+    incremental.incremental_refresh(spark, bars, configured("AAA"), feed, root)
+    tables = incremental.incremental_refresh(spark, bars, configured("AAA", "BBB"), feed, root)
+    expected = build_tables(bars, feed)["combined_metrics"]
+    assert _rows(tables["combined_metrics"].select(*expected.columns)) == _rows(expected)
+    with pytest.raises(refresh.EmptyRefreshError):
+        incremental.incremental_refresh(spark, bars, configured("AAA", "BBB"), feed.limit(0), root)
+    kept = incremental.TableStore(spark, root).tables()["combined_metrics"]
+    assert _rows(kept.select(*expected.columns)) == _rows(expected)
+
+
+def _land(spark, root, rows):
+    # Made-up landing folder; the feed page holds one score.
+    page = '{"data": [{"value": "40", "timestamp": "1705708800"}]}'
+    tables = {
+        "price_bars": spark.createDataFrame(rows, schemas.LANDED_BARS),
+        "watchlist": spark.createDataFrame([("AAA", None, 1), ("BBB", None, None)], schemas.WATCHLIST),
+        "sentiment_pages": spark.createDataFrame([(1, LANDED, page)], schemas.SENTIMENT_PAGES),
+    }
+    for name, df in tables.items():
+        df.coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+
+
+def test_reports_read_the_tables_of_their_own_landing(spark, tmp_path):
+    one, two, out = (f"{tmp_path}/{n}" for n in ("one", "two", "out"))
+    _land(spark, one, _first_batch()[:10])
+    _land(spark, two, _first_batch()[:30])
+    refresh.refresh_from_landing(spark, one, out)
+    refresh.refresh_from_landing(spark, two, out)
+    assert refresh.refreshed_tables(spark, one)["price_data"].count() == 10
+    _land(spark, one, _first_batch()[1:11])
+    first = refresh.refreshed_tables(spark, one)["price_data"].agg({"date": "min"}).first()[0]
+    assert first == dt.date(2024, 1, 21)
+    _land(spark, one, [])
+    assert {n: t.count() for n, t in refresh.refreshed_tables(spark, one).items()} == dict.fromkeys(
+        ("price_data", "sentiment_index", "combined_metrics"), 0
+    )
