@@ -29,6 +29,7 @@ from marketpulse.llm.work import stored
 from marketpulse.session import broadcast_if_small
 
 GROUPS = 64
+RANGE_SHINGLES = 16
 LEAF = 32
 CELL_SHINGLES = 4_000_000
 MOST_AGREEING = 20_000  # documents on one key whose points are compared before they form blocks
@@ -88,9 +89,25 @@ def point_of(shingles: np.ndarray) -> np.ndarray:
     return np.diff(np.append(np.searchsorted(shingles, _BOUNDS), len(shingles))).astype(np.int32)
 
 
+def fine_point(shingles: np.ndarray) -> bytes:
+    """Counts as in ``point_of``, over so many ranges that each holds about ``RANGE_SHINGLES`` at most.
+
+    Counts of unrelated texts differ enough for the bound to tell them apart only while
+    they are small. Hashes are uniform, so a count does not come near the 255 of a byte.
+    """
+    bits = max(GROUPS.bit_length() - 1, (len(shingles) // RANGE_SHINGLES).bit_length())
+    return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint8).tobytes()
+
+
+def _comparable(points: np.ndarray) -> np.ndarray:
+    """Fine points as rows of one matrix, over the ranges of the coarsest."""
+    ranges = min(map(len, points))
+    return np.array([np.frombuffer(p, np.uint8).reshape(ranges, -1).sum(1) for p in points], np.int32)
+
+
 def _class_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in (part for b in batches for part in slices(b, 1)):
-        sets = [(class_of(s) if len(s) else None, len(s), point_of(s).tobytes()) for s in shingle_sets(batch.column(1), width)]
+        sets = [(class_of(s) if len(s) else None, len(s), fine_point(s)) for s in shingle_sets(batch.column(1), width)]
         columns = [pa.array(c, t) for c, t in zip(zip(*sets), (pa.int64(), pa.int64(), pa.binary()))]
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "class", "n_shingles", "point"])
 
@@ -131,7 +148,7 @@ def _agreeing_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
     held = None
     for batch in chain(batches, [None]):
         if batch is not None:
-            own = batch.column(0).to_numpy(), batch.column(1).to_numpy(), np.frombuffer(b"".join(batch.column(2).to_pylist()), np.int32).reshape(-1, GROUPS)
+            own = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
             held = own if held is None else tuple(np.concatenate(x) for x in zip(held, own))
         if held is None or not len(held[0]):
             continue
@@ -139,7 +156,7 @@ def _agreeing_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
         ends = cuts if batch is not None else np.append(cuts, len(held[0]))
         links, begin = [], 0
         for end in ends:
-            links.extend(_possible_links(held[1][begin:end], held[2][begin:end], percent))
+            links.extend(_possible_links(held[1][begin:end], _comparable(held[2][begin:end]), percent))
             begin = end
         held = tuple(x[begin:] for x in held)
         if links:
