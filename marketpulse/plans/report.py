@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketpulse.operators import analytics, quality
 from marketpulse.operators.scope import (
@@ -21,6 +23,7 @@ from marketpulse.operators.scope import (
     scoped_metrics,
     scoped_sentiment,
 )
+from marketpulse.session import shared_dir
 from marketpulse.sources.tables import read_table, write_tables
 
 
@@ -90,6 +93,36 @@ def artifacts_of_scope(
     return out
 
 
+def _numbers(name: str, df: DataFrame, item: Column) -> DataFrame:
+    """Each numeric column of each row as (artifact, item, metric, value)."""
+    metrics = [f.name for f in df.schema if isinstance(f.dataType, T.NumericType)]
+    wide = df.select(F.lit(name).alias("artifact"), item.cast("string").alias("item"), *[F.col(m).cast("double").alias(m) for m in metrics])
+    return wide.unpivot(["artifact", "item"], metrics, "metric", "value")
+
+
+def report_values(combined: DataFrame, sentiment: DataFrame, selection: Selection) -> DataFrame:
+    """Every figure of the report for one selection in one long table: (artifact, item, metric, value).
+
+    The item is the KPI, symbol, day or pair of metrics that the figure describes. A
+    selection without rows has no figures. The scope is checkpointed, so it is read once.
+    """
+    shared_dir(combined.sparkSession)
+    scoped = scoped_metrics(combined, selection.symbols, selection.lookback_days).checkpoint()
+    sent = scoped_sentiment(sentiment, selection.lookback_days).checkpoint()
+    day, symbol = F.col("date"), F.col("symbol")
+    values = _numbers("portfolio_kpis", analytics.portfolio_kpis(scoped, sent, selection.performance_days), F.col("kpi"))
+    for name, df, item in (
+        ("asset_scorecard", analytics.asset_scorecard(scoped, selection.performance_days), symbol),
+        ("latest_snapshot", analytics.latest_snapshot(scoped), symbol),
+        ("daily_health", analytics.daily_health(scoped), day),
+        ("daily_volume", analytics.daily_volume(scoped), day),
+        ("daily_volatility", analytics.daily_volatility(scoped), day),
+        ("correlation_matrix", analytics.correlation_matrix(scoped), F.concat_ws("/", "metric_x", "metric_y")),
+    ):
+        values = values.unionByName(_numbers(name, df, item))
+    return values.where(scoped.select(F.count(F.lit(1))).scalar() > 0)
+
+
 def refresh_report(
     spark: SparkSession,
     combined: DataFrame,

@@ -19,7 +19,7 @@ from marketpulse.operators.scope import (
     symbol_universe as universe,
 )
 from marketpulse.plans.refresh import COMBINED_METRICS, SENTIMENT_INDEX, load_audit_trail, load_landing, refreshed_tables
-from marketpulse.plans.report import Selection, refresh_report
+from marketpulse.plans.report import Selection, refresh_report, report_values
 from marketpulse.session import new_run_dir, shared_dir
 
 
@@ -167,6 +167,16 @@ def regime_stats(spark: SparkSession, root: str) -> DataFrame:
     return analytics.regime_stats(_combined(spark, root))
 
 
+def selection_report(
+    spark: SparkSession, root: str, selection: Selection = Selection(["KQRV-USD", "MXLT-USD"], 180, 7)
+) -> DataFrame:
+    """Every figure of the report for a selection; all its artifacts are stored as well."""
+    tables = refreshed_tables(spark, root)
+    combined, sentiment = tables[COMBINED_METRICS], tables[SENTIMENT_INDEX]
+    refresh_report(spark, combined, sentiment, load_audit_trail(spark, root), selection, new_run_dir(spark, "report"))
+    return report_values(combined, sentiment, selection)
+
+
 def reporting_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Recompute and store every report artifact for the default controls; (artifact, rows)."""
     tables = refreshed_tables(spark, root)

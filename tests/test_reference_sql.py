@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from marketpulse.plans import audit_jobs, audit_sql, refresh_jobs, refresh_sql, report_jobs, report_sql
+from marketpulse.plans import audit_jobs, audit_sql, refresh_jobs, refresh_sql, report_jobs, report_sql, risk_jobs, risk_sql
 from tests.compare import assert_same
 from tests.conftest import data_dir, duck_over
 
@@ -70,6 +70,8 @@ CASES = {
     "sentiment_summary": (report_jobs.sentiment_summary, report_sql.SENTIMENT_SUMMARY),
     "sentiment_timeline": (report_jobs.sentiment_timeline, report_sql.SENTIMENT_TIMELINE),
     "compact_numbers": (report_jobs.compact_numbers, report_sql.COMPACT_NUMBERS),
+    "volatility_alerts": (risk_jobs.volatility_alerts, risk_sql.VOLATILITY_ALERTS),
+    "portfolio_what_if": (risk_jobs.portfolio_what_if, risk_sql.PORTFOLIO_WHAT_IF),
     "regime_stats": (report_jobs.regime_stats, report_sql.REGIME_STATS),
 }
 
