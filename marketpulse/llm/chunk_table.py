@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 
+GROUP = 10_000  # chunks encoded at a time; the libraries' own results take far more memory than the ids
+
+
 class ChunkTable:
     """Encodes each distinct chunk once and joins the ids of a text's chunks by position.
 
@@ -20,7 +23,8 @@ class ChunkTable:
         if self._chars > self._most:
             self._ids, self._chars = {}, 0
         new = list(set().union(*texts).difference(self._ids))
-        if new:
-            self._ids.update(zip(new, self._encode(new), strict=True))
-            self._chars += sum(map(len, new))
+        for at in range(0, len(new), GROUP):
+            group = new[at : at + GROUP]
+            self._ids.update(zip(group, self._encode(group), strict=True))
+            self._chars += sum(map(len, group))
         return [b"".join(map(self._ids.__getitem__, chunks)) for chunks in texts]

@@ -20,7 +20,7 @@ _SYMBOL = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _SYMBOL[ord("A") : ord("Z") + 1] = _SYMBOL[ord("a") : ord("z") + 1]
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
-_PIECE_BYTES = 1 << 21
+_PIECE_BYTES = 1 << 19
 
 
 class Words(NamedTuple):
@@ -68,7 +68,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, text: int, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: int, most_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Parts of a batch whose texts take about ``most_bytes``, one row at least."""
     _, offsets = utf8(batch.column(text))
     at = 0
@@ -79,7 +79,7 @@ def slices(batch: pa.RecordBatch, text: int, most_bytes: int = 4_000_000) -> Ite
 
 
 def words(column: pa.Array, apart: np.ndarray = SPACE) -> Words:
-    """Hash every word of every text, in pieces of a few megabytes that end between words.
+    """Hash every word of every text, in pieces of half a megabyte that end between words.
 
     ``apart`` marks the bytes that separate words.
     """
