@@ -2,7 +2,9 @@
 
 Tokens are tagged toxic or not from the letter sequences in them. Labels are given for
 documents only, so the training tokens are labelled first: a token of a toxic document is
-toxic if it holds a letter sequence that is found in toxic documents almost alone.
+toxic if it holds a letter sequence that is far likelier in toxic documents, be it once or
+repeatedly. Some stems stand in clean documents too, but rarely twice, so the score of a
+document depends on how many tokens are tagged and how surely.
 """
 
 from __future__ import annotations
@@ -19,9 +21,12 @@ from marketpulse.llm.text import SIGNS, mix, slices, utf8, words
 from marketpulse.session import broadcast_if_small
 
 SAMPLE_DOCUMENTS = 8_000
-GRAM = 5  # letters, a word's ends included
-TABLE = 1 << 20
+GRAMS = (5, 6, 7, 8)  # bytes of a letter sequence, a word's ends included
+TABLE = 1 << 21
 CHAIN = 64  # tokens in a sequence
+EVIDENCE = 40  # doubled log likelihood ratio of a telling feature; chance passes it less than once in a billion features
+LIFT = 15  # times likelier in toxic documents than in others, for a telling feature
+MOST_ODDS = 8  # log odds of a token beyond which it weighs no more
 OTHER_CHAINS = 8  # of the training sequences without toxic tokens, one in so many is used
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -42,28 +47,32 @@ class Model(NamedTuple):
     weights: np.ndarray  # of the features, for the toxic tag
     bias: float
     moves: np.ndarray  # log weights of tag to tag
-    score: np.ndarray  # from (1, largest marginal, log of the number of toxic tokens) to the document's log odds
+    score: np.ndarray  # from (1, log of the toxic tokens' summed log odds, log of their number) to the document's log odds
 
 
 def tokens(column: pa.Array) -> Tokens:
     raw, _ = utf8(column)
     found = words(column, SIGNS)
-    padded = np.full(len(raw) + GRAM + 1, 32, np.uint8)
+    padded = np.full(len(raw) + max(GRAMS) + 1, 32, np.uint8)
     padded[1 : len(raw) + 1] = _LOWER[raw]
-    count = np.maximum(found.end - found.begin + 3 - GRAM, 0)
-    owner = np.repeat(np.arange(len(count)), count)
-    at = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    place, last = found.begin[owner] + at, count[owner] - 1
-    code = np.zeros(len(owner), np.uint64)
-    for k in range(GRAM):
-        letter = padded[place + k]
-        if k == 0:
-            letter = np.where(at == 0, 32, letter)  # the neighbour may be another text
-        if k == GRAM - 1:
-            letter = np.where(at == last, 32, letter)
-        code = (code << np.uint64(8)) | letter
+    owners, features = [], []
+    for size in GRAMS:
+        count = np.maximum(found.end - found.begin + 3 - size, 0)
+        owner = np.repeat(np.arange(len(count)), count)
+        at = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+        place, last = found.begin[owner] + at, count[owner] - 1
+        code = np.zeros(len(owner), np.uint64)
+        for k in range(size):
+            letter = padded[place + k]
+            if k == 0:
+                letter = np.where(at == 0, 32, letter)  # the neighbour may be another text
+            if k == size - 1:
+                letter = np.where(at == last, 32, letter)
+            code = (code << np.uint64(8)) | letter
+        owners.append(owner)
+        features.append((mix(code) % np.uint64(TABLE)).astype(np.int64))
     text = np.repeat(np.arange(len(column)), np.diff(found.row))
-    return Tokens(found.begin, found.end, text, owner, (mix(code) % np.uint64(TABLE)).astype(np.int64))
+    return Tokens(found.begin, found.end, text, np.concatenate(owners), np.concatenate(features))
 
 
 def _chains(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,20 +107,37 @@ def marginals(emission: np.ndarray, taken: np.ndarray, moves: np.ndarray) -> tup
     return np.where(taken, odds / (1 + odds), 0), expected
 
 
+def _evidence(hit: np.ndarray, miss: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """How surely features of ``hit`` toxic and ``miss`` clean documents are likelier in toxic ones.
+
+    The doubled log likelihood ratio of two rates against one, or 0 below ``LIFT``.
+    """
+    rate = np.clip((hit + miss) / (n_toxic + n_clean), 1e-12, 1 - 1e-12)
+    part = lambda k, size, share: k * np.log(np.maximum(k, 1) / size / share)
+    ratio = part(hit, n_toxic, rate) + part(miss, n_clean, rate) + part(n_toxic - hit, n_toxic, 1 - rate) + part(n_clean - miss, n_clean, 1 - rate)
+    return np.where(hit * n_clean > LIFT * miss * n_toxic, 2 * ratio, 0)
+
+
 def _telling_features(parts: list[tuple[pa.Array, np.ndarray]]) -> np.ndarray:
-    """Which features are found in toxic documents almost alone."""
-    hit, miss = np.zeros(TABLE), np.zeros(TABLE)
+    """Which features are far likelier to be found in toxic documents, or to be found there twice."""
+    once, twice = np.zeros((2, TABLE)), np.zeros((2, TABLE))  # clean and toxic documents
     for column, toxic in parts:
         found = tokens(column)
-        rows, features = np.divmod(np.unique(found.text[found.owner] * TABLE + found.feature), TABLE)
-        hit += np.bincount(features, toxic[rows], TABLE)
-        miss += np.bincount(features, ~toxic[rows], TABLE)
-    n_toxic, n = sum(t.sum() for _, t in parts), sum(len(t) for _, t in parts)
-    return (hit >= 5) & (hit / max(n_toxic, 1) > 50 * (miss + 0.02) / max(n - n_toxic, 1))
+        pairs, times = np.unique(found.text[found.owner] * TABLE + found.feature, return_counts=True)
+        rows, features = np.divmod(pairs, TABLE)
+        for kind in (0, 1):
+            own = toxic[rows] == kind
+            once[kind] += np.bincount(features[own], minlength=TABLE)
+            twice[kind] += np.bincount(features[own & (times > 1)], minlength=TABLE)
+    n_toxic = int(sum(t.sum() for _, t in parts))
+    n_clean = sum(len(t) for _, t in parts) - n_toxic
+    if not n_toxic or not n_clean:
+        return np.zeros(TABLE, bool)
+    return np.maximum(*(_evidence(toxic, clean, n_toxic, n_clean) for clean, toxic in (once, twice))) > EVIDENCE
 
 
 def _training_chains(column: pa.Array, toxic: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, ...]:
-    """All sequences with toxic tokens and a share of the others: tags, taken places, and features by place."""
+    """All sequences with toxic tokens and a share of the others: tags, taken places, and telling features by place."""
     found = tokens(column)
     label = np.zeros(len(found.begin), bool)
     label[found.owner[telling[found.feature]]] = True
@@ -121,14 +147,15 @@ def _training_chains(column: pa.Array, toxic: np.ndarray, telling: np.ndarray) -
     grid, taken = grid[used], taken[used]
     place = np.full(len(label), -1)
     place[grid[taken]] = np.flatnonzero(taken)
-    keep = place[found.owner] >= 0
+    keep = telling[found.feature] & (place[found.owner] >= 0)
     return label[grid] & taken, taken, place[found.owner[keep]], found.feature[keep]
 
 
 def _document_features(chance: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
-    most = np.zeros(n)
-    np.maximum.at(most, text, chance)
-    return np.stack([np.ones(n), most, np.log1p(np.bincount(text, chance >= 0.5, n))], axis=1)
+    toxic = chance >= 0.5
+    odds = np.log(chance[toxic] / np.maximum(1 - chance[toxic], 1e-12))
+    strength = np.bincount(text[toxic], np.minimum(odds, MOST_ODDS), n)
+    return np.stack([np.ones(n), np.log1p(strength), np.log1p(np.bincount(text[toxic], minlength=n))], axis=1)
 
 
 def fit(column: pa.Array, toxic: np.ndarray, steps: int = 40) -> Model:

@@ -32,14 +32,16 @@ def test_marginals_equal_enumeration():
 def test_held_out_accuracy(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")
-    # Toxic words stand in the English texts of this table only; the other labels cannot be learned from it.
-    docs = spark.read.parquet(f"{root}/documents.parquet").where("lang = 'en'").select("doc_id", "lang")
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
     rows = toxicity.document_toxicity(spark, root).join(labels, "doc_id").join(docs, "doc_id").where("held_out").collect()
     toxic = np.array([r.toxic for r in rows]) == 1
     score = np.array([r.score for r in rows])
     better = (score[toxic][:, None] > score[~toxic]).mean() + 0.5 * (score[toxic][:, None] == score[~toxic]).mean()
     assert better > 0.85
     assert (score[~toxic] >= 0.5).mean() < 0.01
+    english = np.array([r.lang == "en" for r in rows])
+    for own in (english, ~english):
+        assert (score[toxic & own] >= 0.5).mean() > 0.8
 
 
 @pytest.fixture(scope="module")
