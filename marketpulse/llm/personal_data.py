@@ -1,12 +1,15 @@
 """Personal data in documents, and the terms that give it away.
 
 Addresses and numbers are found by their form. Then co-occurrence over the corpus shows how
-much a word beside such a value tells about it: a word that is hardly found without the
-value reveals it even where the value itself is masked.
+much a word tells about what such values have in common, like their kind, an e-mail domain
+or the first digits: a word that is hardly found without them reveals them even where the
+value itself is masked.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +23,9 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
-REACH = 40  # characters on either side of a value whose words are examined
-DISCLOSURE = 0.8  # share of a value's information that a term may reveal
-MIN_DOCUMENTS = 3  # that a term and a value share before their co-occurrence counts
+APART = r"\x20\x09-\x0D!-/:-@\[-`{-~"  # white space and ASCII signs, which stand between words
+DISCLOSURE = 0.8  # share of an entity's information that a term may reveal
+MIN_DOCUMENTS = 3  # that a term and an entity share before their co-occurrence counts
 
 
 def _digits(value: Column) -> Column:
@@ -43,45 +46,82 @@ def _known(text: Column) -> Column:
     return F.concat(*[of_kind(found, kind, i) for i, (kind, found) in enumerate(zip(KINDS, (matches(text, EMAIL), ip, card, phone)))])
 
 
-def _revealing(near: DataFrame, values: DataFrame, docs: DataFrame) -> DataFrame:
-    """(value, term) whose pointwise mutual information reaches ``DISCLOSURE`` of the value's information."""
-    together = near.groupBy("value", "term").agg(F.count_distinct("id").alias("both")).where(F.col("both") >= MIN_DOCUMENTS)
+def _replaced(text: Column, spans: Column, mask: Callable[[Column], Column]) -> Column:
+    """``text`` with ``mask`` of each span in its place; of overlapping spans the first counts."""
+    step = lambda s, x: F.when(x["end"] <= s["at"], s).otherwise(
+        F.struct(x["end"].alias("at"), F.concat(s["out"], F.substring(text, s["at"] + 1, F.greatest(x["start"] - s["at"], F.lit(0))), mask(x)).alias("out"))
+    )
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    return F.aggregate(F.array_sort(spans), start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+
+
+def _entities(x: Column) -> Column:
+    """What a value may have in common with others: itself, its kind, and its domain or first digits."""
+    value = F.lower(x["value"])
+    group = (
+        F.when(x["kind"] == "email", F.regexp_extract(value, "@.*", 0))
+        .when(x["kind"] == "ip", F.substring_index(value, ".", 2))
+        .otherwise(F.substring(_digits(value), 1, 6))
+    )
+    return F.array(F.concat_ws(" ", F.lit("value"), x["kind"], value), F.concat_ws(" ", F.lit("kind"), x["kind"]), F.concat_ws(" ", F.lit("group"), x["kind"], group))
+
+
+def _revealing(held: DataFrame) -> DataFrame:
+    """Terms whose pointwise mutual information with an entity reaches ``DISCLOSURE`` of the entity's information.
+
+    ``held`` has the words, entities and values (as a hash) of each document. Copies of a
+    text are no further evidence for what different values have in common, so as many
+    different sets of values must be found with the term. Rare terms meet an entity by chance,
+    so only those count that chance would not yield among as many terms and entities as
+    there are documents.
+    """
+    owners = held.where(F.size("entities") > 0)
+    known = owners.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("with_entity"))
+    known = broadcast_if_small(stored(known.where(F.col("with_entity") >= MIN_DOCUMENTS), "entities"))
+    pairs = owners.select("values", "words", F.explode("entities").alias("entity")).join(known.select("entity"), "entity", "left_semi")
+    pairs = pairs.select("entity", "values", F.explode(F.array_distinct(F.transform("words", F.lower))).alias("term"))
+    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("both"), F.count_distinct("values").alias("sets"))
+    together = together.where((F.col("both") >= MIN_DOCUMENTS) & ((F.col("sets") >= MIN_DOCUMENTS) | F.col("entity").startswith("value ")))
     together = stored(together, "together")
     terms = broadcast_if_small(stored(together.select("term").distinct(), "terms"))
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))).alias("term"))
+    words = held.select(F.explode(F.array_distinct(F.transform("words", F.lower))).alias("term"))
     spread = words.join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
-    held = values.groupBy("value").agg(F.count_distinct("id").alias("with_value"))
-    total = F.lit(float(max(2, docs.count())))
-    share = F.log2(F.col("both") * total / (F.col("with_term") * F.col("with_value"))) / F.log2(total / F.col("with_value"))
-    return together.join(spread, "term").join(held, "value").where(share >= DISCLOSURE).select("value", "term")
+    total = F.lit(float(max(2, held.count())))
+    share = F.log2(F.col("both") * total / (F.col("with_term") * F.col("with_entity"))) / F.log2(total / F.col("with_entity"))
+    part, rate = F.col("both") / F.col("with_term"), F.col("with_entity") / total
+    rest = F.when(part < 1, (1 - part) * F.log((1 - part) / F.greatest(1 - rate, 1 / total))).otherwise(0.0)
+    surprise = F.col("with_term") * (part * F.log(part / rate) + rest)  # chance does as well with at most exp(-surprise)
+    told = together.join(spread, "term").join(known, "entity").where((share >= DISCLOSURE) & (surprise > 2 * F.log(total)))
+    return told.select("term").distinct()
+
+
+def _with_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Each row of ``docs`` as row, its text, and the spans of its personal data."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(F.struct("*").alias("row"), text.alias("text"), F.xxhash64(F.col(id_col), text).alias("key"))
+    held = rows.select("key", "text", _known(F.col("text")).alias("spans"))
+    blank = _replaced(F.col("text"), F.col("spans"), lambda x: F.lit(" "))
+    words = F.array_distinct(F.filter(F.split(F.when(F.size("spans") > 0, blank).otherwise(F.col("text")), f"[{APART}]+"), lambda w: w != ""))
+    entities = F.array_distinct(F.flatten(F.transform("spans", _entities)))
+    held = stored(held.select("key", words.alias("words"), entities.alias("entities"), F.xxhash64(F.transform("spans", lambda x: x["value"])).alias("values")), "words")
+    terms = broadcast_if_small(stored(_revealing(held), "revealing"))
+    told = held.select("key", F.explode("words").alias("word")).withColumn("term", F.lower("word")).join(terms, "term", "left_semi")
+    told = stored(told.groupBy("key").agg(F.collect_set("word").alias("told")), "told")  # bounded by one text's words
+    rows = rows.join(broadcast_if_small(told, max_rows=200_000), "key", "left").select("row", "text", "told", _known(F.col("text")).alias("spans"))
+    pattern = F.concat(F.lit(f"(?<![^{APART}])(?:"), F.array_join("told", "|"), F.lit(f")(?![^{APART}])"))
+    apart = lambda x: ~F.exists("spans", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
+    found = F.when(F.col("told").isNotNull(), F.filter(matches(F.col("text"), pattern), apart)).otherwise(F.expr("cast(array() AS array<struct<start:int,end:int,value:string>>)"))
+    return rows.select("row", "text", F.concat("spans", of_kind(found, "term", len(KINDS))).alias("spans"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Personal data of each document: ``id_col`` and spans, array of (start, order, end, kind, value).
 
-    Kinds are email, ip, card, phone and term: a word within ``REACH`` characters of such a
-    value that reveals it, by co-occurrence over all of ``docs``. Spans are in the order of
-    kinds and then places. Null texts have none. Rows that repeat an id share their terms;
-    rows without an id get none.
+    Kinds are email, ip, card, phone and term: a word that reveals such values, by
+    co-occurrence over all of ``docs``, wherever it stands. Spans are in the order of kinds
+    and then places. Null texts have none.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    around = lambda x: F.struct(
-        x["value"].alias("value"),
-        F.greatest(x["start"] - REACH, F.lit(0)).alias("from"),
-        F.substring(F.col("text"), F.greatest(x["start"] - REACH, F.lit(0)) + 1, x["end"] - x["start"] + 2 * REACH).alias("context"),
-    )
-    found = rows.select("id", "text", _known(F.col("text")).alias("spans"))
-    found = stored(found.select("id", "spans", F.transform("spans", around).alias("around")), "personal")
-    values = found.where("id IS NOT NULL").select("id", F.explode("around").alias("a")).select("id", "a.*")
-    near = values.select("id", "value", "from", F.explode(matches(F.col("context"), r"(?<=[\x20\x09-\x0D])[^\x20\x09-\x0D]+(?=[\x20\x09-\x0D])")).alias("t"))
-    near = near.select("id", "value", F.lower("t.value").alias("term"), (F.col("from") + F.col("t.start")).alias("start"), (F.col("from") + F.col("t.end")).alias("end"), F.col("t.value").alias("word"))
-    near = stored(near.where(~F.contains("word", "value") & ~F.contains("value", "word")), "near")
-    told = near.join(_revealing(near, values, rows), ["value", "term"]).select("id", F.struct("start", "end", F.col("word").alias("value")).alias("t"))
-    told = told.distinct().groupBy("id").agg(F.array_sort(F.collect_list("t")).alias("terms"))  # bounded by one text's words
-    apart = lambda x: ~F.exists("spans", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-    terms = F.coalesce(F.filter("terms", apart), F.expr("cast(array() AS array<struct<start:int,end:int,value:string>>)"))
-    every = found.select("id", "spans").join(told, "id", "left")
-    return every.select(F.col("id").alias(id_col), F.concat("spans", of_kind(terms, "term", len(KINDS))).alias("spans"))
+    return _with_spans(docs, id_col, text_col).select(F.col("row")[id_col].alias(id_col), "spans")
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -90,17 +130,9 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     Values become their kind in angle brackets. Revealing terms are generalised, each digit
     to 0, when they hold digits, and removed otherwise. Texts without findings do not change.
     """
-    found = find_personal_data(docs, id_col, text_col).where(F.size("spans") > 0).where(F.col(id_col).isNotNull())
-    found = broadcast_if_small(stored(found.dropDuplicates([id_col]).select(F.col(id_col).alias("found_id"), F.array_sort("spans").alias("found_spans")), "found"), max_rows=200_000)
-    text = F.col(text_col)
     mask = lambda x: F.when(x["kind"] != "term", F.concat(F.lit("<"), x["kind"], F.lit(">"))).when(x["value"].rlike("[0-9]"), F.regexp_replace(x["value"], "[0-9]", "0")).otherwise(F.lit(""))
-    step = lambda s, x: F.when(x["end"] <= s["at"], s).otherwise(
-        F.struct(x["end"].alias("at"), F.concat(s["out"], F.substring(text, s["at"] + 1, F.greatest(x["start"] - s["at"], F.lit(0))), mask(x)).alias("out"))
-    )
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("found_spans", start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    joined_docs = docs.join(found, docs[id_col] == F.col("found_id"), "left")
-    return joined_docs.withColumn(text_col, F.when(F.col("found_id").isNotNull(), masked).otherwise(text)).select(*docs.columns)
+    masked = F.when(F.size("spans") > 0, _replaced(F.col("text"), F.col("spans"), mask)).otherwise(F.col("row")[text_col])
+    return _with_spans(docs, id_col, text_col).select(*[(masked if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """The leftmost non-overlapping matches: array of (start, end, value) in code points, end exclusive.
 
     Matches must not be empty. The places follow from the lengths of the pieces of text
     between the matches.
     """
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    values = F.regexp_extract_all(text, pattern, F.lit(0))
     between = F.slice(F.split(text, pattern, -1), 1, F.size(values))
     none = F.expr("struct(0 AS at, cast(array() AS array<struct<start:int,end:int,value:string>>) AS found)")
     begin = lambda s, x: s["at"] + F.length(x["gap"])
@@ -26,7 +27,7 @@ def matches(text: Column, pattern: str) -> Column:
         ),
         lambda s: s["found"],
     )
-    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(none["found"])
+    return F.when(F.regexp_like(text, pattern), placed).otherwise(none["found"])
 
 
 def of_kind(found: Column, kind: str, order: int) -> Column:
