@@ -13,7 +13,8 @@ VALUE = r"""[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)$"""
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"[0-9a-f]{24,}+"
 LONG = r"[A-Za-z0-9+/_-]{20,}+"
-HEX_DIGITS = "0123456789abcdef"
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
+SINGLE_CASE = ("0123456789abcdef", LETTERS + "234567", "0123456789" + LETTERS)  # hexadecimal, base 32, base 36
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 FALSE_DISCOVERIES = 0.05
 
@@ -47,9 +48,16 @@ def randomness(value: Column, digits: Column) -> Column:
 
 
 def _digits(value: Column) -> Column:
-    """The alphabet of the encoding that ``value`` seems to have: hexadecimal, base 64, or null for neither."""
-    mixed = value.rlike("[0-9]") & value.rlike("[a-z]")
-    return F.when(value.rlike("^[0-9a-f]+$") & mixed, F.lit(HEX_DIGITS)).when(mixed & value.rlike("[A-Z]"), F.lit(BASE64))
+    """The smallest alphabet of a known encoding that ``value`` fits, or null.
+
+    Letters of one case beside digits are hexadecimal, base 32 or base 36; both cases are base 64.
+    """
+    lower, upper = value.rlike("[a-z]"), value.rlike("[A-Z]")
+    found = F.when(lower & upper, F.lit(BASE64))
+    for digits in SINGLE_CASE:
+        for own in (digits, digits.upper()):
+            found = found.when((lower | upper) & value.rlike(f"^[{own}]+$"), F.lit(own))
+    return F.when(value.rlike("[0-9]"), found)
 
 
 def _rejected(tested: DataFrame, rate: float) -> dict[int, int]:
