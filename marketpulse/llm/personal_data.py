@@ -97,17 +97,17 @@ def _revealing(held: DataFrame) -> DataFrame:
 
 def _with_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Each row of ``docs`` as row, its text, and the spans of its personal data."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.struct("*").alias("row"), text.alias("text"), F.xxhash64(F.col(id_col), text).alias("key"))
-    held = rows.select("key", "text", _known(F.col("text")).alias("spans"))
+    text = lambda column: F.coalesce(column, F.lit(""))
+    rows = stored(docs.select(F.struct("*").alias("row"), _known(text(F.col(text_col))).alias("spans")), "personal")
+    rows = rows.withColumn("text", text(F.col("row")[text_col])).withColumn("key", F.xxhash64(F.col("row")[id_col], "text"))
     blank = _replaced(F.col("text"), F.col("spans"), lambda x: F.lit(" "))
     words = F.array_distinct(F.filter(F.split(F.when(F.size("spans") > 0, blank).otherwise(F.col("text")), f"[{APART}]+"), lambda w: w != ""))
     entities = F.array_distinct(F.flatten(F.transform("spans", _entities)))
-    held = stored(held.select("key", words.alias("words"), entities.alias("entities"), F.xxhash64(F.transform("spans", lambda x: x["value"])).alias("values")), "words")
+    held = stored(rows.select("key", words.alias("words"), entities.alias("entities"), F.xxhash64(F.transform("spans", lambda x: x["value"])).alias("values")), "words")
     terms = broadcast_if_small(stored(_revealing(held), "revealing"))
     told = held.select("key", F.explode("words").alias("word")).withColumn("term", F.lower("word")).join(terms, "term", "left_semi")
     told = stored(told.groupBy("key").agg(F.collect_set("word").alias("told")), "told")  # bounded by one text's words
-    rows = rows.join(broadcast_if_small(told, max_rows=200_000), "key", "left").select("row", "text", "told", _known(F.col("text")).alias("spans"))
+    rows = rows.join(broadcast_if_small(told, max_rows=200_000), "key", "left")
     pattern = F.concat(F.lit(f"(?<![^{APART}])(?:"), F.array_join("told", "|"), F.lit(f")(?![^{APART}])"))
     apart = lambda x: ~F.exists("spans", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
     found = F.when(F.col("told").isNotNull(), F.filter(matches(F.col("text"), pattern), apart)).otherwise(F.expr("cast(array() AS array<struct<start:int,end:int,value:string>>)"))
@@ -121,7 +121,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     co-occurrence over all of ``docs``, wherever it stands. Spans are in the order of kinds
     and then places. Null texts have none.
     """
-    return _with_spans(docs, id_col, text_col).select(F.col("row")[id_col].alias(id_col), "spans")
+    found = _with_spans(docs.select(id_col, text_col), id_col, text_col)
+    return found.select(F.col("row")[id_col].alias(id_col), "spans")
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
