@@ -13,16 +13,21 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketpulse import schemas
 from marketpulse.operators.features import combined_metrics, dedup_bars, price_features
 from marketpulse.operators.quality import negative_counts, table_null_profiles
 from marketpulse.session import new_run_dir, shared_dir
+from marketpulse.sources.downloads import LOADED, ROW, read_downloads
 from marketpulse.sources.landing import (
     DEFAULT_START_DATE,
+    clean_prices,
     read_audit_log,
     read_price_bars,
     read_sentiment_pages,
     read_watchlist,
+    union_feeds,
 )
 from marketpulse.sources.sentiment import parse_sentiment_feed
 from marketpulse.sources.tables import read_table, write_tables
@@ -91,9 +96,12 @@ class RefreshResult:
     negatives: DataFrame
 
 
-def refresh_tables(spark: SparkSession, bars: DataFrame, sentiment: DataFrame, out_root: str) -> RefreshResult:
+def refresh_tables(
+    spark: SparkSession, bars: DataFrame, sentiment: DataFrame, out_root: str, order_by: str = "ingest_seq"
+) -> RefreshResult:
     """Replace price_data, sentiment_index and combined_metrics under ``out_root``.
 
+    Of several bars for a symbol and date the one with the lowest ``order_by`` counts.
     The sentiment feed is parsed once into a reliable checkpoint, which fails
     the run on an unreadable page before anything is written. Empty bars or
     sentiment stop the run before any write. Each write replaces its table.
@@ -104,7 +112,7 @@ def refresh_tables(spark: SparkSession, bars: DataFrame, sentiment: DataFrame, o
         raise EmptyRefreshError("the sentiment feed has no rows; nothing written")
     if bars.isEmpty():
         raise EmptyRefreshError("no price bar remains after filtering; nothing written")
-    prices = price_features(dedup_bars(bars))
+    prices = price_features(dedup_bars(bars, order_by))
     write_tables({PRICE_DATA: prices, SENTIMENT_INDEX: sentiment}, out_root)
     stored_prices = read_table(spark, out_root, PRICE_DATA)
     stored_sentiment = read_table(spark, out_root, SENTIMENT_INDEX)
@@ -137,6 +145,32 @@ def refresh_from_landing(spark: SparkSession, root: str, out_root: str) -> Refre
     return refresh_tables(spark, landing.bars, landing.sentiment, out_root)
 
 
+@dataclass
+class DownloadRefresh:
+    """A refresh from downloaded frames, and what became of each frame."""
+
+    refresh: RefreshResult
+    frames: DataFrame
+
+
+def refresh_from_downloads(
+    spark: SparkSession, folders: list[str], sentiment: DataFrame, out_root: str, start_date: str | dt.date = DEFAULT_START_DATE
+) -> DownloadRefresh:
+    """Run the full refresh over the downloaded frames in ``folders`` into ``out_root``.
+
+    Empty and unreadable frames are reported and left out. Where frames of several folders have
+    a bar for the same symbol and date, the first folder's counts.
+    """
+    downloads = [read_downloads(spark, folder) for folder in folders]
+    place = lambda i: F.struct(F.lit(i).alias("folder"), ROW).alias(ROW)
+    bars = union_feeds(*[d.bars.select(*schemas.BAR_COLUMNS, place(i)) for i, d in enumerate(downloads)])
+    frames = union_feeds(*[d.frames.select(F.lit(folder).alias("folder"), "*") for folder, d in zip(folders, downloads)])
+    for row in frames.groupBy("status").agg(F.count("*").alias("n"), F.slice(F.sort_array(F.collect_set("symbol")), 1, 10).alias("some")).collect():
+        log.log(logging.INFO if row.status == LOADED else logging.WARNING, "%d %s frames, such as %s", row.n, row.status, ", ".join(row.some))
+    kept = clean_prices(bars.where(F.col("date") >= F.lit(str(start_date)).cast("date")))
+    return DownloadRefresh(refresh_tables(spark, kept, sentiment, out_root, order_by=ROW), frames)
+
+
 LANDED_INPUTS = ("price_bars", "watchlist", "sentiment_pages")
 
 # Folders that refreshed_tables made and filled in this process, by the signature of their landed inputs.

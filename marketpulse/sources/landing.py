@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse import schemas
@@ -58,11 +58,11 @@ def read_audit_log(spark: SparkSession, path: str, format: str = "parquet") -> D
 FEED_FIELDS = {"Date": "date", "Open": "open", "High": "high", "Low": "low", "Close": "close", "Volume": "volume"}
 
 
-def normalize_bars(raw: DataFrame, symbol: str | None = None, separator: str = "|") -> DataFrame:
+def normalize_bars(raw: DataFrame, symbol: str | Column | None = None, separator: str = "|") -> DataFrame:
     """Bars of a downloaded frame as (date, symbol, open, high, low, close, volume) rows.
 
     A single-symbol frame (columns Date, Open, ..., Volume) is tagged with
-    ``symbol``. A frame whose price columns carry a ticker level, named
+    ``symbol``; a column tags the frames of many symbols at once. A frame whose price columns carry a ticker level, named
     ``field<separator>ticker`` (such as ``Close|BTC-USD``), becomes one row per
     (date, ticker) through ``inline``; ``symbol`` then keeps only that ticker.
     Other columns pass through on single-symbol frames.
