@@ -80,6 +80,19 @@ def daily_volatility(scoped: DataFrame) -> DataFrame:
     )
 
 
+def daily_rollup(combined: DataFrame) -> DataFrame:
+    """One row per date: rows, symbols, mean sentiment, volatility and health, and the traded volume.
+
+    Means are over non-NULL values and NULL where there is none; the volume is then 0.
+    """
+    return combined.groupBy("date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("symbol").alias("symbols"),
+        *[F.avg(c).alias(c) for c in ("fear_greed", "volatility", "market_health")],
+        F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("volume"),
+    )
+
+
 # --- per-symbol results -----------------------------------------------------
 
 

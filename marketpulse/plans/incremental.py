@@ -1,208 +1,55 @@
-"""Incremental refresh: merge newly landed bars into stored tables instead of rebuilding them.
-
-The store keeps, per committed version, the deduplicated bars (with their
-ingest_seq), the price rows with their forward-filled close and volume, the
-sentiment index and the combined table. The bar, price and combined tables
-are split by calendar month of their date, and a version rewrites only the
-months it changes: a nightly run that adds one day of bars rewrites one month,
-not the history. A commit log (one JSON record per version) names the folder
-of every month of every table, so unchanged months are referenced, not copied,
-and the three public tables always come from one commit.
-
-A merge dedups only the new bars, looks them up in the stored months they
-fall in, keeps those whose key is new or has a lower ingest_seq than the
-stored bar, and recomputes features only from each affected symbol's earliest
-changed date onward. Its warm-up is the symbol's 7 stored rows before that
-date, which carry everything the features look back on: the forward-filled
-close and volume and the last returns. Every version is written to fresh
-folders and becomes visible only when its commit record is written, so a run
-stopped part-way leaves the previous version current and a restart recomputes
-the same result.
+"""Incremental refresh: merge newly landed bars into the table store instead of rebuilding it.
+
+A merge dedups only the new bars, looks them up in the stored months they fall in, and keeps
+those whose key is new or has a lower ingest_seq than the stored bar. A bar can change its own row,
+the rows that took over its close or volume, the next change of either and the volatility of six
+more rows. Exactly these rows are computed again, after up to 7 stored rows before them, which
+carry everything the features look back on, and only their months are written.
+
+The store remembers the symbols it was filled for. Symbols that are configured later bring their
+whole history with them, and those no longer configured lose all their rows. Every version is
+written to fresh folders and becomes visible with its commit record, so a run stopped part-way
+leaves the version before it current, and a restart computes the same result. Merging the same
+bars again changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
-import uuid
-from dataclasses import dataclass
-from typing import Callable, Iterable
+import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketpulse import schemas
 from marketpulse.functions.numeric import change_ratio
+from marketpulse.operators.analytics import daily_rollup
 from marketpulse.operators.features import VOLATILITY_ROWS, combined_metrics, dedup_bars
 from marketpulse.plans.refresh import EmptyRefreshError
+from marketpulse.plans.store import (
+    BAR_STATE_COLUMNS,
+    FILLED,
+    Commit,
+    Parts,
+    TableStore,
+    month_counts,
+    month_of,
+    months_in,
+    read_parts,
+    replace_months,
+)
 from marketpulse.session import broadcast_if_small, shared_dir
 from marketpulse.sources.landing import DEFAULT_START_DATE, landed_bars
+from marketpulse.sources.sentiment import parse_sentiment_feed
 
-# The folder key of a stored month: yyyymm of the row's date.
-MONTH = "_month"
-
-# A stored table: (yyyymm, folder) for each month that holds rows, in month order.
-Parts = tuple[tuple[int, str], ...]
-
-PARTS_TYPE = T.ArrayType(
-    T.StructType([T.StructField("month", T.IntegerType()), T.StructField("path", T.StringType())])
-)
-
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("bars", PARTS_TYPE),
-        T.StructField("prices", PARTS_TYPE),
-        T.StructField("sentiment", T.StringType()),
-        T.StructField("combined", PARTS_TYPE),
-        T.StructField("watermark_micros", T.LongType()),
-        T.StructField("committed_at_micros", T.LongType()),
-    ]
-)
-
-# Internal columns of the stored price rows: the forward-filled close and volume.
-FILLED = ["_close_ff", "_volume_ff"]
-BAR_STATE_COLUMNS = ["ingest_seq", "symbol", "source", "date", "open", "high", "low", "close", "volume", "landed_at"]
-
-
-@dataclass(frozen=True)
-class Commit:
-    version: int
-    bars: Parts
-    prices: Parts
-    sentiment: str
-    combined: Parts
-    watermark_micros: int | None
-
-
-def month_of(date: Column) -> Column:
-    """yyyymm of a date; 0 for a NULL date."""
-    return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0)).cast("int")
-
-
-def _parts(rows) -> Parts:
-    return tuple((r.month, r.path) for r in rows or [])
-
-
-def read_parts(
-    spark: SparkSession, parts: Parts, keep: Callable[[int], bool] = lambda m: True
-) -> DataFrame | None:
-    """The rows of the stored months that ``keep`` selects; None when it selects none.
-
-    Months are chosen by folder, so unselected months are never listed or read.
-    """
-    paths = [path for month, path in parts if keep(month)]
-    return spark.read.parquet(*paths) if paths else None
-
-
-def write_months(df: DataFrame, folder: str) -> Parts:
-    """Writes ``df`` split by month of its date under ``folder``; returns the written months.
-
-    The rebalance hint lets adaptive execution merge small months into one
-    file and split a large month into advisory-size files, so the file count
-    follows the data, not the number of upstream tasks. Rows are sorted by
-    symbol and date inside each file, so the Parquet row group statistics let
-    lookups by symbol skip most of a month.
-    """
-    (
-        df.withColumn(MONTH, month_of(F.col("date")))
-        .hint("rebalance", MONTH)
-        .sortWithinPartitions(MONTH, "symbol", "date")
-        .write.mode("errorifexists")
-        .partitionBy(MONTH)
-        .parquet(folder)
-    )
-    try:
-        files = df.sparkSession.read.parquet(folder).inputFiles()
-    except AnalysisException:
-        return ()
-    months = sorted({int(m.group(1)) for f in files if (m := re.search(rf"/{MONTH}=(\d+)/", f))})
-    base = folder.rstrip("/")
-    return tuple((m, f"{base}/{MONTH}={m}") for m in months)
-
-
-def replace_months(parts: Parts, written: Parts) -> Parts:
-    """``parts`` with the written months replacing (or adding to) the stored ones."""
-    merged = dict(parts)
-    merged.update(dict(written))
-    return tuple(sorted(merged.items()))
-
-
-def months_in(df: DataFrame) -> set[int]:
-    """The distinct months of a frame's dates: a few hundred values at most."""
-    return set(month_counts(df))
-
-
-def month_counts(df: DataFrame) -> dict[int, int]:
-    """Rows per month of a frame's dates: a few hundred entries at most."""
-    return {r[0]: r[1] for r in df.groupBy(month_of(F.col("date")).alias("m")).count().collect()}
+log = logging.getLogger(__name__)
 
-
-class TableStore:
-    """A versioned store of the refreshed tables under one shared folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def current(self, before: int | None = None) -> Commit | None:
-        """The newest committed version (below ``before`` when given), or None."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(self.log_path)
-        except AnalysisException:
-            return None
-        if before is not None:
-            log = log.where(F.col("version") < before)
-        row = log.orderBy(F.col("version").desc(), F.col("committed_at_micros").desc()).first()
-        if row is None:
-            return None
-        return Commit(
-            row.version, _parts(row.bars), _parts(row.prices), row.sentiment, _parts(row.combined), row.watermark_micros
-        )
-
-    def new_folder(self, version: int, table: str) -> str:
-        return f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:10]}/{table}"
-
-    def commit(self, commit: Commit) -> None:
-        now = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000)
-        record = [
-            (
-                commit.version,
-                list(commit.bars),
-                list(commit.prices),
-                commit.sentiment,
-                list(commit.combined),
-                commit.watermark_micros,
-                now,
-            )
-        ]
-        self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
-
-    def price_data(self, commit: Commit) -> DataFrame:
-        return read_parts(self.spark, commit.prices).select(*schemas.PRICE_DATA_COLUMNS)
-
-    def sentiment_index(self, commit: Commit) -> DataFrame:
-        return self.spark.read.parquet(commit.sentiment)
-
-    def combined_metrics(self, commit: Commit) -> DataFrame:
-        return read_parts(self.spark, commit.combined).select(*schemas.COMBINED_COLUMNS)
-
-    def tables(self, commit: Commit | None = None) -> dict[str, DataFrame]:
-        """The three public tables of a commit (the current one by default)."""
-        commit = commit or self.current()
-        if commit is None:
-            raise LookupError(f"nothing committed under {self.root}")
-        return {
-            "price_data": self.price_data(commit),
-            "sentiment_index": self.sentiment_index(commit),
-            "combined_metrics": self.combined_metrics(commit),
-        }
+HISTORY_SCHEMA = """run_at timestamp, applied boolean, date date, rows long, symbols long, fear_greed double, volatility double,
+market_health double, volume long"""
 
 
 def _by_symbol() -> Window:
@@ -278,9 +125,9 @@ def _warmup(spark: SparkSession, prices: Parts, affected: DataFrame, first_month
     if near_rows is None:
         # Nothing is stored near the change (a gap across all symbols): every warm-up lies before it.
         return _last_rows(older, affected)
-    near = _last_rows(near_rows, affected).checkpoint()
     if older is None:
-        return near
+        return _last_rows(near_rows, affected)
+    near = _last_rows(near_rows, affected).checkpoint()
     full = near.groupBy("symbol").count().where(F.col("count") == VOLATILITY_ROWS).select("symbol")
     short = affected.join(F.broadcast(full), "symbol", "left_anti").checkpoint()
     if short.isEmpty():
@@ -290,141 +137,182 @@ def _warmup(spark: SparkSession, prices: Parts, affected: DataFrame, first_month
     return near.join(short.select("symbol"), "symbol", "left_anti").unionByName(far)
 
 
-def _suffix_features(warmup: DataFrame, suffix_bars: DataFrame) -> DataFrame:
-    """Recomputed rows from each affected symbol's first changed date, after its warm-up rows."""
-    todo = suffix_bars.select(*schemas.BAR_COLUMNS).withColumns(
-        {
-            "returns": F.lit(None).cast("double"),
-            "volatility": F.lit(None).cast("double"),
-            "volume_change": F.lit(None).cast("double"),
-            "_close_ff": F.lit(None).cast("double"),
-            "_volume_ff": F.lit(None).cast("bigint"),
-            "_context": F.lit(False),
-        }
-    )
-    rows = warmup.withColumn("_context", F.lit(True)).unionByName(todo)
-    return _features(rows, F.col("_context")).where(~F.col("_context")).select(*PRICE_STATE_COLUMNS)
+def _changed_rows(rows: DataFrame) -> DataFrame:
+    """Of each symbol's rows in date order, those that its new bars (``_new``) change, computed again.
 
+    The other rows have their stored features. A close or volume is in doubt from a new bar up
+    to the next row with a value of its own, whose change then starts from another value.
+    """
+    upto = _by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-def _write(df: DataFrame, path: str) -> str:
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    def in_doubt(c: str) -> Column:
+        new = F.max(F.when(F.col("_new"), F.col("date"))).over(upto)
+        own = F.max(F.when(~F.col("_new") & F.col(c).isNotNull(), F.col("date"))).over(upto)
+        return F.coalesce(new > own, new.isNotNull())
+
+    df = rows.withColumns({f"_doubt_{c}": in_doubt(c) for c in ("close", "volume")})
+    moved = {f"_moved_{c}": F.col(f"_doubt_{c}") | F.lag(f"_doubt_{c}", 1, False).over(_by_symbol()) for c in ("close", "volume")}
+    df = df.withColumns(moved)
+    window = _by_symbol().rowsBetween(-(VOLATILITY_ROWS - 1), Window.currentRow)
+    df = df.withColumn("_changed", F.max("_moved_close").over(window) | F.col("_moved_volume"))
+    ahead = _by_symbol().rowsBetween(1, VOLATILITY_ROWS)
+    df = df.withColumn("_before", F.coalesce(F.max("_changed").over(ahead), F.lit(False))).where("_changed OR _before")
+    return _features(df, ~F.col("_changed")).where("_changed").select(*PRICE_STATE_COLUMNS)
+
+
+def _recomputed(spark: SparkSession, base: Commit, changed: DataFrame, n_changed: int, first_month: int) -> DataFrame:
+    """All price rows that the ``changed`` bars add or alter."""
+    affected = broadcast_if_small(changed.groupBy("symbol").agg(F.min("date").alias("_from")), rows=n_changed)
+    empty = {c: F.lit(None).cast("double") for c in [*schemas.FEATURE_COLUMNS, "_close_ff"]} | {"_volume_ff": F.lit(None).cast("bigint")}
+    rows = changed.select(*schemas.BAR_COLUMNS).withColumns(empty).withColumn("_new", F.lit(True))
+    stored = _warmup(spark, base.prices, affected, first_month)
+    later = read_parts(spark, base.prices, lambda m: m >= first_month)
+    if later is not None:
+        keys = broadcast_if_small(changed.select("symbol", "date"), rows=n_changed)
+        later = later.join(affected, "symbol").where(F.col("date") >= F.col("_from")).join(keys, ["symbol", "date"], "left_anti")
+        stored = stored.unionByName(later.select(*PRICE_STATE_COLUMNS))
+    return _changed_rows(rows.unionByName(stored.withColumn("_new", F.lit(False)))).checkpoint()
 
 
 def _changed_dates(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Dates whose sentiment rows differ between two (small) sentiment indexes; empty when they hold the same rows."""
-    return new.exceptAll(old).unionByName(old.exceptAll(new)).select("date").distinct()
+    """Dates whose sentiment rows differ between two sentiment indexes; empty when they hold the same rows."""
+    both = new.select("date", "fear_greed", F.lit(1).alias("n")).unionAll(old.select("date", "fear_greed", F.lit(-1)))
+    return both.groupBy("date", "fear_greed").agg(F.sum("n").alias("n")).where("n <> 0").select("date").distinct()
+
+
+def _new_bars(spark: SparkSession, base: Commit, candidates: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """The candidates that add or replace a stored bar, with their number per month.
+
+    The keys are broadcast after a size check and the stored keys of their months are
+    streamed past them: no other month is read.
+    """
+    candidates = candidates.checkpoint()
+    counts = month_counts(candidates)
+    stored = read_parts(spark, base.bars, lambda m: m in counts)
+    if stored is None:
+        return candidates, counts
+    keys = broadcast_if_small(candidates.select("symbol", "date"), rows=sum(counts.values()))
+    before = stored.select("symbol", "date", F.col("ingest_seq").alias("_seq")).join(keys, ["symbol", "date"])
+    changed = candidates.join(before, ["symbol", "date"], "left").where("_seq IS NULL OR ingest_seq < _seq").drop("_seq").checkpoint()
+    return changed, month_counts(changed)
+
+
+def symbol_changes(held: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(symbol, change) for two lists of symbols: added, dropped or kept."""
+    sides = [df.select("symbol").where("symbol IS NOT NULL").distinct().withColumn(side, F.lit(True)) for df, side in ((held, "_held"), (wanted, "_wanted"))]
+    change = F.when(F.col("_held").isNull(), "added").when(F.col("_wanted").isNull(), "dropped").otherwise("kept")
+    return sides[0].join(sides[1], "symbol", "full").select("symbol", change.alias("change"))
+
+
+def _first_version(store: TableStore, bars: DataFrame, sentiment: DataFrame, symbols: DataFrame | None, version: int, watermark: int | None) -> Commit | None:
+    spark = store.spark
+    if bars.isEmpty():
+        return None
+    parts = store.write_months(bars, version, "bars")
+    prices = store.write_months(_full_features(read_parts(spark, parts)), version, "prices")
+    scores = store.write(sentiment, version, "sentiment_index")
+    combined = store.write_months(
+        combined_metrics(read_parts(spark, prices).select(*schemas.PRICE_DATA_COLUMNS), spark.read.parquet(scores)), version, "combined_metrics"
+    )
+    daily = store.write_daily(daily_rollup(read_parts(spark, combined)), version)
+    listed = store.write(symbols, version, "symbols") if symbols is not None else None
+    return Commit(version, parts, prices, scores, combined, watermark, listed, daily)
 
 
 def merge_bars(
     store: TableStore,
     new_bars: DataFrame,
     sentiment: DataFrame,
-    version: int,
-    watermark_micros: int | None,
+    version: int | None = None,
+    watermark_micros: int | None = None,
+    symbols: DataFrame | None = None,
 ) -> Commit | None:
-    """Upsert configured, cleaned bars into the store as ``version``; None when nothing changed.
+    """Upsert configured, cleaned bars into the store; None when nothing changed.
 
-    The merge starts from the newest commit below ``version``, so replaying a
-    version (after a failure) recomputes the same tables.
+    ``symbols`` are all symbols configured now: stored rows of others are removed. The merge
+    starts from the newest commit below ``version``, by default from the newest one. A merge that
+    would leave no bar or no score raises ``EmptyRefreshError`` and changes nothing.
     """
     spark = store.spark
     shared_dir(spark)
     base = store.current(before=version)
+    version = version or (base.version + 1 if base else 1)
     candidates = dedup_bars(new_bars).select(*BAR_STATE_COLUMNS)
     sentiment = sentiment.checkpoint()
     if sentiment.isEmpty():
         raise EmptyRefreshError("the sentiment feed has no rows; the stored tables stay as they are")
-
     if base is None:
-        if candidates.isEmpty():
-            return None
-        bars = write_months(candidates, store.new_folder(version, "bars"))
-        prices = write_months(_full_features(read_parts(spark, bars)), store.new_folder(version, "prices"))
-        sentiment_path = _write(sentiment, store.new_folder(version, "sentiment_index"))
-        all_prices = read_parts(spark, prices).select(*schemas.PRICE_DATA_COLUMNS)
-        combined = write_months(
-            combined_metrics(all_prices, spark.read.parquet(sentiment_path)), store.new_folder(version, "combined_metrics")
-        )
-        commit = Commit(version, bars, prices, sentiment_path, combined, watermark_micros)
-        store.commit(commit)
+        commit = _first_version(store, candidates, sentiment, symbols, version, watermark_micros)
+        if commit:
+            store.commit(commit)
         return commit
 
-    bars, prices = base.bars, base.prices
-    price_months: set[int] = set()
-    candidates = candidates.checkpoint()
-    # The new keys are broadcast (after a size check) and the stored keys of the months
-    # they fall in are streamed past them: no other month is read, nothing is shuffled.
-    candidate_counts = month_counts(candidates)
-    stored_bars = read_parts(spark, base.bars, lambda m: m in candidate_counts)
-    if stored_bars is None:
-        changed, changed_counts = candidates, candidate_counts
-    else:
-        new_keys = broadcast_if_small(candidates.select("symbol", "date"), rows=sum(candidate_counts.values()))
-        stored_seq = stored_bars.select("symbol", "date", F.col("ingest_seq").alias("_stored_seq")).join(
-            new_keys, ["symbol", "date"]
-        )
-        changed = (
-            candidates.join(stored_seq, ["symbol", "date"], "left")
-            .where(F.col("_stored_seq").isNull() | (F.col("ingest_seq") < F.col("_stored_seq")))
-            .drop("_stored_seq")
-            .checkpoint()
-        )
-        changed_counts = month_counts(changed)
-    if changed_counts:
-        changed_months = set(changed_counts)
-        # Both sides below have at most one row per changed bar.
-        n_changed = sum(changed_counts.values())
-        affected = broadcast_if_small(
-            changed.groupBy("symbol").agg(F.min("date").alias("_from")).checkpoint(), rows=n_changed
-        )
-        old_bars = read_parts(spark, base.bars, lambda m: m in changed_months)
-        rows = changed
-        if old_bars is not None:
-            changed_keys = broadcast_if_small(changed.select("symbol", "date"), rows=n_changed)
-            kept = old_bars.join(changed_keys, ["symbol", "date"], "left_anti")
-            rows = kept.unionByName(changed)
-        bars = replace_months(base.bars, write_months(rows, store.new_folder(version, "bars")))
-
-        first_month = min(changed_months)
-        later = read_parts(spark, bars, lambda m: m >= first_month)
-        suffix = later.join(affected, "symbol").where(F.col("date") >= F.col("_from")).select(*schemas.BAR_COLUMNS)
-        price_months = months_in(suffix)
-        recomputed = _suffix_features(_warmup(spark, base.prices, affected, first_month), suffix)
-        old_prices = read_parts(spark, base.prices, lambda m: m in price_months)
-        rows = recomputed
-        if old_prices is not None:
-            unchanged = (
-                old_prices.join(affected, "symbol", "left")
-                .where(F.col("_from").isNull() | (F.col("date") < F.col("_from")))
-                .select(*PRICE_STATE_COLUMNS)
-            )
-            rows = unchanged.unionByName(recomputed)
-        prices = replace_months(base.prices, write_months(rows, store.new_folder(version, "prices")))
-
-    stored_sentiment = store.sentiment_index(base)
-    # Months of the dates whose scores changed (0 stands for a NULL date, which no price row has).
-    sentiment_months = months_in(_changed_dates(sentiment, stored_sentiment))
-    same_sentiment = not sentiment_months
-    if not price_months and same_sentiment:
+    dropped, dropped_months, listed = None, set(), base.symbols
+    if symbols is not None:
+        moves = symbol_changes(store.symbols(base), symbols).checkpoint()
+        n = {r["change"]: r["count"] for r in moves.groupBy("change").count().collect()}
+        if listed is None or n.keys() - {"kept"}:
+            log.info("configured symbols: %d added, %d dropped, %d kept", *[n.get(c, 0) for c in ("added", "dropped", "kept")])
+            listed = store.write(symbols, version, "symbols")
+        if "dropped" in n:
+            dropped = broadcast_if_small(moves.where("change = 'dropped'").select("symbol"), rows=n["dropped"])
+            dropped_months = months_in(read_parts(spark, base.bars).join(dropped, "symbol", "left_semi"))
+    kept = lambda df: df if dropped is None else df.join(dropped, "symbol", "left_anti")
+
+    changed, counts = _new_bars(spark, base, candidates)
+    if dropped_months and not counts and kept(read_parts(spark, base.bars)).isEmpty():
+        raise EmptyRefreshError("no configured symbol has a bar; the stored tables stay as they are")
+    prices, price_months = base.prices, dropped_months
+    with ThreadPoolExecutor(2) as pool:  # none of the three needs another
+        writing = pool.submit(_replaced, store, base.bars, changed, counts, dropped_months, kept, version, "bars")
+        # Months of the dates whose scores changed (0 stands for a NULL date, which no price row has).
+        scoring = pool.submit(lambda: months_in(_changed_dates(sentiment, store.sentiment_index(base))))
+        recomputed = _recomputed(spark, base, changed, sum(counts.values()), min(counts)) if counts else None
+        bars, score_months = writing.result(), scoring.result()
+    if recomputed is not None or dropped_months:
+        altered = month_counts(recomputed) if recomputed is not None else {}
+        prices = _replaced(store, base.prices, recomputed, altered, dropped_months, kept, version, "prices")
+        price_months = dropped_months | set(altered)
+
+    months = price_months | score_months
+    if not months and listed == base.symbols:
         return None
-    sentiment_path = base.sentiment if same_sentiment else _write(sentiment, store.new_folder(version, "sentiment_index"))
-    combined_months = set(price_months) | sentiment_months
-    month_prices = read_parts(spark, prices, lambda m: m in combined_months)
-    combined = base.combined
-    if month_prices is not None:
-        written = write_months(
-            combined_metrics(month_prices.select(*schemas.PRICE_DATA_COLUMNS), spark.read.parquet(sentiment_path)),
-            store.new_folder(version, "combined_metrics"),
-        )
-        combined = replace_months(base.combined, written)
-    if watermark_micros is None:
-        watermark_micros = base.watermark_micros
-    commit = Commit(version, bars, prices, sentiment_path, combined, watermark_micros)
+    scores = store.write(sentiment, version, "sentiment_index") if score_months else base.sentiment
+    combined, daily = base.combined, base.daily
+    if months:
+        written: Parts = ()
+        month_prices = read_parts(spark, prices, lambda m: m in months)
+        if month_prices is not None:
+            rows = combined_metrics(month_prices.select(*schemas.PRICE_DATA_COLUMNS), spark.read.parquet(scores))
+            written = store.write_months(rows, version, "combined_metrics")
+        combined = replace_months(base.combined, written, months)
+        days = store.daily(base).where(~month_of(F.col("date")).isin(sorted(months))) if daily else None
+        new_days = read_parts(spark, combined, lambda m: m in months or not daily)
+        parts = [df for df in (days, daily_rollup(new_days) if new_days is not None else None) if df is not None]
+        daily = store.write_daily(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]), version)
+    commit = Commit(version, bars, prices, scores, combined, watermark_micros or base.watermark_micros, listed, daily)
     store.commit(commit)
     return commit
 
 
+def _replaced(
+    store: TableStore, parts: Parts, rows: DataFrame | None, counts: dict[int, int], dropped_months: set[int], kept: Callable[[DataFrame], DataFrame], version: int, table: str
+) -> Parts:
+    """Write the months of ``rows`` anew, with these in place of stored rows of the same symbol and date.
+
+    ``counts`` has the number of rows per month. Months with dropped symbols are written without them.
+    """
+    months = set(counts) | dropped_months
+    if not months:
+        return parts
+    old = read_parts(store.spark, parts, lambda m: m in months)
+    old = kept(old) if old is not None else None
+    if old is not None and counts:
+        keys = broadcast_if_small(rows.select("symbol", "date"), rows=sum(counts.values()))
+        rows = old.join(keys, ["symbol", "date"], "left_anti").unionByName(rows)
+    return replace_months(parts, store.write_months(rows if counts else old, version, table), months)
+
+
 def incremental_refresh(
     spark: SparkSession,
     bars: DataFrame,
@@ -435,25 +323,70 @@ def incremental_refresh(
 ) -> dict[str, DataFrame]:
     """One incremental run: merge the bars landed since the last run and return the current tables.
 
-    ``bars`` is every landed bar visible now (declared schema applied); read are those
-    landed after the stored watermark and the whole history of configured symbols that
-    the store does not hold yet. A run with nothing new leaves the store unchanged, and
-    an empty sentiment feed stops the run before it writes.
+    ``bars`` is every landed bar visible now (declared schema applied). Read are those landed
+    since the stored watermark, and the whole history of symbols that the store was not filled for
+    before. Symbols that ``watchlist`` no longer has are removed. A run with nothing new leaves the
+    store unchanged; one without any bar or score raises ``EmptyRefreshError`` before it writes.
     """
     store = TableStore(spark, store_root)
     base = store.current()
-    fresh = bars
+    wanted = watchlist.select("symbol").where("symbol IS NOT NULL").distinct()
+    fresh = late = bars
     if base is not None and base.watermark_micros is not None:
         seen = F.timestamp_micros(F.lit(base.watermark_micros))
-        fresh = bars.where(F.col("landed_at") > seen)
-        held = store.tables()["price_data"].select("symbol").distinct()
-        added = watchlist.select("symbol").distinct().join(held, "symbol", "left_anti")
-        history = bars.where(F.col("landed_at") <= seen).join(broadcast_if_small(added), "symbol", "left_semi")
-        late = fresh.unionByName(history.select(*fresh.columns))
-    else:
-        late = fresh
+        fresh = late = bars.where(F.col("landed_at") >= seen)
+        added = symbol_changes(store.symbols(base), wanted).where("change = 'added'").select("symbol").checkpoint()
+        if not added.isEmpty():
+            history = bars.where(F.col("landed_at") < seen).join(broadcast_if_small(added), "symbol", "left_semi")
+            late = fresh.unionByName(history.select(*fresh.columns))
     latest = fresh.agg(F.max(F.unix_micros(F.col("landed_at")))).first()[0]
-    if latest is None and base is None:
-        raise LookupError("no bar has landed yet; nothing to refresh")
-    merge_bars(store, landed_bars(late, watchlist, start_date), sentiment, (base.version + 1) if base else 1, latest)
+    merged = merge_bars(store, landed_bars(late, watchlist, start_date), sentiment, None, latest, wanted)
+    if merged is None and base is None:
+        raise EmptyRefreshError("no configured symbol has a bar yet; nothing to refresh")
     return store.tables()
+
+
+def recorded_refresh(
+    spark: SparkSession, bars: DataFrame, watchlist: DataFrame, pages: DataFrame, store_root: str, run_at_micros: int
+) -> bool:
+    """An incremental run over fetched sentiment ``pages`` that the store's journal records.
+
+    A page that cannot be read, or a lack of bars or scores, makes the run fail: it changes no
+    table, and the journal tells why. A run that the journal has already is not repeated.
+    Returns whether the run was applied.
+    """
+    store = TableStore(spark, store_root)
+    for run in store.runs():
+        if run.run_at_micros == run_at_micros:
+            return run.applied
+    shared_dir(spark)
+    pages = pages.checkpoint()  # a filter on the pages would otherwise run beside the parser, not before it
+    reason = None
+    try:
+        sentiment = parse_sentiment_feed(pages).checkpoint()
+    except (PySparkException, Py4JJavaError) as e:
+        told = e.java_exception.getMessage() if isinstance(e, Py4JJavaError) else str(e)
+        reason = f"sentiment feed: {told.splitlines()[0]}"
+    else:
+        try:
+            incremental_refresh(spark, bars, watchlist, sentiment, store_root)
+        except EmptyRefreshError as e:
+            reason = str(e)
+    if reason:
+        log.warning("run failed: %s", reason)
+    store.record_run(run_at_micros, reason is None, reason)
+    return reason is None
+
+
+def daily_history(spark: SparkSession, store_root: str) -> DataFrame:
+    """The daily figures as known after each recorded run: run_at, applied, and the columns of the rollup.
+
+    Failed runs show the figures that stayed in place; runs on an empty store have no row.
+    """
+    runs = [r for r in TableStore(spark, store_root).runs() if r.daily]
+    if not runs:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    days = spark.read.parquet(*sorted({r.daily for r in runs}))
+    listed = spark.createDataFrame([(r.run_at_micros, r.applied, r.daily) for r in runs], "run_at_micros long, applied boolean, folder string")
+    joined = days.join(F.broadcast(listed), "folder")
+    return joined.select(F.timestamp_micros("run_at_micros").alias("run_at"), "applied", *[c for c in days.columns if c != "folder"])

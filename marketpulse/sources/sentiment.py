@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The part of a page body the feed needs; other members and entry fields are ignored.
-PAGE_SCHEMA = "STRUCT<data: ARRAY<STRUCT<value: STRING, timestamp: STRING>>>"
+PAGE_SCHEMA = "STRUCT<data: ARRAY<STRUCT<value: STRING, timestamp: STRING>>, mark: BIGINT>"
 
 _INTEGER = r"^[+-]?[0-9]+$"
 
@@ -33,10 +33,12 @@ def parse_sentiment_feed(pages: DataFrame, column: str = "body") -> DataFrame:
     or has text behind it, or an entry whose value or timestamp is not an integer, fails the whole job:
     the check is a filter, so column pruning can never skip it.
     """
-    # Read as the only element of an array, since text behind a single document would go unnoticed.
-    framed = F.concat(F.lit("["), F.col(column), F.lit("]"))
-    parsed = pages.select(F.from_json(framed, f"ARRAY<{PAGE_SCHEMA}>", {"mode": "FAILFAST"}).alias("pages"))
-    one = F.when(F.size("pages") == 1, F.col("pages")[0]["data"])
+    # Read as the first of two elements of an array, the second being a hash of the page: text
+    # behind the document, even if it closes the array, would go unnoticed, but hides the hash.
+    mark = F.xxhash64(column)
+    framed = F.concat(F.lit("["), F.col(column), F.lit(',{"mark":'), mark.cast("string"), F.lit("}]"))
+    parsed = pages.select(F.from_json(framed, f"ARRAY<{PAGE_SCHEMA}>", {"mode": "FAILFAST"}).alias("pages"), mark.alias("mark"))
+    one = F.when((F.size("pages") == 2) & (F.col("pages")[1]["mark"] == F.col("mark")), F.col("pages")[0]["data"])
     checked = parsed.where(
         F.when(one.isNotNull(), F.lit(True)).otherwise(
             F.raise_error(F.lit("sentiment page is not one document with a data array"))

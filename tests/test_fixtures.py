@@ -282,6 +282,9 @@ def test_feed_padded_values_and_repeats(spark):
         '{"data": [{"value": "40", "timestamp": "1704067200"}',
         '{"meta": {}}',
         FEED_PAGE + " oops",
+        FEED_PAGE + "] oops",
+        FEED_PAGE + "] " + FEED_PAGE,
+        FEED_PAGE + ', {"mark":1}] ' + FEED_PAGE,
         FEED_PAGE + FEED_PAGE,
         FEED_PAGE + "," + FEED_PAGE,
         "",

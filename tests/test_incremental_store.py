@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from marketpulse import schemas
+from marketpulse.operators.analytics import daily_rollup
 from marketpulse.plans import incremental, refresh
 from marketpulse.plans.refresh import build_tables
 from marketpulse.session import new_run_dir
@@ -171,3 +172,65 @@ def test_reports_read_the_tables_of_their_own_landing(spark, tmp_path):
     assert {n: t.count() for n, t in refresh.refreshed_tables(spark, one).items()} == dict.fromkeys(
         ("price_data", "sentiment_index", "combined_metrics"), 0
     )
+
+
+def test_a_late_bar_rewrites_only_the_rows_that_depend_on_it(spark):
+    # Made-up bars from January to June; closes and volumes are missing from 15 February to 10 March.
+    days = _days(dt.date(2024, 1, 1), 180)
+    gap = (dt.date(2024, 2, 15), dt.date(2024, 3, 10))
+    rows = [_bar(i + 1, s, d, None if gap[0] <= d <= gap[1] else 10.0 + i % 7, None if gap[0] <= d <= gap[1] else 100 + i % 5) for s in ("AAA", "BBB") for i, d in enumerate(days) if d != dt.date(2024, 2, 20)]
+    store = incremental.TableStore(spark, new_run_dir(spark, "bounded-store"))
+    first = spark.createDataFrame(rows, schemas.LANDED_BARS)
+    v1 = incremental.merge_bars(store, first, _sentiment(spark))
+    late = spark.createDataFrame([_bar(900, "AAA", dt.date(2024, 2, 20), 55.0), _bar(901, "AAA", dt.date(2024, 7, 1), 12.0)], schemas.LANDED_BARS)
+    v2 = incremental.merge_bars(store, late, _sentiment(spark))
+    changed = {m for m, path in v2.prices if dict(v1.prices).get(m) != path}
+    assert changed == {202402, 202403, 202407}
+    full = build_tables(first.unionByName(late), _sentiment(spark))
+    assert all(_rows(store.tables()[name]) == _rows(full[name]) for name in full)
+    assert _rows(store.daily()) == _rows(daily_rollup(full["combined_metrics"]))
+
+
+def test_dropped_symbols_disappear_and_old_months_are_removed(spark):
+    root = new_run_dir(spark, "dropping-store")
+    bars = spark.createDataFrame(_first_batch(), schemas.LANDED_BARS)
+    configured = lambda *names: spark.createDataFrame([(n, None, None) for n in names], schemas.WATCHLIST)
+    feed = _sentiment(spark)
+    incremental.incremental_refresh(spark, bars, configured("AAA", "BBB", "never delivered"), feed, root)
+    store = incremental.TableStore(spark, root)
+    first = store.current()
+    assert store.symbols(first).count() == 3
+    tables = incremental.incremental_refresh(spark, bars, configured("BBB", "never delivered"), feed, root)
+    expected = build_tables(bars.where("symbol = 'BBB'"), feed)
+    assert all(_rows(tables[name]) == _rows(expected[name]) for name in expected)
+    assert _rows(store.daily()) == _rows(daily_rollup(expected["combined_metrics"]))
+    with pytest.raises(refresh.EmptyRefreshError):
+        incremental.incremental_refresh(spark, bars, configured("never delivered"), feed, root)
+    second = store.current()
+    assert store.remove_outdated(1) == []  # written by another object, so not for this one to delete
+    late = spark.createDataFrame([_bar(900, "BBB", dt.date(2024, 3, 20), 3.0)], schemas.LANDED_BARS)
+    v3 = incremental.merge_bars(store, late, feed)
+    again = spark.createDataFrame([_bar(901, "BBB", dt.date(2024, 3, 21), 4.0)], schemas.LANDED_BARS)
+    v4 = incremental.merge_bars(store, again, feed)
+    assert store.remove_outdated(2) == []
+    removed = store.remove_outdated(1)
+    assert set(removed) == {dict(parts)[202403] for parts in (v3.bars, v3.prices, v3.combined)}
+    assert second.prices[0] in v4.prices and store.tables()["price_data"].count() == 62
+
+
+def test_journal_of_applied_and_failed_runs(spark):
+    root = new_run_dir(spark, "journal-store")
+    bars = spark.createDataFrame(_first_batch(), schemas.LANDED_BARS)
+    watchlist = spark.createDataFrame([("AAA", None, None)], schemas.WATCHLIST)
+    # Made-up feed pages: a whole one, one cut off, one without entries, and one with another score.
+    entry = '{"data": [{"value": "%d", "timestamp": "1706140800"}]}'
+    bodies = [entry % 40, (entry % 50)[:-3], '{"data": []}', entry % 60]
+    applied = []
+    for i, body in enumerate(bodies + bodies[-1:]):
+        pages = spark.createDataFrame([(i, LANDED, body)], schemas.SENTIMENT_PAGES)
+        applied.append(incremental.recorded_refresh(spark, bars, watchlist, pages, root, 1000 * min(i, 3)))
+    assert applied == [True, False, False, True, True]
+    runs = incremental.TableStore(spark, root).runs()
+    assert [r.run_at_micros for r in runs] == [0, 1000, 2000, 3000] and runs[1].reason.startswith("sentiment feed")
+    history = incremental.daily_history(spark, root).where("date = '2024-01-25'").orderBy("run_at").collect()
+    assert [(r.applied, r.fear_greed) for r in history] == [(True, 40.0), (False, 40.0), (False, 40.0), (True, 60.0)]
