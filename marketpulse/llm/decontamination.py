@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.text import SIGNS, runs, words
+from marketpulse.llm.text import SIGNS, runs, slices, words
 from marketpulse.llm.work import stored
 from marketpulse.session import broadcast_if_small
 
@@ -75,7 +75,7 @@ class _Items:
 
 def _matches(batches: Iterator[pa.RecordBatch], items: _Items, coverage: float) -> Iterator[pa.RecordBatch]:
     least = items.least
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole, 1)):
         found = words(batch.column(1), SIGNS)
         seeds = runs(found.hashes, least)
         low = np.searchsorted(items.seeds, seeds)
