@@ -1,4 +1,4 @@
-"""Risk jobs: volatility alerts and the what-if analysis of the portfolio.
+"""Risk jobs: volatility alerts, the volatility forecast and the what-if analysis of the portfolio.
 
 Every function that takes (spark, root) reads the landed tables under ``root`` and works on
 the refreshed prices computed from them.
@@ -6,15 +6,21 @@ the refreshed prices computed from them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketpulse.operators import risk
+from marketpulse.operators import forecast, risk
 from marketpulse.plans.refresh import PRICE_DATA, refreshed_tables
 from marketpulse.session import new_run_dir
 from marketpulse.sources.tables import read_table, write_tables
 
 ALERT_LOG = "alert_log"
 NEW_ALERTS = "new_alerts"
+FORECAST_MODEL, FORECASTS, FORECAST_ERRORS = "volatility_model", "forecasts", "forecast_errors"
+
+log = logging.getLogger(__name__)
 
 
 def record_alerts(spark: SparkSession, prices: DataFrame, log: DataFrame | None, out_root: str) -> DataFrame:
@@ -38,3 +44,26 @@ def volatility_alerts(spark: SparkSession, root: str) -> DataFrame:
 def portfolio_what_if(spark: SparkSession, root: str) -> DataFrame:
     """Value at risk and stress loss of all symbols over the last year, by weighting."""
     return risk.portfolio_what_if(refreshed_tables(spark, root)[PRICE_DATA])
+
+
+def learn_and_forecast(spark: SparkSession, prices: DataFrame, out_root: str, holdout_days: int = forecast.HOLDOUT_DAYS) -> DataFrame:
+    """Learn from all but the last ``holdout_days`` and forecast these, seven rows ahead.
+
+    Writes the model, the forecasts and both mean errors under ``out_root``, a folder of its own for
+    each run. ``VolatilityModel.load`` and ``forecast_volatility`` apply the model to new bars.
+    """
+    cut = F.date_sub(prices.select(F.max("date")).scalar(), holdout_days)
+    rows = forecast.with_features(prices)
+    forecast.learn_volatility(rows, cut).save(spark, f"{out_root}/{FORECAST_MODEL}")
+    model = forecast.VolatilityModel.load(spark, f"{out_root}/{FORECAST_MODEL}")
+    write_tables({FORECASTS: forecast.forecast_volatility(rows.where(F.col("date") > cut), model)}, out_root)
+    made = read_table(spark, out_root, FORECASTS)
+    write_tables({FORECAST_ERRORS: forecast.forecast_errors(made)}, out_root)
+    errors = read_table(spark, out_root, FORECAST_ERRORS).first()
+    log.info("mean error over %d rows: %s forecast, %s present volatility", errors.rows, errors.forecast_error, errors.volatility_error)
+    return made
+
+
+def volatility_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of the last 90 days by a model that has learned from the days before."""
+    return learn_and_forecast(spark, refreshed_tables(spark, root)[PRICE_DATA], new_run_dir(spark, "forecast"))
