@@ -66,52 +66,71 @@ def _entities(x: Column) -> Column:
     return F.array(F.concat_ws(" ", F.lit("value"), x["kind"], value), F.concat_ws(" ", F.lit("kind"), x["kind"]), F.concat_ws(" ", F.lit("group"), x["kind"], group))
 
 
-def _revealing(held: DataFrame) -> DataFrame:
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.filter(F.split(text, f"[{APART}]+"), lambda w: w != ""))
+
+
+def _lower(words: str) -> Column:
+    """Each term of a word list, once."""
+    return F.explode(F.array_distinct(F.transform(words, F.lower))).alias("term")
+
+
+def _revealing(texts: DataFrame, owners: DataFrame) -> DataFrame:
     """Terms whose pointwise mutual information with an entity reaches ``DISCLOSURE`` of the entity's information.
 
-    ``held`` has the words, entities and values (as a hash) of each document. Copies of a
-    text are no further evidence for what different values have in common, so as many
-    different sets of values must be found with the term. Rare terms meet an entity by chance,
-    so only those count that chance would not yield among as many terms and entities as
-    there are documents.
+    ``owners`` are the documents with values: their entities, a hash of the values, their
+    words (``raw_words``) and those outside the values (``words``). Copies of a text are no further
+    evidence for what different values have in common, so as many different sets of values must
+    be found with the term. Rare terms meet an entity by chance, so only those count that chance
+    would not yield among as many terms and entities as there are documents.
     """
-    owners = held.where(F.size("entities") > 0)
     known = owners.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("with_entity"))
     known = broadcast_if_small(stored(known.where(F.col("with_entity") >= MIN_DOCUMENTS), "entities"))
-    pairs = owners.select("values", "words", F.explode("entities").alias("entity")).join(known.select("entity"), "entity", "left_semi")
-    pairs = pairs.select("entity", "values", F.explode(F.array_distinct(F.transform("words", F.lower))).alias("term"))
-    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("both"), F.count_distinct("values").alias("sets"))
-    together = together.where((F.col("both") >= MIN_DOCUMENTS) & ((F.col("sets") >= MIN_DOCUMENTS) | F.col("entity").startswith("value ")))
-    together = stored(together, "together")
+    met = owners.select("values", "words", F.explode("entities").alias("entity")).join(known.select("entity"), "entity", "left_semi")
+    met = met.select("entity", "values", _lower("words"))
+    together = stored(met.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= MIN_DOCUMENTS), "together")
     terms = broadcast_if_small(stored(together.select("term").distinct(), "terms"))
-    words = held.select(F.explode(F.array_distinct(F.transform("words", F.lower))).alias("term"))
-    spread = words.join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
-    total = F.lit(float(max(2, held.count())))
+    # Words inside values do not count as terms, so those of the owners are taken back and counted anew.
+    every = [(texts.select(_words(F.col("text")).alias("words")), 1), (owners.select(F.col("raw_words").alias("words")), -1), (owners.select("words"), 1)]
+    counted = [df.select(_lower("words"), F.lit(n).alias("n")).join(terms, "term", "left_semi") for df, n in every]
+    spread = counted[0].unionAll(counted[1]).unionAll(counted[2]).groupBy("term").agg(F.sum("n").alias("with_term"))
+    total = F.lit(float(max(2, texts.count())))
     share = F.log2(F.col("both") * total / (F.col("with_term") * F.col("with_entity"))) / F.log2(total / F.col("with_entity"))
     part, rate = F.col("both") / F.col("with_term"), F.col("with_entity") / total
     rest = F.when(part < 1, (1 - part) * F.log((1 - part) / F.greatest(1 - rate, 1 / total))).otherwise(0.0)
     surprise = F.col("with_term") * (part * F.log(part / rate) + rest)  # chance does as well with at most exp(-surprise)
     told = together.join(spread, "term").join(known, "entity").where((share >= DISCLOSURE) & (surprise > 2 * F.log(total)))
-    return told.select("term").distinct()
+    told = broadcast_if_small(stored(told.select("entity", "term"), "told"))
+    sets = met.join(told, ["entity", "term"], "left_semi").groupBy("entity", "term").agg(F.count_distinct("values").alias("sets"))
+    return sets.where((F.col("sets") >= MIN_DOCUMENTS) | F.col("entity").startswith("value ")).select("term").distinct()
 
 
 def _with_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Each row of ``docs`` as row, its text, and the spans of its personal data."""
-    text = lambda column: F.coalesce(column, F.lit(""))
-    rows = stored(docs.select(F.struct("*").alias("row"), _known(text(F.col(text_col))).alias("spans")), "personal")
-    rows = rows.withColumn("text", text(F.col("row")[text_col])).withColumn("key", F.xxhash64(F.col("row")[id_col], "text"))
-    blank = _replaced(F.col("text"), F.col("spans"), lambda x: F.lit(" "))
-    words = F.array_distinct(F.filter(F.split(F.when(F.size("spans") > 0, blank).otherwise(F.col("text")), f"[{APART}]+"), lambda w: w != ""))
+    """Each row of ``docs`` as row, its text, and the spans of its personal data.
+
+    Texts are read again for each step and never stored; only what the documents with values hold is.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = docs.select(text.alias("text"))
+    owners = texts.select("text", _known(F.col("text")).alias("spans")).where(F.size("spans") > 0)
+    outside = _replaced(F.col("text"), F.col("spans"), lambda x: F.lit(" "))
     entities = F.array_distinct(F.flatten(F.transform("spans", _entities)))
-    held = stored(rows.select("key", words.alias("words"), entities.alias("entities"), F.xxhash64(F.transform("spans", lambda x: x["value"])).alias("values")), "words")
-    terms = broadcast_if_small(stored(_revealing(held), "revealing"))
-    told = held.select("key", F.explode("words").alias("word")).withColumn("term", F.lower("word")).join(terms, "term", "left_semi")
+    values = F.xxhash64(F.transform("spans", lambda x: x["value"]))
+    owners = stored(owners.select(_words(F.col("text")).alias("raw_words"), _words(outside).alias("words"), entities.alias("entities"), values.alias("values")), "owners")
+    terms = stored(_revealing(texts, owners), "revealing")
+    rows = docs.select(F.struct("*").alias("row"), text.alias("text"), _known(text).alias("spans"))
+    if terms.isEmpty():
+        return rows
+    keyed = rows.withColumn("key", F.xxhash64(F.col("row")[id_col], "text"))
+    words = keyed.select("key", F.explode(_words(F.col("text"))).alias("word"))
+    told = words.withColumn("term", F.lower("word")).join(broadcast_if_small(terms), "term", "left_semi")
     told = stored(told.groupBy("key").agg(F.collect_set("word").alias("told")), "told")  # bounded by one text's words
-    rows = rows.join(broadcast_if_small(told, max_rows=200_000), "key", "left")
+    keyed = keyed.join(broadcast_if_small(told, max_rows=200_000), "key", "left")
     pattern = F.concat(F.lit(f"(?<![^{APART}])(?:"), F.array_join("told", "|"), F.lit(f")(?![^{APART}])"))
     apart = lambda x: ~F.exists("spans", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-    found = F.when(F.col("told").isNotNull(), F.filter(matches(F.col("text"), pattern), apart)).otherwise(F.expr("cast(array() AS array<struct<start:int,end:int,value:string>>)"))
-    return rows.select("row", "text", F.concat("spans", of_kind(found, "term", len(KINDS))).alias("spans"))
+    none = F.expr("cast(array() AS array<struct<start:int,end:int,value:string>>)")
+    found = F.when(F.col("told").isNotNull(), F.filter(matches(F.col("text"), pattern), apart)).otherwise(none)
+    return keyed.select("row", "text", F.concat("spans", of_kind(found, "term", len(KINDS))).alias("spans"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
