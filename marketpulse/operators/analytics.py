@@ -88,7 +88,7 @@ def daily_rollup(combined: DataFrame) -> DataFrame:
     return combined.groupBy("date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("symbol").alias("symbols"),
-        *[F.avg(c).alias(c) for c in ("fear_greed", "volatility", "market_health")],
+        *[F.avg(c).alias(c) for c in ("fear_greed", "volatility", "market_health") if c in combined.columns],
         F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("volume"),
     )
 
@@ -181,7 +181,7 @@ def asset_scorecard(
 
 def scorecard_presets(
     combined: DataFrame,
-    lookbacks: dict[str, int | None] | None = None,
+    lookbacks: Sequence[int | None] = LOOKBACK_PRESETS,
     days: Sequence[int] = MOMENTUM_DAYS,
     rows: int = TRAILING_ROWS,
 ) -> DataFrame:
@@ -194,11 +194,10 @@ def scorecard_presets(
     scope, and its window start is the first row in both the window and the
     scope. Symbols with no row in a scope, or no window return, are left out.
     """
-    lookbacks = dict(LOOKBACK_PRESETS if lookbacks is None else lookbacks)
     latest = combined.select(F.max("date")).scalar()
     flags = {
         f"_in{i}": F.lit(True) if lb is None else F.col("date") >= F.date_sub(latest, int(lb))
-        for i, lb in enumerate(lookbacks.values())
+        for i, lb in enumerate(lookbacks)
     }
     x = _with_symbol_context(combined.withColumns(flags))
     newest = F.col("_rn") == 1
@@ -209,7 +208,7 @@ def scorecard_presets(
         F.max(F.when(newest, F.col("volume"))).alias("volume"),
     ]
     cells = []
-    for i, (label, lb) in enumerate(lookbacks.items()):
+    for i, lb in enumerate(lookbacks):
         flag = F.col(f"_in{i}")
         aggs.append(F.max(newest & flag).alias(f"_any{i}"))
         aggs.append(F.avg(F.when(flag & (F.col("_rn") <= rows), F.col("volatility"))).alias(f"_vol{i}"))
@@ -218,7 +217,6 @@ def scorecard_presets(
             aggs.append(F.min_by(F.col("close"), start).alias(f"_start{i}_{d}"))
             cells.append(
                 F.struct(
-                    F.lit(label).alias("lookback"),
                     F.lit(lb).cast("int").alias("lookback_days"),
                     F.lit(int(d)).alias("momentum_days"),
                     F.col(f"_any{i}").alias("_in_scope"),
@@ -231,7 +229,6 @@ def scorecard_presets(
         g.select("symbol", "latest_close", "market_health", "volume", F.inline(F.array(*cells)))
         .where(F.col("_in_scope") & F.col("window_return").isNotNull())
         .select(
-            "lookback",
             "lookback_days",
             "momentum_days",
             "symbol",
@@ -423,30 +420,25 @@ def health_delta_periods(performance_days: int) -> int:
 def portfolio_kpis(
     scoped: DataFrame, scoped_sent: DataFrame, performance_days: int = DEFAULT_PERFORMANCE_DAYS
 ) -> DataFrame:
+    """The headline KPIs of a scope; see ``kpis_of_days``."""
+    return kpis_of_days(daily_rollup(scoped), scoped_sent, performance_days)
+
+
+def kpis_of_days(days: DataFrame, scoped_sent: DataFrame, performance_days: int = DEFAULT_PERFORMANCE_DAYS) -> DataFrame:
     """Four headline KPIs: (kpi, latest value, percent change against a fixed number of observations back).
 
-    An empty series omits its KPI and an empty scope omits all four.
+    ``days`` is a daily rollup, computed from a scope or read from a store. An empty series
+    omits its KPI and an empty scope omits all four.
     """
-    zero = F.lit(0).cast("int")
-
-    def series(df: DataFrame, kpi: str, value: Column, tie: Column, periods: int) -> DataFrame:
-        return df.select(
-            F.lit(kpi).alias("kpi"),
-            F.col("date"),
-            tie.alias("_tie"),
-            value.cast("double").alias("_value"),
-            F.lit(periods).alias("_periods"),
-        )
-
-    parts = [
-        series(daily_health(scoped), "health", F.col("market_health"), zero, health_delta_periods(performance_days)),
-        series(daily_volatility(scoped), "volatility", F.col("volatility"), zero, VOLATILITY_DELTA_PERIODS),
-        series(daily_volume(scoped), "volume", F.col("daily_volume"), zero, VOLUME_DELTA_PERIODS),
-        series(scoped_sent, "sentiment", F.col("fear_greed"), F.col("fear_greed"), SENTIMENT_DELTA_PERIODS),
+    series = [
+        ("health", "market_health", health_delta_periods(performance_days)),
+        ("volatility", "volatility", VOLATILITY_DELTA_PERIODS),
+        ("volume", "volume", VOLUME_DELTA_PERIODS),
     ]
-    s = parts[0]
-    for p in parts[1:]:
-        s = s.unionByName(p)
+    value = lambda kpi, c, periods: F.struct(F.lit(kpi).alias("kpi"), F.lit(0).alias("_tie"), F.col(c).cast("double").alias("_value"), F.lit(periods).alias("_periods"))
+    s = days.select("date", F.inline(F.array(*[value(*x) for x in series])))
+    sentiment = [F.lit("sentiment").alias("kpi"), F.col("fear_greed").alias("_tie"), F.col("fear_greed").cast("double").alias("_value")]
+    s = s.unionByName(scoped_sent.select("date", *sentiment, F.lit(SENTIMENT_DELTA_PERIODS).alias("_periods")))
     s = s.where(F.col("_value").isNotNull())
     w = Window.partitionBy("kpi").orderBy(F.col("date").desc(), F.col("_tie").desc())
     newest = s.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.col("_periods") + 1)
@@ -462,8 +454,9 @@ def portfolio_kpis(
         (F.col("_latest") * scale).alias("value"),
         F.when(F.col("_n") > F.col("_periods"), pct_change(F.col("_latest"), F.col("_base"))).alias("delta_pct"),
     )
-    in_scope = scoped.select(F.count(F.lit(1))).scalar()
-    return out.where(in_scope > 0)
+    # Every day has a volume, so without that KPI there is no day in scope.
+    in_scope = F.max(F.col("kpi") == "volume").over(Window.partitionBy(F.lit(0)))
+    return out.withColumn("_any", in_scope).where("_any").drop("_any")
 
 
 # --- display formatting -----------------------------------------------------

@@ -172,20 +172,42 @@ def audit_value_ranges(sentiment: DataFrame, combined: DataFrame) -> DataFrame:
 def run_audit(
     prices: DataFrame, sentiment: DataFrame, combined: DataFrame, as_of: str | dt.datetime
 ) -> DataFrame:
-    """The seven rules in order, every row stamped with the one run timestamp ``as_of``."""
-    rules = [
-        audit_missing_dates(combined),
-        audit_duplicates(combined),
-        audit_negative_values(prices),
-        audit_volatility_outliers(combined),
-        audit_consistency(combined),
-        audit_freshness(combined, as_of),
-        audit_value_ranges(sentiment, combined),
+    """The seven rules in order, every row stamped with the one run timestamp ``as_of``.
+
+    Gives what the single rules give, from two scans of ``combined``: one for the outlier
+    threshold, one that counts rows by symbol and date. These counts are then summed up by symbol
+    and by date, and the few figures of all rules come from that.
+    """
+    flag = lambda condition: F.count_if(F.coalesce(condition, F.lit(False)))
+    scored = combined.select("symbol", "date", "volatility").withColumn("_limit", volatility_threshold(combined))
+    keys = scored.groupBy("symbol", "date").agg(
+        F.count(F.lit(1)).alias("n"), flag(F.col("volatility") > F.col("_limit")).alias("outliers"), flag(F.col("volatility") < 0).alias("negative")
+    )
+    parts = keys.groupingSets([["symbol"], ["date"]], "symbol", "date").agg(
+        F.grouping("date").alias("_of_symbol"), F.sum("n").alias("n"), F.count_if(F.col("n") > 1).alias("repeated"), F.sum("outliers").alias("outliers"), F.sum("negative").alias("negative")
+    )
+    of_symbol = F.col("_of_symbol") == 1
+    total = lambda c: F.coalesce(F.sum(F.when(of_symbol, F.col(c))), F.lit(0))
+    size = F.when(of_symbol, F.col("n"))
+    found = parts.agg(
+        F.min("date").alias("lo"), F.max("date").alias("hi"), F.count("date").alias("days"), F.count_if(of_symbol).alias("symbols"),
+        F.coalesce(F.max(size) - F.min(size), F.lit(0)).alias("spread"), *[total(c).alias(c) for c in ("repeated", "outliers", "negative")],
+    )
+    span = F.coalesce(F.datediff("hi", "lo") + 1, F.lit(0))
+    age = _age_days(F.col("hi"), as_of)
+    bad_prices = prices.select(F.count_if(_negative("close") | _negative("volume"))).scalar()
+    bad_scores = sentiment.select(flag((F.col("fear_greed") < SCORE_MIN) | (F.col("fear_greed") > SCORE_MAX))).scalar()
+    figures = [
+        (span, span - F.col("days")),
+        (F.col("repeated"), F.col("repeated")),
+        (bad_prices, bad_prices),
+        (F.col("outliers"), F.col("outliers")),
+        (F.col("symbols"), F.col("spread")),
+        (F.coalesce(age, F.lit(0)), F.when(F.col("hi").isNull() | (age > MAX_AGE_DAYS), 1).otherwise(0)),
+        (F.lit(2), F.col("negative") + bad_scores),
     ]
-    out = rules[0]
-    for r in rules[1:]:
-        out = out.unionByName(r)
-    return out.withColumn("timestamp", _as_of(as_of))
+    rows = [F.struct(F.lit(rule).alias("rule_name"), a.cast("bigint").alias("record_count"), b.cast("bigint").alias("issues_found")) for rule, (a, b) in zip(RULES, figures)]
+    return found.select(F.inline(F.array(*rows))).withColumn("timestamp", _as_of(as_of))
 
 
 def audit_total(results: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketpulse.session import broadcast_if_small
 
 # Lookback presets of the report, in days; None keeps the whole history.
-LOOKBACK_PRESETS = {"Last 90 days": 90, "Last 180 days": 180, "Year to date": 365, "Full history": None}
+LOOKBACK_PRESETS = (90, 180, 365, None)
 DEFAULT_LOOKBACK_DAYS = 90
 
 # How many preferred symbols form the default selection, and the fallback count.
@@ -108,11 +108,6 @@ def scope_counts(scoped: DataFrame, selected: DataFrame) -> DataFrame:
     )
 
 
-def order_by_date(df: DataFrame) -> DataFrame:
-    """Chronological order, for final output only."""
-    return df.orderBy("date", *[c for c in ("symbol",) if c in df.columns])
-
-
 def last_update_date(combined: DataFrame) -> DataFrame:
     """Latest loaded date as one row (NULL when the table is empty): the resume point of a load."""
     return combined.agg(F.max("date").alias("last_date"))
@@ -121,10 +116,9 @@ def last_update_date(combined: DataFrame) -> DataFrame:
 def missing_symbols(expected: DataFrame, bars: DataFrame) -> DataFrame:
     """Expected symbols that delivered no bar; a run goes on without them.
 
-    Delivered symbols are reduced to distinct values map-side before any
-    shuffle, so a symbol with a tenth of all bars costs one row per task; the
-    anti join broadcasts them after a size check.
+    The bars are first limited to expected symbols, then reduced to distinct symbols by each
+    task, so they are read once and a symbol with a tenth of all bars costs one row per task.
     """
-    delivered = bars.select("symbol").distinct()
     wanted = expected.select("symbol").where(F.col("symbol").isNotNull())
-    return wanted.join(broadcast_if_small(delivered), "symbol", "left_anti")
+    delivered = bars.select("symbol").join(broadcast_if_small(wanted), "symbol", "left_semi").distinct()
+    return wanted.join(delivered, "symbol", "left_anti")

@@ -146,7 +146,7 @@ ASSET_SCORECARD = SCOPE + _SCORECARD + "SELECT * FROM scorecard"
 # The scorecard for each lookback preset and each momentum window, every scope cut from the whole table.
 ASSET_SCORECARD_PRESETS = REFRESHED_TABLES + """
 , presets(lookback, lookback_days) AS (
-    VALUES ('Last 90 days', 90), ('Last 180 days', 180), ('Year to date', 365), ('Full history', NULL)
+    VALUES (1, 90), (2, 180), (3, 365), (4, NULL)
 )
 , xp AS (
     SELECT p.lookback, p.lookback_days::INTEGER AS lookback_days, c.*
@@ -185,7 +185,7 @@ ASSET_SCORECARD_PRESETS = REFRESHED_TABLES + """
         FROM xp
     ) WHERE rn <= 7 GROUP BY lookback, symbol
 )
-SELECT r.lookback, l.lookback_days, r.days AS momentum_days, r.symbol, r.window_return,
+SELECT l.lookback_days, r.days AS momentum_days, r.symbol, r.window_return,
        l.close AS latest_close, t.avg_volatility, l.market_health, l.volume
 FROM p_returns r
 JOIN p_latest l ON r.lookback = l.lookback AND r.symbol = l.symbol

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketpulse import schemas
+from marketpulse.operators.scope import DEFAULT_LOOKBACK_DAYS, Symbols, filter_symbols
 
 # The folder key of a stored month: yyyymm of the row's date.
 MONTH = "_month"
@@ -206,6 +207,20 @@ class TableStore:
     def combined_metrics(self, commit: Commit) -> DataFrame:
         return read_parts(self.spark, commit.combined).select(*schemas.COMBINED_COLUMNS)
 
+    def recent_metrics(self, symbols: Symbols = None, lookback_days: int = DEFAULT_LOOKBACK_DAYS, commit: Commit | None = None) -> DataFrame:
+        """The report scope of the combined table, as ``scoped_metrics`` gives it, from its own months only.
+
+        The newest month with a row of the selected symbols tells where the scope ends.
+        """
+        commit = commit or self.current()
+        latest, months = None, [month for month, _ in commit.combined]
+        while latest is None and months:
+            newest = months.pop()
+            latest = filter_symbols(read_parts(self.spark, commit.combined, lambda m: m == newest), symbols).agg(F.max("date")).first()[0]
+        start = (latest or dt.date.max) - dt.timedelta(days=lookback_days)
+        rows = read_parts(self.spark, commit.combined, lambda m: m >= (start.year * 100 + start.month if latest else 0))
+        return filter_symbols(rows.select(*schemas.COMBINED_COLUMNS), symbols).where(F.col("date") >= F.lit(start))
+
     def tables(self, commit: Commit | None = None) -> dict[str, DataFrame]:
         """The three public tables of a commit (the current one by default)."""
         commit = commit or self.current()

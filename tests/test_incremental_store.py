@@ -8,6 +8,7 @@ import pytest
 
 from marketpulse import schemas
 from marketpulse.operators.analytics import daily_rollup
+from marketpulse.operators.scope import scoped_metrics
 from marketpulse.plans import incremental, refresh
 from marketpulse.plans.refresh import build_tables
 from marketpulse.session import new_run_dir
@@ -189,6 +190,11 @@ def test_a_late_bar_rewrites_only_the_rows_that_depend_on_it(spark):
     full = build_tables(first.unionByName(late), _sentiment(spark))
     assert all(_rows(store.tables()[name]) == _rows(full[name]) for name in full)
     assert _rows(store.daily()) == _rows(daily_rollup(full["combined_metrics"]))
+    for symbols, months in ((None, {"202406", "202407"}), (["BBB"], {"202405", "202406"})):
+        scope = store.recent_metrics(symbols, 30)
+        assert {path.split("_month=")[1][:6] for path in scope.inputFiles()} == months
+        assert _rows(scope) == _rows(scoped_metrics(full["combined_metrics"], symbols, 30))
+    assert store.recent_metrics(["none"], 30).count() == 0
 
 
 def test_dropped_symbols_disappear_and_old_months_are_removed(spark):

@@ -118,18 +118,17 @@ def test_scorecard_presets_equal_one_scorecard_per_preset(spark, folder):
         return tuple("" if v is None else (round(v, 9) if isinstance(v, float) else str(v)) for v in r)
 
     expected = []
-    for label, lookback in scope.LOOKBACK_PRESETS.items():
+    for lookback in scope.LOOKBACK_PRESETS:
         scoped = scope.scoped_metrics(combined, None, lookback)
         for days in analytics.MOMENTUM_DAYS:
             card = analytics.asset_scorecard(scoped, days)
             tagged = card.select(
-                F.lit(label).alias("lookback"),
                 F.lit(lookback).cast("int").alias("lookback_days"),
                 F.lit(days).alias("momentum_days"),
                 *card.columns,
             )
             expected += [key(r) for r in tagged.collect()]
-    assert got.columns == ["lookback", "lookback_days", "momentum_days"] + card.columns
+    assert got.columns == ["lookback_days", "momentum_days"] + card.columns
     assert sorted(key(r) for r in got.collect()) == sorted(expected)
     assert len(expected) > 0
     combined.unpersist()

@@ -6,9 +6,9 @@ import os
 
 import pytest
 
-from marketpulse.operators import analytics, features
+from marketpulse.operators import analytics, features, quality
 from marketpulse.plans import audit_jobs, incremental, refresh_jobs, report_jobs
-from marketpulse.plans.refresh import load_landing
+from marketpulse.plans.refresh import load_landing, refreshed_tables
 from tests.conftest import data_dir
 
 
@@ -92,3 +92,11 @@ def test_warmup_lookup_limits_rows_before_the_shuffle(spark):
     exchange = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(symbol" in line]
     # The plan prints top-down, so the partial limit below the exchange comes after it.
     assert limits and exchange and min(exchange) < min(limits)
+
+
+def test_audit_and_kpis_scan_the_combined_table_few_times(spark, root):
+    combined = refreshed_tables(spark, root)["combined_metrics"]
+    scans = lambda df: sum("FileScan parquet" in line and "volatility" in line for line in plan_of(df).splitlines())
+    prices, sentiment = (refreshed_tables(spark, root)[t] for t in ("price_data", "sentiment_index"))
+    assert scans(quality.run_audit(prices, sentiment, combined, "2027-01-03 12:00:00")) == 2
+    assert scans(analytics.portfolio_kpis(combined, sentiment)) == 1
