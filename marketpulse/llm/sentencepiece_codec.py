@@ -50,7 +50,7 @@ def _table(model: str) -> ChunkTable:
         for ids in processor.encode(["a" + chunk for chunk in new], num_threads=1):
             yield np.array(ids[lead:], np.int32).tobytes()
 
-    return ChunkTable(encode, most_chars=3_000_000)
+    return ChunkTable(encode, most_chars=1_000_000)
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], model: str, at: int) -> Iterator[pa.RecordBatch]:
