@@ -217,8 +217,10 @@ class TableStore:
         while latest is None and months:
             newest = months.pop()
             latest = filter_symbols(read_parts(self.spark, commit.combined, lambda m: m == newest), symbols).agg(F.max("date")).first()[0]
-        start = (latest or dt.date.max) - dt.timedelta(days=lookback_days)
-        rows = read_parts(self.spark, commit.combined, lambda m: m >= (start.year * 100 + start.month if latest else 0))
+        if latest is None:
+            return self.combined_metrics(commit).limit(0)
+        start = latest - dt.timedelta(days=lookback_days)
+        rows = read_parts(self.spark, commit.combined, lambda m: start.year * 100 + start.month <= m <= newest)
         return filter_symbols(rows.select(*schemas.COMBINED_COLUMNS), symbols).where(F.col("date") >= F.lit(start))
 
     def tables(self, commit: Commit | None = None) -> dict[str, DataFrame]:
