@@ -1,13 +1,12 @@
 """Benchmark passages in training documents, found by greedy string tiling.
 
 Runs of words that a document shares with a benchmark item are seeds. They are found with
-running hashes, extended to maximal matches, and marked from the longest down without
+running hashes, and the matches around them are marked from the longest down without
 overlap. The share of the item that is marked does not depend on the order of its parts.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.text import SIGNS, runs, slices, words
+from marketpulse.llm.text import SIGNS, Words, long_runs, runs, slices, words
 from marketpulse.llm.work import stored
 from marketpulse.session import broadcast_if_small
 
@@ -25,80 +24,121 @@ BLOCK_ITEMS = 20_000
 _FOUND = "item_id long, coverage double, tiles array<struct<item_word:long, doc_word:long, n_words:long>>"
 
 
-def tiles(item_at: np.ndarray, doc_at: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """Longest non-overlapping matches (item word, document word, words), from the seeds' places.
+Placed = tuple[np.ndarray, np.ndarray]  # places of words in ascending order, and the words' hashes
 
-    A seed is a match of ``least`` words. Seeds in step form a maximal match; what marked
-    words leave of a match is considered again while it has ``least`` words.
+
+def _runs_at(words: Placed, n: int) -> Placed:
+    """First place and hash of every run of ``n`` words without a gap."""
+    at, hashes = words
+    whole = np.flatnonzero(at[n - 1 :] - at[: max(0, len(at) - n + 1)] == n - 1)
+    return at[whole], long_runs(hashes, n)[whole]
+
+
+def _common_run(item: Placed, doc: Placed, n: int) -> tuple[int, int] | None:
+    """Places in item and document of a run of ``n`` words in both: the first one of the document."""
+    (item_at, item_runs), (doc_at, doc_runs) = _runs_at(item, n), _runs_at(doc, n)
+    shared = np.flatnonzero(np.isin(doc_runs, item_runs))
+    return (int(item_at[np.argmax(item_runs == doc_runs[shared[0]])]), int(doc_at[shared[0]])) if len(shared) else None
+
+
+def tiles(item: Placed, doc: Placed, least: int) -> list[tuple[int, int, int]]:
+    """Longest non-overlapping matches of ``least`` words or more: (item word, document word, words).
+
+    The length of the longest match is found by halving, since a match of n words holds one
+    of n - 1. Its words are taken out on both sides, and the search goes on at that length.
     """
-    order = np.lexsort((item_at, doc_at - item_at))
-    item_at, doc_at = item_at[order], doc_at[order]
-    breaks = np.flatnonzero((np.diff(item_at) != 1) | (np.diff(doc_at) != 1)) + 1
-    first, last = np.append(0, breaks), np.append(breaks, len(item_at)) - 1
-    heap = [(-int(item_at[b] - item_at[a]) - least, int(doc_at[a]), int(item_at[a])) for a, b in zip(first, last)]
-    heapq.heapify(heap)
-    marked_item, marked_doc, found = set(), set(), []
-    while heap:
-        n, d, i = heapq.heappop(heap)
-        free = [i + k not in marked_item and d + k not in marked_doc for k in range(-n)]
-        if all(free):
-            marked_item.update(range(i, i - n))
-            marked_doc.update(range(d, d - n))
-            found.append((i, d, -n))
-            continue
-        k = 0
-        while k < len(free):
-            end = k
-            while end < len(free) and free[end]:
-                end += 1
-            if end - k >= least:
-                heapq.heappush(heap, (k - end, d + k, i + k))
-            k = end + 1
+    found, most = [], min(len(item[0]), len(doc[0]))
+    while most >= least:
+        best, low, high, n = None, least - 1, most, most
+        while low < high:
+            match = _common_run(item, doc, n)
+            if match:
+                best, low = match, n
+            else:
+                high = n - 1
+            n = (low + high + 1) // 2
+        if not best:
+            break
+        found.append((*best, low))
+        item, doc = (tuple(x[(w[0] < a) | (w[0] >= a + low)] for x in w) for w, a in zip((item, doc), best))
+        most = min(low, len(item[0]), len(doc[0]))
     return sorted(found)
 
 
 class _Items:
-    """The seeds of a block of benchmark items, sorted by hash."""
-
-    def __init__(self, block: pa.Table, least: int):
-        block = block.combine_chunks()
-        self.ids = block.column("item_id").to_pylist()
-        found = words(block.column("text").chunk(0) if len(block) else pa.array([], pa.string()), SIGNS)
-        self.size = np.diff(found.row)
-        self.least = least
-        item = np.repeat(np.arange(len(self.size)), self.size)
-        seeds = runs(found.hashes, least)
-        inside = np.flatnonzero(item[: len(seeds)] == item[least - 1 :]) if len(seeds) else np.zeros(0, int)
-        inside = inside[np.argsort(seeds[inside], kind="stable")]
-        self.seeds, self.item, self.place = seeds[inside], item[inside], (np.arange(len(item)) - found.row[item])[inside]
-
-
-def _matches(batches: Iterator[pa.RecordBatch], items: _Items, coverage: float) -> Iterator[pa.RecordBatch]:
-    least = items.least
+    """Benchmark items of a block that share a seed width, with their seeds sorted by hash."""
+
+    def __init__(self, ids: list[int], hashes: list[np.ndarray], width: int):
+        self.ids, self.hashes, self.width = ids, hashes, width
+        self.size = np.array([len(h) for h in hashes])
+        own = [runs(h, width) for h in hashes]
+        seeds, count = np.concatenate(own), np.array([len(s) for s in own])
+        order = np.argsort(seeds, kind="stable")
+        self.item = np.repeat(np.arange(len(own)), count)[order]
+        self.place = np.concatenate([np.arange(n) for n in count])[order]
+        self.seeds, first = np.unique(seeds[order], return_index=True)
+        self.first = np.append(first, len(seeds))  # where the places of each distinct seed begin
+
+
+def _by_width(block: pa.Table, least: int) -> list[_Items]:
+    """The items of a block: those of fewer than ``least`` words are one seed each."""
+    block = block.combine_chunks()
+    if not len(block):
+        return []
+    found = words(block.column("text").chunk(0), SIGNS)
+    size, ids = np.minimum(np.diff(found.row), least), block.column("item_id").to_pylist()
+    groups = {int(w): np.flatnonzero(size == w) for w in np.unique(size) if w}
+    return [_Items([ids[i] for i in own], [found.hashes[found.row[i] : found.row[i + 1]] for i in own], w) for w, own in groups.items()]
+
+
+def _tiled(found: Words, items: _Items, coverage: float) -> Iterator[tuple[int, int, float, list[tuple[int, int, int]]]]:
+    """Row, item, coverage and tiles of every text that holds ``coverage`` of an item.
+
+    Equal seeds of a text count once when texts meet items, so repeated words make no more
+    pairs. Only where the shared seeds reach the coverage are the tiles worked out.
+    """
+    width = items.width
+    seeds = runs(found.hashes, width)
+    seed = np.minimum(np.searchsorted(items.seeds, seeds), len(items.seeds) - 1)
+    hits = np.flatnonzero(items.seeds[seed] == seeds)
+    row = np.searchsorted(found.row, hits, "right") - 1
+    inside = hits + width <= found.row[row + 1]
+    hits, row = hits[inside], row[inside]
+    seed = seed[hits]
+    rows, kinds = np.divmod(np.unique(row * len(items.seeds) + seed), len(items.seeds))
+    count = items.first[kinds + 1] - items.first[kinds]
+    at = np.arange(count.sum()) + np.repeat(items.first[kinds] - (np.cumsum(count) - count), count)
+    rows, item, place = np.repeat(rows, count), items.item[at], items.place[at]
+    order = np.lexsort((place, item, rows))
+    rows, item, place, at = rows[order], item[order], place[order], at[order]
+    starts = np.flatnonzero(np.append(True, (np.diff(rows) != 0) | (np.diff(item) != 0))) if len(rows) else np.zeros(0, int)
+    covers = np.minimum(np.append(np.diff(place), width), width)
+    covers[starts[1:] - 1] = width
+    ends = np.append(starts[1:], len(rows))
+    reached = np.add.reduceat(covers, starts) >= coverage * items.size[item[starts]] if len(starts) else starts
+    for a, b in zip(starts[reached], ends[reached]) if len(starts) else ():
+        r, i = int(rows[a]), int(item[a])
+        own = slice(*np.searchsorted(row, [r, r + 1]))
+        shared = np.unique(np.searchsorted(items.first, at[a:b], "right") - 1)
+        begin = hits[own][np.isin(seed[own], shared)]
+        edge = np.zeros(found.row[r + 1] - found.row[r] + 1, np.int64)
+        np.add.at(edge, begin - found.row[r], 1)
+        np.add.at(edge, begin - found.row[r] + width, -1)
+        doc_at = np.flatnonzero(np.cumsum(edge)[:-1])
+        tiled = tiles((np.arange(items.size[i]), items.hashes[i]), (doc_at, found.hashes[doc_at + found.row[r]]), width)
+        share = sum(n for _, _, n in tiled) / int(items.size[i])
+        if share >= coverage:
+            yield r, items.ids[i], share, tiled
+
+
+def _matches(batches: Iterator[pa.RecordBatch], groups: list[_Items], coverage: float) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([(n, pa.int64()) for n in ("item_word", "doc_word", "n_words")]))
     for batch in (part for whole in batches for part in slices(whole, 1)):
         found = words(batch.column(1), SIGNS)
-        seeds = runs(found.hashes, least)
-        low = np.searchsorted(items.seeds, seeds)
-        hits = np.flatnonzero(items.seeds[np.minimum(low, len(items.seeds) - 1)] == seeds) if len(items.seeds) else np.zeros(0, int)
-        doc = np.searchsorted(found.row, hits, "right") - 1
-        inside = hits + least <= found.row[doc + 1]
-        hits, doc = hits[inside], doc[inside]
-        low, high = low[hits], np.searchsorted(items.seeds, seeds[hits], "right")
-        pair = np.repeat(np.arange(len(hits)), high - low)
-        seed = np.arange(len(pair)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[pair]
-        item, doc, word = items.item[seed], doc[pair], hits[pair] - found.row[doc[pair]]
-        order = np.lexsort((item, doc))
-        cuts = np.flatnonzero(np.diff(doc[order]) | np.diff(item[order])) + 1
-        rows = []
-        for group in np.split(order, cuts) if len(order) else []:
-            i, d = int(item[group[0]]), int(doc[group[0]])
-            tiled = tiles(items.place[seed[group]], word[group], least)
-            share = sum(n for _, _, n in tiled) / int(items.size[i])
-            if share >= coverage:
-                rows.append((d, items.ids[i], share, [dict(zip(("item_word", "doc_word", "n_words"), t)) for t in tiled]))
+        rows = [row for items in groups for row in _tiled(found, items, coverage)]
         if rows:
-            at, ids, shares, spans = zip(*rows)
-            kind = pa.list_(pa.struct([(n, pa.int64()) for n in ("item_word", "doc_word", "n_words")]))
+            at, ids, shares, tiled = zip(*rows)
+            spans = [[dict(zip(("item_word", "doc_word", "n_words"), t)) for t in own] for own in tiled]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at)), pa.array(ids, pa.int64()), pa.array(shares, pa.float64()), pa.array(spans, kind)],
                 ["doc_id", "item_id", "coverage", "tiles"],
@@ -110,8 +150,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_tile: int = MIN_TILE
 
     Returns doc_id, item_id, coverage and tiles, the matches of ``min_tile`` words or more by
     their first word in item and document. Case, signs and the order of an item's parts do
-    not matter. Items of fewer than ``min_tile`` words and null texts match nothing; repeated
-    rows match each for itself. The benchmark is sent to the tasks in blocks of
+    not matter. An item of fewer than ``min_tile`` words must occur whole. Items without words
+    and null texts match nothing; repeated rows match each for itself; texts may be of any length. The benchmark is sent to the tasks in blocks of
     ``BLOCK_ITEMS`` items, and each block reads the documents once.
     """
     spark = docs.sparkSession
@@ -122,7 +162,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_tile: int = MIN_TILE
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {_FOUND}"
     found = spark.createDataFrame([], schema)
     for b in range(blocks):
-        sent = spark.sparkContext.broadcast(_Items(items.where(block == b).toArrow(), min_tile))
+        sent = spark.sparkContext.broadcast(_by_width(items.where(block == b).toArrow(), min_tile))
         found = found.union(rows.mapInArrow(lambda it, sent=sent: _matches(it, sent.value, coverage), schema))
     return found
 

@@ -121,6 +121,16 @@ def runs(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
+def long_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for each run of ``width`` successive words, for runs of any width."""
+    power, inverse = _POWER, _INVERSE
+    if len(hashes) >= len(power):
+        power, inverse = _powers(_BASE, len(hashes)), _powers(pow(_BASE, -1, 2**64), len(hashes))
+    sums = sums_before(hashes * power[: len(hashes)])
+    n = max(0, len(hashes) - width + 1)
+    return mix((sums[width:] - sums[:n]) * inverse[:n]) if n else hashes[:0]
+
+
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of each text.
 

@@ -7,6 +7,9 @@ import numpy as np
 from marketpulse.llm import decontamination
 
 
+HASHES = dict(zip("abcdef", np.random.default_rng(1).integers(1, 2**63, 6, dtype=np.uint64)))
+
+
 def direct_tiles(item, doc, least):
     """Mark the longest unmarked common run again and again, by comparing every pair of places."""
     a, b, found = [*item], [*doc], []
@@ -32,10 +35,8 @@ def test_tiles_equal_direct_version():
     rng = random.Random(3)
     for _ in range(60):
         item, doc = [rng.choices("ab" + "c" * (rng.random() < 0.5), k=n) for n in (14, 40)]
-        places = [(i, j) for i in range(12) for j in range(38) if item[i : i + 3] == doc[j : j + 3]]
-        if places:
-            i, j = map(np.array, zip(*places))
-            assert decontamination.tiles(i, j, 3) == direct_tiles(item, doc, 3)
+        hashed = [(np.arange(len(w)), np.array([HASHES[c] for c in w])) for w in (item, doc)]
+        assert decontamination.tiles(*hashed, 3) == direct_tiles(item, doc, 3)
 
 
 def test_planted_passages(spark):
@@ -51,7 +52,32 @@ def test_planted_passages(spark):
     docs = spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame(benchmark, "item_id long, text string")
     found = decontamination.contaminated(docs, benchmark).collect()
-    assert sorted({(r.doc_id or 0, r.item_id, r.coverage) for r in found}) == [(0, 7, 1.0), (1, 7, 1.0), (2, 7, 1.0)]
-    assert {r.doc_id for r in decontamination.without_contaminated(docs, benchmark).collect()} == {3, 4, 5, 6, 7, None}
+    long_item = [(0, 7, 1.0), (1, 7, 1.0), (2, 7, 1.0)]
+    short_item = [(d, 8, 1.0) for d in (0, 1, 2, 3, 7)]
+    assert sorted({(r.doc_id or 0, r.item_id, r.coverage) for r in found}) == sorted(long_item + short_item)
+    assert {r.doc_id for r in decontamination.without_contaminated(docs, benchmark).collect()} == {4, 5, 6, None}
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
     assert decontamination.contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_equal_to_tiling_every_pair(spark):
+    rng = random.Random(5)
+    texts = [rng.choices("abcdef", k=rng.choice([0, 1, 3, 8, 40])) for _ in range(40)]
+    items = [rng.choices("abcdef", k=rng.choice([0, 1, 2, 4, 9, 15])) for _ in range(25)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): [tuple(t) for t in r.tiles] for r in decontamination.contaminated(docs, benchmark, min_tile=3).collect()}
+    expected = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            tiled = direct_tiles(item, text, min(3, len(item))) if item else []
+            if tiled and sum(n for *_, n in tiled) >= 0.6 * len(item):
+                expected[d, i] = tiled
+    assert found == expected
+
+
+def test_one_word_repeated(spark):
+    docs = spark.createDataFrame([(1, "so " * 300_000), (2, "so " * 80)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "so " * 150)], "item_id long, text string")
+    found = decontamination.contaminated(docs, benchmark).collect()
+    assert [(r.doc_id, r.coverage, [tuple(t) for t in r.tiles]) for r in found] == [(1, 1.0, [(0, 0, 150)])]
