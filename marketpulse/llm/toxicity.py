@@ -27,7 +27,6 @@ CHAIN = 64  # tokens in a sequence
 EVIDENCE = 40  # doubled log likelihood ratio of a telling feature; chance passes it less than once in a billion features
 LIFT = 15  # times likelier in toxic documents than in others, for a telling feature
 MOST_ODDS = 8  # log odds of a token beyond which it weighs no more
-OTHER_CHAINS = 8  # of the training sequences without toxic tokens, one in so many is used
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _LOWER[SIGNS] = 32
@@ -87,11 +86,47 @@ def _chains(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grid, taken
 
 
-def marginals(emission: np.ndarray, taken: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over all sequences at once: P(toxic) of each place, and expected moves from tag to tag."""
+def _carried(lift: np.ndarray, taken: np.ndarray, go: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the sequences of a text tell each other: odds of the toxic tag just before each, and the weight of what follows it.
+
+    The steps through a sequence multiply up to one matrix; these pass the states on.
+    """
+    before, after = np.ones((2, len(lift)))
+    linked = np.flatnonzero(~begins | np.append(~begins[1:], False))
+    step = np.empty((len(linked), 2, 2))
+    through = np.broadcast_to(np.eye(2), step.shape)
+    for t in range(lift.shape[1]):
+        step[:, :, 0], step[:, :, 1] = go[:, 0], go[:, 1] * lift[linked, t, None]
+        if t == 0:
+            step[begins[linked]] = np.stack([np.ones(len(linked)), lift[linked, 0]], axis=1)[begins[linked], None]
+        through = np.where(taken[linked, t, None, None], through @ step, through)
+        through = through / through.sum((1, 2), keepdims=True)
+    steps, first = through.reshape(-1, 4).tolist(), begins[linked].tolist()
+    odds = 1.0
+    for row, (a, b, c, d) in zip(linked, steps):
+        before[row] = odds
+        odds = (b + odds * d) / (a + odds * c)
+    weight = 1.0
+    for row, (a, b, c, d), new in zip(linked[::-1], steps[::-1], first[::-1]):
+        after[row] = weight
+        weight = 1.0 if new else (c + d * weight) / (a + b * weight)
+    return before, after
+
+
+def marginals(
+    emission: np.ndarray, taken: np.ndarray, moves: np.ndarray, begins: np.ndarray | None = None, times: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward over all sequences at once: P(toxic) of each place, and expected moves from tag to tag.
+
+    Each sequence stands alone, unless ``begins`` marks those that begin a text: then the others go
+    on from the one before. Moves count as often as ``times`` says.
+    """
     go, lift = np.exp(moves), np.exp(np.clip(emission, -30, 30))
     forward, behind = np.empty(emission.shape), np.ones(emission.shape)
     odds = lift[:, 0]
+    if begins is not None and not begins.all():
+        before, behind[:, -1] = _carried(lift, taken, go, begins)
+        odds = np.where(begins, odds, odds * (go[0, 1] + before * go[1, 1]) / (go[0, 0] + before * go[1, 0]))
     for t in range(emission.shape[1]):
         if t:
             p = forward[:, t - 1]
@@ -103,7 +138,8 @@ def marginals(emission: np.ndarray, taken: np.ndarray, moves: np.ndarray) -> tup
     odds = forward / np.maximum(1 - forward, 1e-300) * behind
     before, x = forward[:, :-1], lift[:, 1:] * behind[:, 1:]
     pair = np.stack([(1 - before) * go[0, 0], (1 - before) * go[0, 1] * x, before * go[1, 0], before * go[1, 1] * x])
-    expected = (pair / pair.sum(0) * taken[:, 1:]).sum((1, 2)).reshape(2, 2)
+    counted = taken[:, 1:] if times is None else taken[:, 1:] * times[:, None]
+    expected = (pair / pair.sum(0) * counted).sum((1, 2)).reshape(2, 2)
     return np.where(taken, odds / (1 + odds), 0), expected
 
 
@@ -137,18 +173,25 @@ def _telling_features(parts: list[tuple[pa.Array, np.ndarray]]) -> np.ndarray:
 
 
 def _training_chains(column: pa.Array, toxic: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, ...]:
-    """All sequences with toxic tokens and a share of the others: tags, taken places, and telling features by place."""
+    """All sequences: tags, taken places, how often each occurs, and telling features by place.
+
+    Sequences without telling features differ in their length only, so one stands for all of a length.
+    """
     found = tokens(column)
-    label = np.zeros(len(found.begin), bool)
-    label[found.owner[telling[found.feature]]] = True
-    label &= toxic[found.text]
+    known = np.zeros(len(found.begin), bool)
+    known[found.owner[telling[found.feature]]] = True
+    label = known & toxic[found.text]
     grid, taken = _chains(found.text)
-    used = (label[grid] & taken).any(1) | (np.arange(len(grid)) % OTHER_CHAINS == 0)
-    grid, taken = grid[used], taken[used]
+    own = (known[grid] & taken).any(1)
+    alike = np.bincount(taken[~own].sum(1), minlength=CHAIN + 1)
+    lengths = np.flatnonzero(alike)
+    grid, taken = grid[own], taken[own]
     place = np.full(len(label), -1)
     place[grid[taken]] = np.flatnonzero(taken)
-    keep = telling[found.feature] & (place[found.owner] >= 0)
-    return label[grid] & taken, taken, place[found.owner[keep]], found.feature[keep]
+    keep = telling[found.feature]
+    tags = np.concatenate([label[grid] & taken, np.zeros((len(lengths), CHAIN), bool)])
+    taken = np.concatenate([taken, np.arange(CHAIN) < lengths[:, None]])
+    return tags, taken, np.append(np.ones(len(grid)), alike[lengths]), place[found.owner[keep]], found.feature[keep]
 
 
 def _document_features(chance: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
@@ -159,22 +202,25 @@ def _document_features(chance: np.ndarray, text: np.ndarray, n: int) -> np.ndarr
 
 
 def fit(column: pa.Array, toxic: np.ndarray, steps: int = 40) -> Model:
-    """Train on labelled texts by gradient ascent on the likelihood of the token tags."""
+    """Train on labelled texts by gradient ascent on the likelihood of the token tags.
+
+    Training takes the ``CHAIN`` tokens of a sequence by themselves; tagging goes through whole texts.
+    """
     table = pa.RecordBatch.from_arrays([column, pa.array(toxic)], ["text", "toxic"])
     parts = [(p.column(0), p.column(1).to_numpy(zero_copy_only=False)) for p in slices(table, 0, 1_000_000)]
     telling = _telling_features(parts)
     chains = [_training_chains(*part, telling) for part in parts]
     before = np.cumsum([0, *(c[1].size for c in chains)])
-    tags, taken = (np.concatenate([c[i] for c in chains]) for i in (0, 1))
-    place = np.concatenate([c[2] + n for c, n in zip(chains, before)])
-    feature = np.concatenate([c[3] for c in chains])
-    seen = np.array([[((tags[:, :-1] == a) & (tags[:, 1:] == b) & taken[:, 1:]).sum() for b in (0, 1)] for a in (0, 1)])
+    tags, taken, times = (np.concatenate([c[i] for c in chains]) for i in (0, 1, 2))
+    place = np.concatenate([c[3] + n for c, n in zip(chains, before)])
+    feature = np.concatenate([c[4] for c in chains])
+    seen = np.array([[((tags[:, :-1] == a) & (tags[:, 1:] == b) & taken[:, 1:]).sum(1) @ times for b in (0, 1)] for a in (0, 1)])
     weights, bias, moves = np.zeros(TABLE), -2.0, np.zeros((2, 2))
     scale = [np.full(TABLE, 1e-6), 1e-6, np.full((2, 2), 1e-6)]
     for _ in range(steps):
         emission = np.bincount(place, weights[feature], taken.size).reshape(taken.shape) + bias
-        chance, expected = marginals(emission, taken, moves)
-        wrong = np.where(taken, tags - chance, 0)
+        chance, expected = marginals(emission, taken, moves, times=times)
+        wrong = np.where(taken, tags - chance, 0) * times[:, None]
         slopes = [np.bincount(feature, wrong.ravel()[place], TABLE) - 0.01 * weights, wrong.sum(), seen - expected - 0.1 * moves]
         scale = [s + g**2 for s, g in zip(scale, slopes)]
         weights, bias, moves = (x + 0.5 * g / np.sqrt(s) for x, g, s in zip((weights, bias, moves), slopes, scale))
@@ -192,7 +238,8 @@ def _chances(found: Tokens, model: Model) -> np.ndarray:
     grid, taken = _chains(found.text)
     chance = np.zeros(len(found.begin))
     if len(grid):
-        chance[grid[taken]] = marginals(emission[grid], taken, model.moves)[0][taken]
+        begins = np.diff(found.text[grid[:, 0]], prepend=-1) != 0
+        chance[grid[taken]] = marginals(emission[grid], taken, model.moves, begins)[0][taken]
     return chance
 
 

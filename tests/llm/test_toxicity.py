@@ -29,6 +29,24 @@ def test_marginals_equal_enumeration():
     assert np.allclose(expected, pairs)
 
 
+def test_sequences_of_a_text_equal_one_long_sequence():
+    rng = np.random.default_rng(5)
+    lengths, width = [31, 4, 8, 17, 1], 4
+    moves = rng.normal(size=(2, 2))
+    rows, begins, expected = [], [], []
+    for n in lengths:
+        own = 2 * rng.normal(size=n)
+        expected.append(toxicity.marginals(own[None], np.ones((1, n), bool), moves)[0][0])
+        for at in range(0, n, width):
+            rows.append(own[at : at + width])
+            begins.append(at == 0)
+    taken = np.arange(width) < np.array([len(r) for r in rows])[:, None]
+    emission = np.zeros(taken.shape)
+    emission[taken] = np.concatenate(rows)
+    found, _ = toxicity.marginals(emission, taken, moves, np.array(begins))
+    assert np.allclose(found[taken], np.concatenate(expected))
+
+
 def test_held_out_accuracy(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")
