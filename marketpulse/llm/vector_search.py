@@ -20,6 +20,7 @@ from marketpulse.llm.work import stored
 QUERY_BLOCK = 4096
 ERROR_SCALE = 3.0  # standard deviations of the estimate that its bound covers
 _CODES = "vec_id long, vector array<double>, code binary, norm float, share float"
+_NEIGHBOURS = "query_id long, vec_id long, score double"
 
 
 def rotation(dim: int, seed: int = 17) -> np.ndarray:
@@ -45,11 +46,11 @@ def _codes(batches: Iterator[pa.RecordBatch], dim: int) -> Iterator[pa.RecordBat
         )
 
 
-def index_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame, int]:
-    """Codes and correction scalars of every vector that takes part, and their dimension.
+def index_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> dict[int, DataFrame]:
+    """Codes and correction scalars of every vector that takes part, by the vectors' length.
 
     Left out are rows without an id and vectors that are null, zero, or hold null or
-    non-finite components, or whose length is not the most common one.
+    non-finite components.
     """
     vector = F.col(vector_col).cast("array<double>")
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), vector.alias("vector")).where(
@@ -57,9 +58,8 @@ def index_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> tuple[Dat
         & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
         & F.exists("vector", lambda x: x != 0)
     )
-    common = rows.groupBy(F.size("vector").alias("dim")).count().orderBy(F.desc("count"), "dim").first()
-    dim = common.dim if common else 1
-    return stored(rows.where(F.size("vector") == dim).mapInArrow(lambda it: _codes(it, dim), _CODES), "codes"), dim
+    lengths = sorted(r.dim for r in rows.select(F.size("vector").alias("dim")).distinct().collect())
+    return {dim: stored(rows.where(F.size("vector") == dim).mapInArrow(lambda it, dim=dim: _codes(it, dim), _CODES), "codes") for dim in lengths}
 
 
 def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
@@ -102,6 +102,23 @@ def _nearest(batches: Iterator[pa.RecordBatch], queries: np.ndarray, names: np.n
         yield pa.RecordBatch.from_arrays([pa.array(names[found[0]]), pa.array(found[1]), pa.array(found[2])], ["query_id", "vec_id", "score"])
 
 
+def _search(codes: DataFrame, dim: int, every: int, k: int) -> DataFrame:
+    """The nearest ones that each task finds for each query among vectors of one length."""
+    spark = codes.sparkSession
+    queries = codes.where(F.col("vec_id") % every == 0).select("vec_id", "vector").dropDuplicates(["vec_id"])
+    blocks = -(-queries.count() // QUERY_BLOCK)
+    queries = stored(queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, blocks)))), "queries")
+    found = spark.createDataFrame([], _NEIGHBOURS)
+    for block in range(blocks):
+        own = queries.where(F.col("block") == block).select("vec_id", "vector").toArrow().combine_chunks()
+        if len(own):
+            names, matrix = own.column("vec_id").to_numpy(), _matrix(own.column("vector").combine_chunks(), dim)
+            sent = spark.sparkContext.broadcast((matrix, names))
+            search = lambda it, sent=sent: _nearest(it, *sent.value, k)
+            found = found.union(codes.mapInArrow(search, _NEIGHBOURS))
+    return found
+
+
 def nearest_neighbours(
     vectors: DataFrame, every: int, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
@@ -110,23 +127,12 @@ def nearest_neighbours(
     Returns query_id, rank (from 1), vec_id and score, the inner product of the original
     vectors in double precision; ties go to the smaller id. Queries are sent to the tasks
     in blocks of a fixed size, and each block reads the codes once. Vectors that the index
-    leaves out take no part; repeated rows are found repeatedly, but never under the
+    leaves out take no part, and vectors of different lengths are never compared; repeated rows are found repeatedly, but never under the
     query's own id. Other columns are not read.
     """
-    codes, dim = index_vectors(vectors, id_col, vector_col)
-    spark = vectors.sparkSession
-    queries = codes.where(F.col("vec_id") % every == 0).select("vec_id", "vector").dropDuplicates(["vec_id"])
-    blocks = -(-queries.count() // QUERY_BLOCK)
-    queries = stored(queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, blocks)))), "queries")
-    schema = "query_id long, vec_id long, score double"
-    found = spark.createDataFrame([], schema)
-    for block in range(blocks):
-        own = queries.where(F.col("block") == block).select("vec_id", "vector").toArrow().combine_chunks()
-        if len(own):
-            names, matrix = own.column("vec_id").to_numpy(), _matrix(own.column("vector").combine_chunks(), dim)
-            sent = spark.sparkContext.broadcast((matrix, names))
-            search = lambda it, sent=sent: _nearest(it, *sent.value, k)
-            found = found.union(codes.mapInArrow(search, schema))
+    found = vectors.sparkSession.createDataFrame([], _NEIGHBOURS)
+    for dim, codes in index_vectors(vectors, id_col, vector_col).items():
+        found = found.union(_search(codes, dim, every, k))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

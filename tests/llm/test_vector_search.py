@@ -42,3 +42,10 @@ def test_vectors_that_take_no_part(spark):
     found = vector_search.nearest_neighbours(spark.createDataFrame(rows, SCHEMA), 5).orderBy("rank").collect()
     assert [tuple(r) for r in found] == [(0, 1, 1, 2.0), (0, 2, 9, -1.0)]
     assert vector_search.nearest_neighbours(spark.createDataFrame([], SCHEMA), 5).count() == 0
+
+
+def test_each_length_by_itself_and_clashing_columns(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [3.0, 1.0]), (5, [1.0, 1.0, 1.0]), (6, [0.0, 2.0, 0.0]), (10, [1.0])]
+    vectors = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "'x' AS score", "1 AS rank", "2 AS query_id", "3 AS code")
+    found = vector_search.nearest_neighbours(vectors, 5).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 2, 3.0), (0, 2, 1, 2.0), (5, 1, 6, 2.0)]
