@@ -8,10 +8,13 @@ import pyarrow as pa
 from pyarrow import fs
 
 
+def arrow_address(uri: str) -> str:
+    """The address as Arrow spells it: Spark says s3a: or s3n: for s3:, and file:/ for file:///."""
+    return re.sub(r"^file:/+", "file:///", re.sub(r"^s3[an]:", "s3:", uri))
+
+
 def _located(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("/"):
-        return fs.LocalFileSystem(), uri
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
+    return (fs.LocalFileSystem(), uri) if uri.startswith("/") else fs.FileSystem.from_uri(arrow_address(uri))
 
 
 def create(uri: str) -> pa.NativeFile:
