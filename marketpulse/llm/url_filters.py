@@ -9,10 +9,17 @@ from marketpulse.llm.work import stored
 from marketpulse.session import broadcast_if_small
 
 
+LONGEST_HOST = 253  # characters of a host name; names beyond that do not exist
+
+
 def host_of(url: Column) -> Column:
-    """The host of a URL in lower case, without user, port and closing dot; empty where there is none."""
-    place = F.regexp_extract(F.lower(url), r"^\s*[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)
-    return F.regexp_replace(F.coalesce(place, F.lit("")), r"\.$", "")
+    """The host of a URL in lower case, without user, port and closing dot; empty where there is none.
+
+    An address in brackets is a host as a whole. Names over 253 characters count as none.
+    """
+    place = F.regexp_extract(F.lower(url), r"^\s*[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]*)", 1)
+    host = F.regexp_replace(F.coalesce(place, F.lit("")), r"\.$", "")
+    return F.when(F.length(host) <= LONGEST_HOST, host).otherwise("")
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
@@ -38,7 +45,7 @@ def blocked_captures(captures: DataFrame, changes: DataFrame, url_col: str = "ur
     """
     added = ["host", "blocked", "blocked_by", "blocked_since", "blocked_until"]
     rows = captures.drop(*added).withColumn("host", host_of(F.col(url_col)))
-    labels = F.split("host", r"\.")
+    labels = F.when(F.startswith("host", F.lit("[")), F.array("host")).otherwise(F.split("host", r"\."))
     above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     names = rows.select("host").where("host <> ''").distinct().select("host", F.explode(above).alias("entry"))
     interval = F.struct(F.length("entry").alias("size"), "entry", "since", "until")

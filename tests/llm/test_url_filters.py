@@ -35,3 +35,12 @@ def test_intervals_and_empty_tables(spark):
     captures = spark.createDataFrame([(1, "http://x.org", DAY)], "page_id long, url string, fetched_at timestamp")
     assert not url_filters.blocked_captures(captures, frame.limit(0)).first().blocked
     assert url_filters.blocked_captures(captures.limit(0), frame).count() == 0
+
+
+def test_bracketed_addresses_and_overlong_hosts(spark):
+    urls = ["http://[2001:DB8::1]:8080/a", "http://u@[::ffff:1.2.3.4]/", "http://" + "a." * 50_000 + "org/", "http://" + "a." * 124 + "x.org/"]
+    captures = spark.createDataFrame([(i, u, DAY) for i, u in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    changes = [(e, DAY, True) for e in ("[2001:db8::1]", "4]", "org")]
+    found = url_filters.blocked_captures(captures, spark.createDataFrame(changes, "entry string, changed_at timestamp, listed boolean"))
+    rows = {r.page_id: (r.host, r.blocked_by) for r in found.collect()}
+    assert rows == {0: ("[2001:db8::1]", "[2001:db8::1]"), 1: ("[::ffff:1.2.3.4]", None), 2: ("", None), 3: ("a." * 124 + "x.org", "org")}
