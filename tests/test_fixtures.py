@@ -222,8 +222,7 @@ def test_duplicates_dedup_join_and_missing_symbols(spark):
     combined = features.attach_sentiment(kept, sentiment)
     assert _pair(quality.audit_duplicates(combined)) == (1, 1)
     expected = spark.createDataFrame([("AAA",), ("ZZZ",)], "symbol STRING")
-    delivered = kept.select("symbol").distinct()
-    assert [r.symbol for r in expected.join(delivered, "symbol", "left_anti").collect()] == ["ZZZ"]
+    assert [r.symbol for r in scope.missing_symbols(expected, kept).collect()] == ["ZZZ"]
 
 
 def test_duplicates_empty_inputs_write_nothing(spark):
