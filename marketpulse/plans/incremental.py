@@ -19,6 +19,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -33,16 +34,18 @@ from marketpulse.plans.refresh import EmptyRefreshError
 from marketpulse.plans.store import (
     BAR_STATE_COLUMNS,
     FILLED,
+    MONTH_FILES,
     Commit,
     Parts,
     TableStore,
+    files_per_month,
     month_counts,
     month_of,
     months_in,
     read_parts,
     replace_months,
 )
-from marketpulse.session import broadcast_if_small, shared_dir
+from marketpulse.session import BROADCAST_MAX_ROWS, broadcast_if_small, shared_dir
 from marketpulse.sources.landing import DEFAULT_START_DATE, landed_bars
 from marketpulse.sources.sentiment import parse_sentiment_feed
 
@@ -157,21 +160,21 @@ def _changed_rows(rows: DataFrame) -> DataFrame:
     df = df.withColumn("_changed", F.max("_moved_close").over(window) | F.col("_moved_volume"))
     ahead = _by_symbol().rowsBetween(1, VOLATILITY_ROWS)
     df = df.withColumn("_before", F.coalesce(F.max("_changed").over(ahead), F.lit(False))).where("_changed OR _before")
-    return _features(df, ~F.col("_changed")).where("_changed").select(*PRICE_STATE_COLUMNS)
+    return _features(df, ~F.col("_changed")).where("_changed").select(*PRICE_STATE_COLUMNS, "_replaces")
 
 
 def _recomputed(spark: SparkSession, base: Commit, changed: DataFrame, n_changed: int, first_month: int) -> DataFrame:
-    """All price rows that the ``changed`` bars add or alter."""
+    """All price rows that the ``changed`` bars add or alter (``_replaces``)."""
     affected = broadcast_if_small(changed.groupBy("symbol").agg(F.min("date").alias("_from")), rows=n_changed)
     empty = {c: F.lit(None).cast("double") for c in [*schemas.FEATURE_COLUMNS, "_close_ff"]} | {"_volume_ff": F.lit(None).cast("bigint")}
-    rows = changed.select(*schemas.BAR_COLUMNS).withColumns(empty).withColumn("_new", F.lit(True))
+    rows = changed.select(*schemas.BAR_COLUMNS, "_replaces").withColumns(empty).withColumn("_new", F.lit(True))
     stored = _warmup(spark, base.prices, affected, first_month)
     later = read_parts(spark, base.prices, lambda m: m >= first_month)
     if later is not None:
         keys = broadcast_if_small(changed.select("symbol", "date"), rows=n_changed)
         later = later.join(affected, "symbol").where(F.col("date") >= F.col("_from")).join(keys, ["symbol", "date"], "left_anti")
         stored = stored.unionByName(later.select(*PRICE_STATE_COLUMNS))
-    return _changed_rows(rows.unionByName(stored.withColumn("_new", F.lit(False)))).checkpoint()
+    return _changed_rows(rows.unionByName(stored.withColumns({"_new": F.lit(False), "_replaces": F.lit(True)}))).checkpoint()
 
 
 def _changed_dates(new: DataFrame, old: DataFrame) -> DataFrame:
@@ -181,7 +184,7 @@ def _changed_dates(new: DataFrame, old: DataFrame) -> DataFrame:
 
 
 def _new_bars(spark: SparkSession, base: Commit, candidates: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """The candidates that add or replace a stored bar, with their number per month.
+    """The candidates that add or replace (``_replaces``) a stored bar, with their number per month.
 
     The keys are broadcast after a size check and the stored keys of their months are
     streamed past them: no other month is read.
@@ -190,10 +193,11 @@ def _new_bars(spark: SparkSession, base: Commit, candidates: DataFrame) -> tuple
     counts = month_counts(candidates)
     stored = read_parts(spark, base.bars, lambda m: m in counts)
     if stored is None:
-        return candidates, counts
+        return candidates.withColumn("_replaces", F.lit(False)), counts
     keys = broadcast_if_small(candidates.select("symbol", "date"), rows=sum(counts.values()))
-    before = stored.select("symbol", "date", F.col("ingest_seq").alias("_seq")).join(keys, ["symbol", "date"])
-    changed = candidates.join(before, ["symbol", "date"], "left").where("_seq IS NULL OR ingest_seq < _seq").drop("_seq").checkpoint()
+    before = stored.select("symbol", "date", F.col("ingest_seq").alias("_seq"), F.lit(True).alias("_stored")).join(keys, ["symbol", "date"])
+    changed = candidates.join(before, ["symbol", "date"], "left").where("_seq IS NULL OR ingest_seq < _seq")
+    changed = changed.withColumn("_replaces", F.coalesce("_stored", F.lit(False))).drop("_seq", "_stored").checkpoint()
     return changed, month_counts(changed)
 
 
@@ -211,9 +215,8 @@ def _first_version(store: TableStore, bars: DataFrame, sentiment: DataFrame, sym
     parts = store.write_months(bars, version, "bars")
     prices = store.write_months(_full_features(read_parts(spark, parts)), version, "prices")
     scores = store.write(sentiment, version, "sentiment_index")
-    combined = store.write_months(
-        combined_metrics(read_parts(spark, prices).select(*schemas.PRICE_DATA_COLUMNS), spark.read.parquet(scores)), version, "combined_metrics"
-    )
+    rows = combined_metrics(read_parts(spark, prices).select(*schemas.PRICE_DATA_COLUMNS), spark.read.parquet(scores))
+    combined = store.write_months(None, version, "combined_metrics", in_place=rows)
     daily = store.write_daily(daily_rollup(read_parts(spark, combined)), version)
     listed = store.write(symbols, version, "symbols") if symbols is not None else None
     return Commit(version, parts, prices, scores, combined, watermark, listed, daily)
@@ -284,7 +287,7 @@ def merge_bars(
         month_prices = read_parts(spark, prices, lambda m: m in months)
         if month_prices is not None:
             rows = combined_metrics(month_prices.select(*schemas.PRICE_DATA_COLUMNS), spark.read.parquet(scores))
-            written = store.write_months(rows, version, "combined_metrics")
+            written = store.write_months(None, version, "combined_metrics", in_place=rows)
         combined = replace_months(base.combined, written, months)
         days = store.daily(base).where(~month_of(F.col("date")).isin(sorted(months))) if daily else None
         new_days = read_parts(spark, combined, lambda m: m in months or not daily)
@@ -300,17 +303,38 @@ def _replaced(
 ) -> Parts:
     """Write the months of ``rows`` anew, with these in place of stored rows of the same symbol and date.
 
-    ``counts`` has the number of rows per month. Months with dropped symbols are written without them.
+    ``counts`` has the number of rows per month; ``_replaces`` marks those whose symbol and date are
+    stored. Months with dropped symbols are written without them. Only the new rows are shuffled, but for
+    months of many files and for more replaced rows than a broadcast takes.
     """
     months = set(counts) | dropped_months
     if not months:
         return parts
     old = read_parts(store.spark, parts, lambda m: m in months)
-    old = kept(old) if old is not None else None
-    if old is not None and counts:
-        keys = broadcast_if_small(rows.select("symbol", "date"), rows=sum(counts.values()))
-        rows = old.join(keys, ["symbol", "date"], "left_anti").unionByName(rows)
-    return replace_months(parts, store.write_months(rows if counts else old, version, table), months)
+    if old is None:
+        return replace_months(parts, store.write_months(rows.drop("_replaces"), version, table), months)
+    crowded = {m for m, n in files_per_month(old).items() if n > MONTH_FILES}
+    replaced, small = None, True
+    if counts:
+        replaced = rows.where("_replaces").select("symbol", "date")
+        n = replaced.count()
+        small = n <= BROADCAST_MAX_ROWS
+        replaced = broadcast_if_small(replaced, rows=n) if n else None
+    gathered = [rows.drop("_replaces")] if counts else []
+    in_place = None
+    for stay in (True, False):
+        part = read_parts(store.spark, parts, lambda m: m in months and (small and m not in crowded) == stay)
+        if part is None:
+            continue
+        part = kept(part)
+        if replaced is not None:
+            part = part.join(replaced, ["symbol", "date"], "left_anti")
+        if stay:
+            in_place = part
+        else:
+            gathered.append(part)
+    moved = reduce(DataFrame.unionByName, gathered) if gathered else None
+    return replace_months(parts, store.write_months(moved, version, table, in_place), months)
 
 
 def incremental_refresh(

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -28,6 +29,9 @@ from marketpulse.operators.scope import DEFAULT_LOOKBACK_DAYS, Symbols, filter_s
 # The folder key of a stored month: yyyymm of the row's date.
 MONTH = "_month"
 
+# A month with more files than this is gathered anew when it is next written.
+MONTH_FILES = 16
+
 # A stored table: (yyyymm, folder) for each month that holds rows, in month order.
 Parts = tuple[tuple[int, str], ...]
 
@@ -88,32 +92,41 @@ def read_parts(
     return spark.read.parquet(*paths) if paths else None
 
 
-def write_months(df: DataFrame, folder: str) -> Parts:
+def write_months(df: DataFrame | None, folder: str, in_place: DataFrame | None = None) -> Parts:
     """Writes ``df`` split by month of its date under ``folder``; returns the written months.
 
+    Rows of ``in_place`` were read from stored months and are written by the tasks that read
+    them, without a shuffle, so they keep about as many files as they had.
+
     The rebalance hint lets adaptive execution merge small months into one
     file and split a large month into advisory-size files, so the file count
     follows the data, not the number of upstream tasks. Rows are sorted by
     symbol and date inside each file, so the Parquet row group statistics let
     lookups by symbol skip most of a month.
     """
+    rows = df.withColumn(MONTH, month_of(F.col("date"))).hint("rebalance", MONTH) if df is not None else None
+    if in_place is not None:
+        stay = in_place.withColumn(MONTH, month_of(F.col("date")))
+        rows = stay.unionByName(rows) if rows is not None else stay
     (
-        df.withColumn(MONTH, month_of(F.col("date")))
-        .hint("rebalance", MONTH)
-        .sortWithinPartitions(MONTH, "symbol", "date")
+        rows.sortWithinPartitions(MONTH, "symbol", "date")
         .write.mode("errorifexists")
         .partitionBy(MONTH)
         .parquet(folder)
     )
     try:
-        files = df.sparkSession.read.parquet(folder).inputFiles()
+        months = sorted(files_per_month(rows.sparkSession.read.parquet(folder)))
     except AnalysisException:
         return ()
-    months = sorted({int(m.group(1)) for f in files if (m := re.search(rf"/{MONTH}=(\d+)/", f))})
     base = folder.rstrip("/")
     return tuple((m, f"{base}/{MONTH}={m}") for m in months)
 
 
+def files_per_month(stored: DataFrame) -> Counter[int]:
+    """Number of files of each stored month that a frame reads."""
+    return Counter(int(m.group(1)) for f in stored.inputFiles() if (m := re.search(rf"/{MONTH}=(\d+)/", f)))
+
+
 def replace_months(parts: Parts, written: Parts, months: Iterable[int] = ()) -> Parts:
     """``parts`` with the written months in place of the stored ones; ``months`` without rows now are left out."""
     kept = {m: path for m, path in parts if m not in set(months)}
@@ -176,8 +189,8 @@ class TableStore:
         days.withColumn("folder", F.lit(path)).coalesce(1).write.mode("errorifexists").parquet(path)
         return path
 
-    def write_months(self, df: DataFrame, version: int, table: str) -> Parts:
-        parts = write_months(df, self.new_folder(version, table))
+    def write_months(self, df: DataFrame | None, version: int, table: str, in_place: DataFrame | None = None) -> Parts:
+        parts = write_months(df, self.new_folder(version, table), in_place)
         self._made |= {path for _, path in parts}
         return parts
 

@@ -240,3 +240,26 @@ def test_journal_of_applied_and_failed_runs(spark):
     assert [r.run_at_micros for r in runs] == [0, 1000, 2000, 3000] and runs[1].reason.startswith("sentiment feed")
     history = incremental.daily_history(spark, root).where("date = '2024-01-25'").orderBy("run_at").collect()
     assert [(r.applied, r.fear_greed) for r in history] == [(True, 40.0), (False, 40.0), (False, 40.0), (True, 60.0)]
+
+
+@pytest.mark.parametrize("limits", [{}, {"MONTH_FILES": 0}, {"BROADCAST_MAX_ROWS": 0}])
+def test_a_merge_shuffles_only_the_bars_it_adds(spark, monkeypatch, limits):
+    """Stored bars are written where they were read, but for months of many files or many replaced rows."""
+    for name, value in limits.items():
+        monkeypatch.setattr(incremental, name, value)
+    store = incremental.TableStore(spark, new_run_dir(spark, "store"))
+    first, second = (spark.createDataFrame(rows, schemas.LANDED_BARS) for rows in (_first_batch(), _second_batch()))
+    incremental.merge_bars(store, first, _sentiment(spark))
+    shuffled, write = {}, store.write_months
+
+    def counted(df, version, table, in_place=None):
+        shuffled[table] = df.count() if df is not None else 0
+        return write(df, version, table, in_place)
+
+    monkeypatch.setattr(store, "write_months", counted)
+    commit = incremental.merge_bars(store, second, _sentiment(spark))
+    assert shuffled["combined_metrics"] == 0
+    assert (shuffled["bars"] == len(_second_batch())) == (not limits)
+    expected = build_tables(first.unionByName(second), _sentiment(spark))
+    for name, df in store.tables(commit).items():
+        assert _rows(df) == _rows(expected[name])
