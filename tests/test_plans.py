@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from marketpulse import session
 from marketpulse.operators import analytics, features, quality
 from marketpulse.plans import audit_jobs, incremental, refresh_jobs, report_jobs
 from marketpulse.plans.refresh import load_landing, refreshed_tables
@@ -28,6 +29,14 @@ def test_feature_plan_has_two_shuffles(spark, root):
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
 
 
+def test_bars_are_divided_before_they_are_sorted(spark, root, monkeypatch):
+    plan = plan_of(features.dedup_bars(load_landing(spark, root).bars))
+    assert "Sort [" in plan[: plan.index("Exchange hashpartitioning(symbol")]
+    assert "Sort [" not in plan[plan.index("Exchange hashpartitioning(symbol") :]
+    monkeypatch.setattr(session, "SORTED_ROWS", 10)
+    assert session.spread(spark.range(995), 995, "id").rdd.getNumPartitions() == 100
+
+
 def test_pushed_filters_and_pruned_columns(spark, root):
     landing = load_landing(spark, root)
     df = landing.bars.select("symbol", "close")
