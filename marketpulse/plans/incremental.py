@@ -45,7 +45,7 @@ from marketpulse.plans.store import (
     read_parts,
     replace_months,
 )
-from marketpulse.session import BROADCAST_MAX_ROWS, broadcast_if_small, shared_dir
+from marketpulse.session import BROADCAST_MAX_ROWS, broadcast_if_small, shared_dir, spread
 from marketpulse.sources.landing import DEFAULT_START_DATE, landed_bars
 from marketpulse.sources.sentiment import parse_sentiment_feed
 
@@ -92,8 +92,8 @@ def _features(rows: DataFrame, context: Column) -> DataFrame:
 PRICE_STATE_COLUMNS = schemas.PRICE_DATA_COLUMNS + FILLED
 
 
-def _full_features(bars: DataFrame) -> DataFrame:
-    rows = bars.select(*schemas.BAR_COLUMNS).withColumns(
+def _full_features(bars: DataFrame, n: int) -> DataFrame:
+    rows = spread(bars.select(*schemas.BAR_COLUMNS), n, "symbol").withColumns(
         {c: F.lit(None).cast("double") for c in ["returns", "volume_change"]}
         | {"_close_ff": F.lit(None).cast("double"), "_volume_ff": F.lit(None).cast("bigint")}
     )
@@ -208,12 +208,12 @@ def symbol_changes(held: DataFrame, wanted: DataFrame) -> DataFrame:
     return sides[0].join(sides[1], "symbol", "full").select("symbol", change.alias("change"))
 
 
-def _first_version(store: TableStore, bars: DataFrame, sentiment: DataFrame, symbols: DataFrame | None, version: int, watermark: int | None) -> Commit | None:
+def _first_version(store: TableStore, bars: DataFrame, n: int, sentiment: DataFrame, symbols: DataFrame | None, version: int, watermark: int | None) -> Commit | None:
     spark = store.spark
-    if bars.isEmpty():
+    if not n:
         return None
-    parts = store.write_months(bars, version, "bars")
-    prices = store.write_months(_full_features(read_parts(spark, parts)), version, "prices")
+    parts = store.write_months(bars.select(*BAR_STATE_COLUMNS), version, "bars")
+    prices = store.write_months(_full_features(bars, n), version, "prices")
     scores = store.write(sentiment, version, "sentiment_index")
     rows = combined_metrics(read_parts(spark, prices).select(*schemas.PRICE_DATA_COLUMNS), spark.read.parquet(scores))
     combined = store.write_months(None, version, "combined_metrics", in_place=rows)
@@ -240,12 +240,13 @@ def merge_bars(
     shared_dir(spark)
     base = store.current(before=version)
     version = version or (base.version + 1 if base else 1)
-    candidates = dedup_bars(new_bars).select(*BAR_STATE_COLUMNS)
+    n_bars = new_bars.count()
+    candidates = dedup_bars(new_bars, rows=n_bars).select("ingest_seq", *schemas.BAR_COLUMNS)
     sentiment = sentiment.checkpoint()
     if sentiment.isEmpty():
         raise EmptyRefreshError("the sentiment feed has no rows; the stored tables stay as they are")
     if base is None:
-        commit = _first_version(store, candidates, sentiment, symbols, version, watermark_micros)
+        commit = _first_version(store, candidates, n_bars, sentiment, symbols, version, watermark_micros)
         if commit:
             store.commit(commit)
         return commit
@@ -267,7 +268,7 @@ def merge_bars(
         raise EmptyRefreshError("no configured symbol has a bar; the stored tables stay as they are")
     prices, price_months = base.prices, dropped_months
     with ThreadPoolExecutor(2) as pool:  # none of the three needs another
-        writing = pool.submit(_replaced, store, base.bars, changed, counts, dropped_months, kept, version, "bars")
+        writing = pool.submit(_replaced, store, base.bars, changed.select(*BAR_STATE_COLUMNS, "_replaces"), counts, dropped_months, kept, version, "bars")
         # Months of the dates whose scores changed (0 stands for a NULL date, which no price row has).
         scoring = pool.submit(lambda: months_in(_changed_dates(sentiment, store.sentiment_index(base))))
         recomputed = _recomputed(spark, base, changed, sum(counts.values()), min(counts)) if counts else None
@@ -327,6 +328,8 @@ def _replaced(
         if part is None:
             continue
         part = kept(part)
+        if counts:
+            part = part.select(*gathered[0].columns)
         if replaced is not None:
             part = part.join(replaced, ["symbol", "date"], "left_anti")
         if stay:

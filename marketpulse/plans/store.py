@@ -1,6 +1,6 @@
 """The versioned store of the refreshed tables.
 
-The store keeps, per committed version, the deduplicated bars (with their ingest_seq), the
+The store keeps, per committed version, the ingest_seq of each deduplicated bar, the
 price rows with their forward-filled close and volume, the sentiment index, the combined table,
 the configured symbols and a daily rollup of the combined table. The bar, price and combined
 tables are split by calendar month, and a version writes only the months it changes. A commit log
@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from marketpulse import schemas
 from marketpulse.operators.scope import DEFAULT_LOOKBACK_DAYS, Symbols, filter_symbols
+from marketpulse.sources.tables import COMPRESSION
 
 # The folder key of a stored month: yyyymm of the row's date.
 MONTH = "_month"
@@ -57,7 +58,8 @@ RUN_SCHEMA = "run_at_micros long, applied boolean, reason string, version long,
 
 # Internal columns of the stored price rows: the forward-filled close and volume.
 FILLED = ["_close_ff", "_volume_ff"]
-BAR_STATE_COLUMNS = ["ingest_seq", "symbol", "source", "date", "open", "high", "low", "close", "volume", "landed_at"]
+# What a merge asks of the stored bars; the price rows have their values.
+BAR_STATE_COLUMNS = ["ingest_seq", "symbol", "date"]
 
 
 @dataclass(frozen=True)
@@ -112,7 +114,7 @@ def write_months(df: DataFrame | None, folder: str, in_place: DataFrame | None =
         rows.sortWithinPartitions(MONTH, "symbol", "date")
         .write.mode("errorifexists")
         .partitionBy(MONTH)
-        .parquet(folder)
+        .parquet(folder, compression=COMPRESSION)
     )
     try:
         months = sorted(files_per_month(rows.sparkSession.read.parquet(folder)))
@@ -180,7 +182,7 @@ class TableStore:
     def write(self, df: DataFrame, version: int, table: str) -> str:
         """Write a table that is not split by month; returns its folder."""
         path = self.new_folder(version, table)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
         return path
 
     def write_daily(self, days: DataFrame, version: int) -> str:

@@ -73,6 +73,8 @@ def test_merge_rewrites_only_changed_months(spark):
     assert new[202401] == old[202401]
     assert all(new[m] != old[m] for m in (202402, 202403))
     assert dict(v2.bars)[202401] == dict(v1.bars)[202401]
+    # Only the price rows hold the values of the bars, also in months that a merge wrote.
+    assert all(set(spark.read.parquet(path).columns) == {"ingest_seq", "symbol", "date"} for v in (v1, v2) for _, path in v.bars)
     # The changed score of 2024-01-20 rewrites January's combined rows only for that reason.
     assert dict(v2.combined)[202401] != dict(v1.combined)[202401]
 
