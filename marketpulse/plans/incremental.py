@@ -64,16 +64,11 @@ def _features(rows: DataFrame, context: Column) -> DataFrame:
 
     Warm-up rows (``context`` true) contribute their stored filled values and
     returns; the other rows are computed exactly as the full refresh computes them.
+    A filled value is kept only where the row has none of its own.
     """
     upto = _by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    src_c = F.when(context, F.col("_close_ff")).otherwise(F.col("close"))
-    src_v = F.when(context, F.col("_volume_ff")).otherwise(F.col("volume"))
-    df = rows.withColumns(
-        {
-            "_close_ff": F.last(src_c, ignorenulls=True).over(upto),
-            "_volume_ff": F.last(src_v, ignorenulls=True).over(upto),
-        }
-    )
+    own = {"_close_ff": "close", "_volume_ff": "volume"}
+    df = rows.withColumns({ff: F.last(F.coalesce(c, F.when(context, F.col(ff))), ignorenulls=True).over(upto) for ff, c in own.items()})
     df = df.withColumns(
         {
             "returns": F.when(context, F.col("returns")).otherwise(
@@ -86,7 +81,7 @@ def _features(rows: DataFrame, context: Column) -> DataFrame:
     )
     frame = _by_symbol().rowsBetween(-(VOLATILITY_ROWS - 1), Window.currentRow)
     vol = F.when(F.count("returns").over(frame) == VOLATILITY_ROWS, F.stddev_samp("returns").over(frame))
-    return df.withColumn("volatility", vol)
+    return df.withColumns({"volatility": vol} | {ff: F.when(F.col(c).isNull(), F.col(ff)) for ff, c in own.items()})
 
 
 PRICE_STATE_COLUMNS = schemas.PRICE_DATA_COLUMNS + FILLED
@@ -163,16 +158,20 @@ def _changed_rows(rows: DataFrame) -> DataFrame:
     return _features(df, ~F.col("_changed")).where("_changed").select(*PRICE_STATE_COLUMNS, "_replaces")
 
 
-def _recomputed(spark: SparkSession, base: Commit, changed: DataFrame, n_changed: int, first_month: int) -> DataFrame:
-    """All price rows that the ``changed`` bars add or alter (``_replaces``)."""
-    affected = broadcast_if_small(changed.groupBy("symbol").agg(F.min("date").alias("_from")), rows=n_changed)
+def _recomputed(spark: SparkSession, base: Commit, changed: DataFrame, first_month: int) -> DataFrame:
+    """All price rows that the ``changed`` bars add or alter (``_replaces``).
+
+    Their symbols and the stored bars they replace are few beside the bars themselves, so however
+    many bars are merged, stored rows are shuffled once: on symbol, to be computed again.
+    """
+    affected = broadcast_if_small(changed.groupBy("symbol").agg(F.min("date").alias("_from")))
     empty = {c: F.lit(None).cast("double") for c in [*schemas.FEATURE_COLUMNS, "_close_ff"]} | {"_volume_ff": F.lit(None).cast("bigint")}
     rows = changed.select(*schemas.BAR_COLUMNS, "_replaces").withColumns(empty).withColumn("_new", F.lit(True))
     stored = _warmup(spark, base.prices, affected, first_month)
     later = read_parts(spark, base.prices, lambda m: m >= first_month)
     if later is not None:
-        keys = broadcast_if_small(changed.select("symbol", "date"), rows=n_changed)
-        later = later.join(affected, "symbol").where(F.col("date") >= F.col("_from")).join(keys, ["symbol", "date"], "left_anti")
+        replaced = broadcast_if_small(changed.where("_replaces").select("symbol", "date"))
+        later = later.join(affected, "symbol").where(F.col("date") >= F.col("_from")).join(replaced, ["symbol", "date"], "left_anti")
         stored = stored.unionByName(later.select(*PRICE_STATE_COLUMNS))
     return _changed_rows(rows.unionByName(stored.withColumns({"_new": F.lit(False), "_replaces": F.lit(True)}))).checkpoint()
 
@@ -187,7 +186,8 @@ def _new_bars(spark: SparkSession, base: Commit, candidates: DataFrame) -> tuple
     """The candidates that add or replace (``_replaces``) a stored bar, with their number per month.
 
     The keys are broadcast after a size check and the stored keys of their months are
-    streamed past them: no other month is read.
+    streamed past them: no other month is read. Too many keys are shuffled, but not their bars,
+    as few bars have a stored one.
     """
     candidates = candidates.checkpoint()
     counts = month_counts(candidates)
@@ -196,6 +196,7 @@ def _new_bars(spark: SparkSession, base: Commit, candidates: DataFrame) -> tuple
         return candidates.withColumn("_replaces", F.lit(False)), counts
     keys = broadcast_if_small(candidates.select("symbol", "date"), rows=sum(counts.values()))
     before = stored.select("symbol", "date", F.col("ingest_seq").alias("_seq"), F.lit(True).alias("_stored")).join(keys, ["symbol", "date"])
+    before = broadcast_if_small(before.checkpoint())
     changed = candidates.join(before, ["symbol", "date"], "left").where("_seq IS NULL OR ingest_seq < _seq")
     changed = changed.withColumn("_replaces", F.coalesce("_stored", F.lit(False))).drop("_seq", "_stored").checkpoint()
     return changed, month_counts(changed)
@@ -271,7 +272,7 @@ def merge_bars(
         writing = pool.submit(_replaced, store, base.bars, changed.select(*BAR_STATE_COLUMNS, "_replaces"), counts, dropped_months, kept, version, "bars")
         # Months of the dates whose scores changed (0 stands for a NULL date, which no price row has).
         scoring = pool.submit(lambda: months_in(_changed_dates(sentiment, store.sentiment_index(base))))
-        recomputed = _recomputed(spark, base, changed, sum(counts.values()), min(counts)) if counts else None
+        recomputed = _recomputed(spark, base, changed, min(counts)) if counts else None
         bars, score_months = writing.result(), scoring.result()
     if recomputed is not None or dropped_months:
         altered = month_counts(recomputed) if recomputed is not None else {}

@@ -56,7 +56,7 @@ COMMIT_SCHEMA = T.StructType(
 
 RUN_SCHEMA = "run_at_micros long, applied boolean, reason string, version long, daily string"
 
-# Internal columns of the stored price rows: the forward-filled close and volume.
+# Internal columns of the stored price rows: the forward-filled close and volume of rows without their own.
 FILLED = ["_close_ff", "_volume_ff"]
 # What a merge asks of the stored bars; the price rows have their values.
 BAR_STATE_COLUMNS = ["ingest_seq", "symbol", "date"]

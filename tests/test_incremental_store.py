@@ -265,3 +265,34 @@ def test_a_merge_shuffles_only_the_bars_it_adds(spark, monkeypatch, limits):
     expected = build_tables(first.unionByName(second), _sentiment(spark))
     for name, df in store.tables(commit).items():
         assert _rows(df) == _rows(expected[name])
+
+
+def test_a_large_merge_keeps_its_broadcast_sides_small(spark, monkeypatch):
+    """Symbols and replaced bars count by themselves, so that many new bars do not make stored rows move for a join."""
+    store = incremental.TableStore(spark, new_run_dir(spark, "large-merge"))
+    first = spark.createDataFrame(_first_batch(), schemas.LANDED_BARS)
+    incremental.merge_bars(store, first, _sentiment(spark))
+    # Made-up bars: 60 new days of two symbols and one that replaces a stored bar.
+    rows = [_bar(30_000 + 2 * i + k, s, day, 20.0 + i % 6) for i, day in enumerate(_days(dt.date(2024, 3, 20), 60)) for k, s in enumerate(("AAA", "BBB"))]
+    second = spark.createDataFrame(rows + [_bar(-1, "BBB", dt.date(2024, 3, 5), 47.0)], schemas.LANDED_BARS)
+    sizes, broadcast = [], incremental.broadcast_if_small
+
+    def sized(df, rows=None):
+        sizes.append(df.count() if rows is None else rows)
+        return broadcast(df, rows=rows)
+
+    monkeypatch.setattr(incremental, "broadcast_if_small", sized)
+    commit = incremental.merge_bars(store, second, _sentiment(spark))
+    assert [n for n in sizes if n > 20] == [121]  # the keys that are looked up in the stored months
+    expected = build_tables(first.unionByName(second), _sentiment(spark))
+    for name, df in store.tables(commit).items():
+        assert _rows(df) == _rows(expected[name])
+
+
+def test_filled_values_are_stored_only_where_a_row_has_none(spark):
+    store = incremental.TableStore(spark, new_run_dir(spark, "filled"))
+    for rows in (_first_batch(), _second_batch()):
+        commit = incremental.merge_bars(store, spark.createDataFrame(rows, schemas.LANDED_BARS), _sentiment(spark))
+    stored = spark.read.parquet(*[path for _, path in commit.prices])
+    assert stored.where("close IS NULL AND _close_ff IS NOT NULL").count() == 1
+    assert stored.where("close IS NOT NULL AND _close_ff IS NOT NULL OR volume IS NOT NULL AND _volume_ff IS NOT NULL").isEmpty()
