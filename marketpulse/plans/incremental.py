@@ -218,7 +218,7 @@ def _first_version(store: TableStore, bars: DataFrame, n: int, sentiment: DataFr
     scores = store.write(sentiment, version, "sentiment_index")
     rows = combined_metrics(read_parts(spark, prices).select(*schemas.PRICE_DATA_COLUMNS), spark.read.parquet(scores))
     combined = store.write_months(None, version, "combined_metrics", in_place=rows)
-    daily = store.write_daily(daily_rollup(read_parts(spark, combined)), version)
+    daily = store.write_daily(daily_rollup(read_parts(spark, combined), read_parts(spark, prices)), version)
     listed = store.write(symbols, version, "symbols") if symbols is not None else None
     return Commit(version, parts, prices, scores, combined, watermark, listed, daily)
 
@@ -292,8 +292,8 @@ def merge_bars(
             written = store.write_months(None, version, "combined_metrics", in_place=rows)
         combined = replace_months(base.combined, written, months)
         days = store.daily(base).where(~month_of(F.col("date")).isin(sorted(months))) if daily else None
-        new_days = read_parts(spark, combined, lambda m: m in months or not daily)
-        parts = [df for df in (days, daily_rollup(new_days) if new_days is not None else None) if df is not None]
+        new_days, day_prices = (read_parts(spark, table, lambda m: m in months or not daily) for table in (combined, prices))
+        parts = [df for df in (days, daily_rollup(new_days, day_prices) if new_days is not None else None) if df is not None]
         daily = store.write_daily(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]), version)
     commit = Commit(version, bars, prices, scores, combined, watermark_micros or base.watermark_micros, listed, daily)
     store.commit(commit)

@@ -296,3 +296,11 @@ def test_filled_values_are_stored_only_where_a_row_has_none(spark):
     stored = spark.read.parquet(*[path for _, path in commit.prices])
     assert stored.where("close IS NULL AND _close_ff IS NOT NULL").count() == 1
     assert stored.where("close IS NOT NULL AND _close_ff IS NOT NULL OR volume IS NOT NULL AND _volume_ff IS NOT NULL").isEmpty()
+
+
+def test_daily_rollup_counts_symbols_by_price_rows(spark):
+    bars = spark.createDataFrame(_first_batch(), schemas.LANDED_BARS)
+    tables = build_tables(bars, _sentiment(spark))  # one day has two scores, so two rows per symbol
+    days = daily_rollup(tables["combined_metrics"], tables["price_data"])
+    assert _rows(days) == _rows(daily_rollup(tables["combined_metrics"]))
+    assert days.where("rows = 4 AND symbols = 2").count() == 1
