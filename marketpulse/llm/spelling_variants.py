@@ -27,6 +27,7 @@ TOP = 3  # levels that divide the words between tasks
 BLOCK_WORDS = 50_000  # a larger branch is divided once more
 WORDS_OF_TASK = 10_000
 LEAF_PAIRS = 2_000  # where a node has no more pairs than this, they are compared at once
+END_LETTERS = 4  # letters at either end that are compared before whole words, if half a word has so many
 
 
 def word_counts(docs: DataFrame, text_col: str = "text", least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT) -> DataFrame:
@@ -80,13 +81,15 @@ def one_letter_apart(a: str, b: str) -> bool:
 
 def near_pairs(left: list[str], right: list[str]) -> Iterator[tuple[int, int]]:
     """Places in both lists of the words that are one letter apart."""
-    ends = []
+    halves, starts, ends = [], [], []
     for words in (left, right):
-        ends.append([np.array([hash(w[part]) for w in words]) for part in (slice(2), slice(-2, None))])
-        ends[-1].append(np.array([len(w) < 4 for w in words]))
+        halves.append(np.array([min(len(w) // 2, END_LETTERS) for w in words]))
+        starts.append(np.array([[hash(w[:k]) for k in range(END_LETTERS + 1)] for w in words]))
+        ends.append(np.array([[hash(w[len(w) - k :]) if k <= len(w) else 0 for k in range(END_LETTERS + 1)] for w in words]))
     for i, j in _candidates(_group_counts(left), _group_counts(right)) if left and right else []:
-        # One change leaves the first or the last two of four letters as they are.
-        likely = (ends[0][0][i] == ends[1][0][j]) | (ends[0][1][i] == ends[1][1][j]) | ends[0][2][i] | ends[1][2][j]
+        # One change leaves the first or the last half of the shorter word as it is.
+        half = np.minimum(halves[0][i], halves[1][j])
+        likely = (starts[0][i, half] == starts[1][j, half]) | (ends[0][i, half] == ends[1][j, half])
         yield from ((a, b) for a, b in zip(i[likely].tolist(), j[likely].tolist()) if one_letter_apart(left[a], right[b]))
 
 

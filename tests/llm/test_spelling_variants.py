@@ -51,6 +51,17 @@ def test_search_goes_down_the_trie(monkeypatch):
     assert found == {(w, v) for w in words for v in set(edits(w, set("".join(words)))) - {w} if v in words}
 
 
+def test_few_words_are_compared_letter_by_letter(monkeypatch):
+    """Words that share only two letters at an end are told apart before; these are made up of the same letters."""
+    rng = random.Random(3)
+    words = sorted({"".join(["ab", *rng.sample("cdefgh", 6), "ij"]) for _ in range(400)} | {"abcdefghij", "abcdefghiij"})
+    compared, apart = [], spelling.one_letter_apart
+    monkeypatch.setattr(spelling, "one_letter_apart", lambda a, b: compared.append((a, b)) or apart(a, b))
+    found = {(words[a], words[b]) for a, b in spelling.near_pairs(words, words)}
+    assert found == {(w, v) for w in words for v in words if apart(w, v)} and ("abcdefghij", "abcdefghiij") in found
+    assert len(compared) < len(words) ** 2 / 5
+
+
 def test_words_of_texts(spark):
     rows = [(1, "Wörter wörter WöRTER, ÄPFEL äpfel x2yzzyx", 0), (2, None, 0), (3, "", 0), (4, "yzzyx Yzzyx\nyzzy", 0), (4, "", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
